@@ -133,24 +133,66 @@ def with_offense(records: DataFrame, cfg: ModelConfig = DEFAULT) -> DataFrame:
     )
 
 
-def clean_stays(records: DataFrame, cfg: ModelConfig = DEFAULT) -> DataFrame:
-    """One row per valid first admission: dates, stay length and offense key.
-
-    Tests, in order: first admission, a crime record, a stay of at least one day.
-    Repeated rows are kept and counted each time.  The result is a narrow
-    projection of the records; nothing here shuffles.
+def resolved_stays(records: DataFrame, cfg: ModelConfig = DEFAULT) -> DataFrame:
+    """Every record with its parsed dates, stay length, offense key and stage flags.
+
+    Built as staged projections so that each date is parsed once per row: Spark
+    shares repeated expressions only where they are always evaluated (not on the
+    right of ``AND`` or inside ``CASE`` branches), and it does not merge a
+    projection back into the next one when that would evaluate a costly value
+    twice.  Columns: ``record_id, source_year, custody_status, start_date,
+    end_date, stay_days, crime_type, first_admission, crime_record, positive``.
     """
     chosen = most_serious()
-    return records.where(is_first_admission() & has_crime_record(cfg)).select(
+    parsed = records.select(
         "record_id",
         "source_year",
         blank(F.col("custodyStatus")).alias("custody_status"),
-        start_date().alias("start_date"),
+        parse_date(F.col("dateReceivedOriginal")).alias("start_date"),
+        parse_date(F.col("dateReceivedCurrent")).alias("current_date"),
         end_date(cfg).alias("end_date"),
-        days_of_stay(cfg).alias("stay_days"),
-        stay_months(days_of_stay(cfg)).alias("stay_months"),
+        has_crime_record(cfg).alias("crime_record"),
         F.concat(chosen["crime"], F.lit(cfg.key_separator), chosen["crime_class"]).alias("crime_type"),
-    ).where(F.col("stay_days") >= 1)
+    )
+    flagged = parsed.select(
+        "record_id",
+        "source_year",
+        "custody_status",
+        "start_date",
+        "end_date",
+        stay_days(F.col("start_date"), F.col("end_date")).alias("stay_days"),
+        "crime_type",
+        F.coalesce(F.col("start_date") == F.col("current_date"), F.lit(False)).alias("first_admission"),
+        "crime_record",
+    )
+    return flagged.withColumn(
+        "positive",
+        F.col("first_admission") & F.col("crime_record") & F.coalesce(F.col("stay_days") >= 1, F.lit(False)),
+    )
+
+
+def clean_stays(records: DataFrame, cfg: ModelConfig = DEFAULT) -> DataFrame:
+    """One row per valid first admission: dates, stay length and offense key.
+
+    Tests, in order: first admission, a crime record, a stay of at least one day.
+    Repeated rows are kept and counted each time.  Nothing here shuffles.
+
+    A row that fails yields no output through a generator rather than a filter:
+    Catalyst pushes filters below projections by substituting their expressions,
+    which would parse every date a second time; a generator over the resolved
+    columns keeps one parse per date and about halves the cost of the step.
+    """
+    row = F.struct(
+        "record_id",
+        "source_year",
+        "custody_status",
+        "start_date",
+        "end_date",
+        "stay_days",
+        stay_months(F.col("stay_days")).alias("stay_months"),
+        "crime_type",
+    )
+    return resolved_stays(records, cfg).select(F.inline(F.when(F.col("positive"), F.array(row))))
 
 
 # ---------------------------------------------------------------- funnel and quality
@@ -158,11 +200,9 @@ def clean_stays(records: DataFrame, cfg: ModelConfig = DEFAULT) -> DataFrame:
 FUNNEL_STAGES = ("raw", "first_admission", "crime_record", "positive_stay")
 
 
-def _stage_flags(cfg: ModelConfig) -> list[Column]:
-    first = is_first_admission()
-    crime = first & has_crime_record(cfg)
-    positive = crime & F.coalesce(days_of_stay(cfg) >= 1, F.lit(False))
-    return [F.lit(True), first, crime, positive]
+def _stage_counts(cfg: ModelConfig) -> list[Column]:
+    flags = [F.lit(True), F.col("first_admission"), F.col("first_admission") & F.col("crime_record"), F.col("positive")]
+    return [F.count_if(flag).cast("bigint").alias(f"n{i + 1}") for i, flag in enumerate(flags)]
 
 
 def _unpivot_stages(wide: DataFrame, ids: Sequence[str]) -> DataFrame:
@@ -173,14 +213,12 @@ def _unpivot_stages(wide: DataFrame, ids: Sequence[str]) -> DataFrame:
 def filter_funnel(records: DataFrame, cfg: ModelConfig = DEFAULT) -> DataFrame:
     """Rows passing each cleaning stage and all earlier ones: one global aggregate
     (partial counts per task, a single tiny final merge) unpivoted to four rows."""
-    counts = [F.count_if(flag).cast("bigint").alias(f"n{i + 1}") for i, flag in enumerate(_stage_flags(cfg))]
-    return _unpivot_stages(records.agg(*counts), [])
+    return _unpivot_stages(resolved_stays(records, cfg).agg(*_stage_counts(cfg)), [])
 
 
 def funnel_by_year(records: DataFrame, cfg: ModelConfig = DEFAULT) -> DataFrame:
     """The funnel per file year; stages without rows give 0."""
-    counts = [F.count_if(flag).cast("bigint").alias(f"n{i + 1}") for i, flag in enumerate(_stage_flags(cfg))]
-    return _unpivot_stages(records.groupBy("source_year").agg(*counts), ["source_year"])
+    return _unpivot_stages(resolved_stays(records, cfg).groupBy("source_year").agg(*_stage_counts(cfg)), ["source_year"])
 
 
 QUARANTINE_COLUMNS = (

@@ -16,10 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.config import DEFAULT, ModelConfig
-from cohortflow.functions.charges import most_serious
 from cohortflow.functions.dates import cap, month_index, stay_months
-from cohortflow.functions.text import blank
-from cohortflow.operators.cleaning import days_of_stay, has_crime_record, is_first_admission, start_date
+from cohortflow.operators.cleaning import resolved_stays
 
 ADMISSIONS = "admissions"
 DURATIONS = "durations"
@@ -28,21 +26,17 @@ FUNNEL = "funnel"
 
 
 def _flagged(records: DataFrame, cfg: ModelConfig, by_days: bool) -> DataFrame:
-    first = is_first_admission()
-    crime = first & has_crime_record(cfg)
-    days = days_of_stay(cfg)
-    positive = crime & F.coalesce(days >= 1, F.lit(False))
-    chosen = most_serious()
-    key = F.concat(chosen["crime"], F.lit(cfg.key_separator), chosen["crime_class"])
-    duration = cap(days, cfg.day_cap) if by_days else cap(stay_months(days), cfg.month_cap)
-    return records.select(
-        first.alias("first"),
-        crime.alias("crime"),
-        positive.alias("positive"),
-        F.when(positive, month_index(start_date(), cfg.base_year)).alias("time_step"),
-        F.when(positive, key).alias("crime_type"),
+    rows = resolved_stays(records, cfg)
+    duration = cap(F.col("stay_days"), cfg.day_cap) if by_days else cap(stay_months(F.col("stay_days")), cfg.month_cap)
+    positive = F.col("positive")
+    return rows.select(
+        F.col("first_admission").alias("first"),
+        (F.col("first_admission") & F.col("crime_record")).alias("crime"),
+        positive,
+        F.when(positive, month_index(F.col("start_date"), cfg.base_year)).alias("time_step"),
+        F.when(positive, F.col("crime_type")).alias("crime_type"),
         F.when(positive, duration).alias("duration"),
-        (positive & (blank(F.col("custodyStatus")) == cfg.in_custody_status)).alias("custody"),
+        (positive & (F.col("custody_status") == cfg.in_custody_status)).alias("custody"),
     )
 
 

@@ -101,9 +101,7 @@ def run_model_inputs(
     ``cfg.simulation_tag`` when ``publish_root`` is given.
     """
     run = model_tables(summarise(records, run_dir, cfg), cfg, absorbing)
-    funnel = run.funnel()
-    funnel.write.mode("errorifexists").parquet(f"{run_dir}/funnel")
-    for row in funnel.orderBy("step").collect():  # four rows
+    for row in run.funnel().orderBy("step").collect():  # four rows
         log.info("funnel %s %s: %s", row["step"], row["stage"], row["n"])
     checks.check_schemas(run.outflows, run.transitions, run.population)
     if not absorbing:

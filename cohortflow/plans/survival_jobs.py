@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortflow.operators import stock, survival, tables as shaping
 from cohortflow.plans import tables
@@ -163,9 +164,9 @@ TO_MODEL_SCHEMA_SQL = (
 
 def order_by_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hazard rows from the most to the least frequent key, each block by ascending duration."""
-    stays = tables.stays(spark, data_dir)
-    hist = survival.duration_histogram(stays)
-    return shaping.order_by_frequency(survival.release_transitions_from_histogram(hist), stock.key_frequencies(stays))
+    hist = _hist(spark, data_dir)
+    cohorts = hist.groupBy("crime_type").agg(F.sum("n").alias("n"))
+    return shaping.order_by_frequency(survival.release_transitions_from_histogram(hist), cohorts)
 
 
 ORDER_BY_FREQUENCY_SQL = (
