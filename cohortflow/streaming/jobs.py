@@ -33,7 +33,11 @@ from cohortflow.schemas import RECORDS_SCHEMA
 SNAPSHOT_PREFIX = "batch="
 
 
-def record_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+# Files folded into one micro-batch when a backlog is caught up.
+BACKLOG_FILES_PER_BATCH = 8
+
+
+def record_stream(spark: SparkSession, landing: str, files_per_batch: int = BACKLOG_FILES_PER_BATCH) -> DataFrame:
     """Stream of record rows from Parquet files landing under ``landing`` (a path or glob)."""
     return spark.readStream.schema(RECORDS_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
 
@@ -44,7 +48,7 @@ def ingest_stays(
     stays_path: str,
     checkpoint: str,
     cfg: ModelConfig = DEFAULT,
-    files_per_batch: int = 1,
+    files_per_batch: int = BACKLOG_FILES_PER_BATCH,
 ) -> DataFrame:
     """Clean every file that has landed into the stays table at ``stays_path``.
 
@@ -110,7 +114,7 @@ def maintain_summary(
     summary_root: str,
     checkpoint: str,
     cfg: ModelConfig = DEFAULT,
-    files_per_batch: int = 1,
+    files_per_batch: int = BACKLOG_FILES_PER_BATCH,
     on_update: Callable[[DataFrame, int], None] | None = None,
     years: list[int] | None = None,
 ) -> DataFrame:

@@ -28,6 +28,7 @@ def stream_model_inputs(
 ) -> DataFrame:
     """Refresh and publish the three model tables after each landed batch.
 
+    Each micro-batch takes one file, so the store is refreshed after every file.
     Gap rows and hazards are recomputed from the whole summary seen so far, not
     from the newest file alone.  Returns the tables after the last batch.
     """
@@ -37,6 +38,6 @@ def stream_model_inputs(
 
     years = list(range(cfg.first_year, cfg.last_year + 1))
     snap = maintain_summary(
-        spark, landing, f"{root}/summary", f"{root}/checkpoint", cfg, on_update=publish, years=years
+        spark, landing, f"{root}/summary", f"{root}/checkpoint", cfg, files_per_batch=1, on_update=publish, years=years
     )
     return model_tables(snap, cfg).stacked()

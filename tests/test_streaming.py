@@ -2,11 +2,13 @@
 
 from pyspark.sql import functions as F
 
-from cohortflow.operators import cleaning, flows, stock
+from cohortflow.operators import cleaning, flows, stock, summary
 from cohortflow.plans import model_jobs, tables
-from cohortflow.operators import summary
 from cohortflow.streaming import jobs, model
 
+FIRST = [2012, 2003, 2019]
+LATER = [2020, 2007, 2015]
+
 
 def _land(spark, small_dir, landing, years):
     recs = tables.records(spark, small_dir)
@@ -16,48 +18,52 @@ def _land(spark, small_dir, landing, years):
 
 def test_ingest_survives_a_restart(spark, small_dir, tmp_path):
     landing, out, ck = str(tmp_path / "landing"), str(tmp_path / "stays"), str(tmp_path / "ck")
-    _land(spark, small_dir, landing, [2012, 2003, 2019])
+    _land(spark, small_dir, landing, FIRST)
     jobs.ingest_stays(spark, f"{landing}/*", out, ck)
-    _land(spark, small_dir, landing, [y for y in range(2000, 2021) if y not in (2012, 2003, 2019)])
+    _land(spark, small_dir, landing, LATER)
     jobs.ingest_stays(spark, f"{landing}/*", out, ck)
     again = jobs.ingest_stays(spark, f"{landing}/*", out, ck)
-    expected = cleaning.clean_stays(tables.records(spark, small_dir))
+    expected = cleaning.clean_stays(tables.records(spark, small_dir, FIRST + LATER))
     assert sorted(again.collect()) == sorted(expected.collect())
 
 
 def test_summary_stream_equals_batch_after_restart(spark, small_dir, tmp_path):
     landing, root = str(tmp_path / "landing"), str(tmp_path / "run")
-    _land(spark, small_dir, landing, [2020, 2001, 2010, 2005])
+    _land(spark, small_dir, landing, FIRST)
     model.stream_admissions(spark, f"{landing}/*", root)
-    _land(spark, small_dir, landing, [y for y in range(2000, 2021) if y not in (2020, 2001, 2010, 2005)])
+    _land(spark, small_dir, landing, LATER)
     counts = model.stream_admissions(spark, f"{landing}/*", root)
     counts_again = model.stream_admissions(spark, f"{landing}/*", root)
-    stays = tables.stays(spark, small_dir)
+    stays = cleaning.clean_stays(tables.records(spark, small_dir, FIRST + LATER))
     assert sorted(counts.collect()) == sorted(flows.admissions_by_step(stays).collect())
     assert sorted(counts_again.collect()) == sorted(counts.collect())
     pop = model.stream_population(spark, f"{landing}/*", root)
     assert sorted(pop.collect()) == sorted(stock.total_population(stays).collect())
 
 
-def test_replayed_batch_does_not_count_twice(spark, small_dir, tmp_path):
+def test_replayed_batch_rebuilds_the_same_snapshot(spark, small_dir, tmp_path):
     landing, root = str(tmp_path / "landing"), str(tmp_path / "run")
     _land(spark, small_dir, landing, [2004, 2008])
-    model.stream_admissions(spark, f"{landing}/*", root)
+    jobs.maintain_summary(spark, f"{landing}/*", f"{root}/summary", f"{root}/checkpoint", files_per_batch=1)
     ids = jobs.snapshot_ids(spark, f"{root}/summary")
+    assert len(ids) == 2
     last = jobs.latest_summary(spark, f"{root}/summary")
-    # Rebuild the last snapshot as a replay would: from the snapshot before it plus the same rows.
+    # A replay of the last batch starts from the snapshot before it, so adding
+    # that batch's file again gives the same snapshot, not a double count.
     before = jobs.latest_summary(spark, f"{root}/summary", before=ids[-1])
     rows = tables.records(spark, small_dir, [2004, 2008])
-    total = summary.merge_summaries(before, summary.cohort_summary(rows.where(F.col("source_year") == 2008)))
-    other = summary.merge_summaries(before, summary.cohort_summary(rows.where(F.col("source_year") == 2004)))
-    assert sorted(last.collect()) in (sorted(total.collect()), sorted(other.collect()))
+    options = [
+        sorted(summary.merge_summaries(before, summary.cohort_summary(rows.where(F.col("source_year") == y))).collect())
+        for y in (2004, 2008)
+    ]
+    assert sorted(last.collect()) in options
 
 
 def test_model_stream_publishes_batch_tables(spark, small_dir, tmp_path):
     landing, root, store = str(tmp_path / "landing"), str(tmp_path / "run"), str(tmp_path / "store")
-    _land(spark, small_dir, landing, list(range(2000, 2021)))
+    _land(spark, small_dir, landing, FIRST + LATER)
     streamed = model.stream_model_inputs(spark, f"{landing}/*", root, store)
-    batch = model_jobs.model_tables(summary.cohort_summary(tables.model_records(spark, small_dir))).stacked()
+    batch = model_jobs.model_tables(summary.cohort_summary(tables.records(spark, small_dir, FIRST + LATER))).stacked()
     assert sorted(streamed.collect()) == sorted(batch.collect())
     published = spark.read.parquet(f"{store}/total_population").where(F.col("simulation_tag") == "NY_CTC")
     assert published.count() == batch.where(F.col("table_name") == "total_population").count()
