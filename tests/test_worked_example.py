@@ -32,9 +32,9 @@ def test_filled_and_scaled_outflows(spark):
     stays = cleaning.clean_stays(example_records(spark))
     counts = flows.admissions_by_step(stays)
     filled = sorted((r.time_step, r.crime_type, r.total_population) for r in flows.fill_gaps(counts).collect())
-    assert filled == [
+    assert filled == sorted([
         (1, BARE, 1), (1, BURGLARY, 2), (2, BURGLARY, 2), (3, ROBBERY, 0), (4, ROBBERY, 0), (5, MURDER, 2), (5, ROBBERY, 1)
-    ]
+    ])
     scaled = {(r.time_step, r.crime_type): r.total_population for r in flows.outflows(stays).collect()}
     assert scaled[(1, BURGLARY)] == approx(1.14)
     assert scaled[(3, ROBBERY)] == 0.0
