@@ -264,6 +264,27 @@ def mask_bad_dates(
     return records.withColumns(masked)
 
 
+def reentry_rates(records: DataFrame) -> DataFrame:
+    """Re-entries per file year: records whose two admission dates both parse and
+    differ, against those where both parse, plus the rows with a missing date.
+
+    Lets the recidivism rate the model assumes be checked against the records.
+    """
+    first = parse_date(F.col("dateReceivedOriginal"))
+    current = parse_date(F.col("dateReceivedCurrent"))
+    dated = records.select("source_year", first.alias("first"), current.alias("current"))
+    both = F.col("first").isNotNull() & F.col("current").isNotNull()
+    counts = dated.groupBy("source_year").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_records"),
+        F.count_if(both & (F.col("first") != F.col("current"))).cast("bigint").alias("n_reentries"),
+        F.count_if(~both).cast("bigint").alias("n_undated"),
+    )
+    dated_rows = F.col("n_records") - F.col("n_undated")
+    return counts.withColumn(
+        "reentry_share", F.when(dated_rows > 0, F.col("n_reentries").cast("double") / dated_rows.cast("double"))
+    )
+
+
 def duplicate_records(records: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
     """Record labels found in two or more rows, with their row, file and version counts.
 

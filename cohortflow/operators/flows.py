@@ -8,7 +8,7 @@ offense keys and does not grow with the number of records.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.config import DEFAULT, ModelConfig
@@ -150,3 +150,22 @@ def plain_outflows(counts: DataFrame) -> DataFrame:
         F.col("time_step").cast("bigint"),
         "crime_type",
     )
+
+
+def admissions_by_class(stays: DataFrame) -> DataFrame:
+    """Admissions per admission year and class of the most serious charge, with the
+    class's share of that year's admissions.
+
+    The class is the text after the last bar of the offense key, which is exactly
+    the class because classes never hold a bar.
+    """
+    counts = (
+        stays.select(
+            F.year("start_date").alias("admission_year"),
+            F.substring_index(F.col("crime_type"), "|", -1).alias("crime_class"),
+        )
+        .groupBy("admission_year", "crime_class")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("n"))
+    )
+    year_total = F.sum("n").over(Window.partitionBy("admission_year"))
+    return counts.withColumn("share", F.col("n").cast("double") / year_total.cast("double"))

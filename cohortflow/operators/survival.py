@@ -87,6 +87,31 @@ def survival_curve(hist: DataFrame, key: str = "crime_type", name: str = "compar
     )
 
 
+def duration_quartiles(hist: DataFrame, key: str = "crime_type", name: str = "compartment_duration") -> DataFrame:
+    """Quartiles of time served per key, read off the histogram.
+
+    A quartile q is the smallest duration by which at least a share q of the
+    cohort has left (the inverse of the empirical distribution), compared in
+    exact integers.  Runs over the bounded histogram, not the stays.
+    """
+    running = hist.select(
+        key,
+        name,
+        F.sum("n").over(_running(key, name, False)).alias("cum"),
+        F.sum("n").over(Window.partitionBy(key)).alias("cohort"),
+    )
+
+    def first_reaching(num: int, den: int) -> Column:
+        return F.min(F.when(F.col("cum") * den >= F.col("cohort") * num, F.col(name))).cast("bigint")
+
+    return running.groupBy(key).agg(
+        F.max("cohort").cast("bigint").alias("cohort"),
+        first_reaching(1, 4).alias("p25_months"),
+        first_reaching(1, 2).alias("median_months"),
+        first_reaching(3, 4).alias("p75_months"),
+    )
+
+
 def release_transitions_from_histogram(hist: DataFrame) -> DataFrame:
     """``prison -> release`` hazards in the model's transition schema."""
     return hazard(hist).select(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortflow.operators import flows
 from cohortflow.plans import tables
-from cohortflow.plans.reference_sql import COUNTS_CTE
+from cohortflow.plans.reference_sql import COUNTS_CTE, STAYS_CTE
 
 
 def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,3 +96,20 @@ OUTFLOWS_SQL = (
     "CAST(n AS DOUBLE) * (1.0::DOUBLE - 0.43::DOUBLE) AS total_population, time_step, crime_type FROM counts "
     "UNION ALL SELECT 'pre-trial', 'prison', 0.0::DOUBLE, g.time_step, f.crime_type FROM gap_steps g, fill_label f"
 )
+
+
+def admissions_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admissions per year and class of the most serious charge, with each class's yearly share."""
+    return flows.admissions_by_class(tables.stays(spark, data_dir))
+
+
+ADMISSIONS_BY_CLASS_SQL = f"""
+WITH {STAYS_CTE},
+c AS (
+  SELECT CAST(year(start_date) AS INTEGER) AS admission_year,
+         split_part(crime_type, '|', len(string_split(crime_type, '|'))) AS crime_class,
+         CAST(count(*) AS BIGINT) AS n
+  FROM stays GROUP BY 1, 2
+)
+SELECT admission_year, crime_class, n, CAST(n AS DOUBLE) / sum(n) OVER (PARTITION BY admission_year) AS share FROM c
+"""

@@ -268,3 +268,20 @@ QUARANTINE_BAD_DATES_SQL = " UNION ALL ".join(
     + (f" AND {c} NOT IN ('NONE', 'LIFE')" if c in ("earliestReleaseDate", "conditionalReleaseDate") else "")
     for c in cleaning.QUARANTINE_COLUMNS
 )
+
+
+def reentry_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of re-entry records per file year, to check the assumed recidivism rate."""
+    return cleaning.reentry_rates(tables.records(spark, data_dir))
+
+
+REENTRY_RATE_SQL = f"""
+WITH {RECORDS_CTE}
+SELECT source_year, CAST(count(*) AS BIGINT) AS n_records,
+       CAST(count(*) FILTER (WHERE d_orig <> d_cur) AS BIGINT) AS n_reentries,
+       CAST(count(*) FILTER (WHERE d_orig IS NULL OR d_cur IS NULL) AS BIGINT) AS n_undated,
+       CASE WHEN count(*) FILTER (WHERE d_orig IS NOT NULL AND d_cur IS NOT NULL) > 0
+            THEN CAST(count(*) FILTER (WHERE d_orig <> d_cur) AS DOUBLE)
+                 / count(*) FILTER (WHERE d_orig IS NOT NULL AND d_cur IS NOT NULL) END AS reentry_share
+FROM rec GROUP BY source_year
+"""

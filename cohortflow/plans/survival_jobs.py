@@ -174,3 +174,18 @@ ORDER_BY_FREQUENCY_SQL = (
     "d AS compartment_duration, crime_type, "
     "CAST(row_number() OVER (ORDER BY cohort DESC, crime_type ASC, d ASC) AS BIGINT) AS position FROM haz"
 )
+
+
+def median_months_served(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles of capped months served per offense key, read off the release life table."""
+    return survival.duration_quartiles(_hist(spark, data_dir))
+
+
+MEDIAN_MONTHS_SERVED_SQL = f"""
+WITH {HAZARD_CTE}
+SELECT crime_type, CAST(max(cohort) AS BIGINT) AS cohort,
+       CAST(min(d) FILTER (WHERE 4 * cum >= cohort) AS BIGINT) AS p25_months,
+       CAST(min(d) FILTER (WHERE 2 * cum >= cohort) AS BIGINT) AS median_months,
+       CAST(min(d) FILTER (WHERE 4 * cum >= 3 * cohort) AS BIGINT) AS p75_months
+FROM haz GROUP BY crime_type
+"""
