@@ -169,10 +169,29 @@ def self_loop_per_key(keys: DataFrame, compartment: str = "release", key: str =
     )
 
 
+def _with_rows_after_last(hist: DataFrame, extra: Column) -> DataFrame:
+    """Release hazards plus ``extra`` (an array of transition structs) emitted once per key.
+
+    The last duration of a key is the row whose at-risk count equals its exits;
+    the extra rows are generated from that row, so the histogram is read once and
+    no join or distinct pass over the keys is needed.
+    """
+    release = F.struct(
+        F.lit("prison").alias("compartment"),
+        F.lit("release").alias("outflow_to"),
+        (F.col("n").cast("double") / F.col("at_risk").cast("double")).alias("total_population"),
+        F.col("compartment_duration").cast("bigint").alias("compartment_duration"),
+    )
+    last = F.col("at_risk") == F.col("n")
+    rows = F.concat(F.array(release), F.filter(extra, lambda _: last))
+    return with_at_risk(hist).select(F.col("crime_type"), F.inline(rows)).select(
+        "compartment", "outflow_to", "total_population", "compartment_duration", "crime_type"
+    )
+
+
 def transitions_from_histogram(hist: DataFrame, cfg: ModelConfig = DEFAULT) -> DataFrame:
     """Release hazards plus the post-release rows for every key of the histogram."""
-    keys = hist.select("crime_type").distinct()
-    return release_transitions_from_histogram(hist).unionByName(expand_per_key(keys, cfg))
+    return _with_rows_after_last(hist, _schedule_structs(cfg.post_release))
 
 
 def transitions(stays: DataFrame, cfg: ModelConfig = DEFAULT) -> DataFrame:
@@ -181,8 +200,16 @@ def transitions(stays: DataFrame, cfg: ModelConfig = DEFAULT) -> DataFrame:
 
 
 def absorbing_transitions_from_histogram(hist: DataFrame) -> DataFrame:
-    keys = hist.select("crime_type").distinct()
-    return release_transitions_from_histogram(hist).unionByName(self_loop_per_key(keys))
+    """Release hazards plus one absorbing ``release -> release`` row per key."""
+    loop = F.array(
+        F.struct(
+            F.lit("release").alias("compartment"),
+            F.lit("release").alias("outflow_to"),
+            F.lit(1.0).alias("total_population"),
+            F.lit(1).cast("bigint").alias("compartment_duration"),
+        )
+    )
+    return _with_rows_after_last(hist, loop)
 
 
 def absorbing_transitions(stays: DataFrame, cfg: ModelConfig = DEFAULT) -> DataFrame:

@@ -7,10 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortflow.operators import flows
 from cohortflow.plans import tables
 from cohortflow.plans.reference_sql import COUNTS_CTE, STAYS_CTE
+from cohortflow.session import checkpointed
 
 
 def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return flows.admissions_by_step(tables.stays(spark, data_dir))
+    """Monthly counts, checkpointed: the gap-filling jobs read them several times
+    (rows, bounds, observed months), and the table is bounded by months x keys,
+    so materialising it once beats scanning the records once per reference."""
+    return checkpointed(flows.admissions_by_step(tables.stays(spark, data_dir)))
 
 
 def admissions_by_step(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +92,7 @@ SCALE_OUTFLOWS_SQL = (
 
 def outflows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's monthly admissions, gaps filled, scaled by the recidivism rate."""
-    return flows.outflows(tables.stays(spark, data_dir))
+    return flows.outflows_from_counts(_counts(spark, data_dir))
 
 
 OUTFLOWS_SQL = (

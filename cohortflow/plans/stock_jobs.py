@@ -9,6 +9,7 @@ from cohortflow.config import DEFAULT
 from cohortflow.operators import flows, minimums, sketches, stock, tables as shaping
 from cohortflow.plans import tables
 from cohortflow.plans.reference_sql import POPULATION_CTE, STAYS_CTE
+from cohortflow.session import checkpointed
 
 
 def in_custody(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +147,8 @@ MINIMUM_OUTFLOWS_SQL = (
 
 def unmatched_minimum_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stay keys without a minimum-term row, and lookup rows no stay uses."""
-    return minimums.unmatched_minimum_keys(key_frequencies(spark, data_dir), tables.minimums(spark, data_dir))
+    frequencies = checkpointed(key_frequencies(spark, data_dir))
+    return minimums.unmatched_minimum_keys(frequencies, tables.minimums(spark, data_dir))
 
 
 UNMATCHED_MINIMUM_KEYS_SQL = (

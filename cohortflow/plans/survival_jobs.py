@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cohortflow.operators import stock, survival, tables as shaping
 from cohortflow.plans import tables
 from cohortflow.plans.reference_sql import HAZARD_CTE, SCHEDULE_CTE, STAYS_CTE
+from cohortflow.session import checkpointed
 
 
 def _hist(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,7 +165,7 @@ TO_MODEL_SCHEMA_SQL = (
 
 def order_by_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hazard rows from the most to the least frequent key, each block by ascending duration."""
-    hist = _hist(spark, data_dir)
+    hist = checkpointed(_hist(spark, data_dir))
     cohorts = hist.groupBy("crime_type").agg(F.sum("n").alias("n"))
     return shaping.order_by_frequency(survival.release_transitions_from_histogram(hist), cohorts)
 
