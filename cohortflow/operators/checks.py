@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,8 +16,15 @@ class InvalidModelInputs(ValueError):
     """Raised instead of publishing tables that fail a check."""
 
 
-def _named(check: str, count: DataFrame) -> DataFrame:
-    return count.select(F.lit(check).alias("check"), F.col("v").cast("bigint").alias("violations"))
+CHECKS = ("hazard_range", "last_hazard_one", "post_release_rows", "outflow_total", "population_cohort", "null_fields")
+
+
+def _any_null(df: DataFrame) -> Column:
+    return F.count_if(reduce(lambda a, b: a | b, [F.col(c).isNull() for c in df.columns]))
+
+
+def _part(**values: Column) -> list[Column]:
+    return [values.get(name, F.lit(0)).cast("double").alias(name) for name in CHECKS]
 
 
 def check_model_inputs(
@@ -31,50 +38,42 @@ def check_model_inputs(
     """One row per named check with the number of offending rows or keys (0 when valid).
 
     ``cohort`` is ``(crime_type, n)`` per key and ``stay_count`` a one-row ``(n)``.
-    Each check is a small aggregate over already aggregated tables.
+    The transition checks come from one per-key aggregate; every part is reduced
+    to one row and the parts are summed, so the whole check is a single small job.
     """
-    release = transitions.where((F.col("compartment") == "prison") & (F.col("outflow_to") == "release"))
-    hazard_range = release.agg(
-        F.count_if(~((F.col("total_population") > 0) & (F.col("total_population") <= 1))).alias("v")
+    is_release = (F.col("compartment") == "prison") & (F.col("outflow_to") == "release")
+    value = F.col("total_population")
+    per_key = transitions.groupBy("crime_type").agg(
+        F.count_if(is_release & ~((value > 0) & (value <= 1))).alias("bad_range"),
+        F.count_if(is_release).alias("n_release"),
+        F.max_by(value, F.when(is_release, F.col("compartment_duration"))).alias("last_value"),
+        F.count_if(F.col("compartment").isin("release", "release_full")).alias("n_post"),
     )
-    last = release.withColumn("last_d", F.max("compartment_duration").over(Window.partitionBy("crime_type")))
-    last_one = last.where(F.col("compartment_duration") == F.col("last_d")).agg(
-        F.count_if(F.col("total_population") != 1.0).alias("v")
+    transition_part = per_key.agg(
+        *_part(
+            hazard_range=F.sum("bad_range"),
+            last_hazard_one=F.count_if((F.col("n_release") > 0) & (F.col("last_value") != 1.0)),
+            post_release_rows=F.count_if(F.col("n_post") != len(cfg.post_release)),
+        )
     )
-    post_rows = transitions.where(F.col("compartment").isin("release", "release_full"))
-    per_key_post = post_rows.groupBy("crime_type").agg(F.count(F.lit(1)).alias("m"))
-    release_keys = release.select("crime_type").distinct()
-    all_keys = release_keys.unionByName(post_rows.select("crime_type")).distinct()
-    post_count = (
-        all_keys.join(per_key_post, "crime_type", "left")
-        .agg(F.count_if(F.coalesce(F.col("m"), F.lit(0)) != len(cfg.post_release)).alias("v"))
+    outflow_part = outflows.agg(*_part(outflow_total=F.coalesce(F.sum("total_population"), F.lit(0.0)), null_fields=_any_null(outflows)))
+    stays_part = stay_count.agg(*_part(outflow_total=-F.sum(F.col("n").cast("double") * F.lit(cfg.scale))))
+    population_part = population.join(cohort.select("crime_type", F.col("n").alias("cohort")), "crime_type", "left").agg(
+        *_part(
+            population_cohort=F.count_if(F.col("total_population") > F.coalesce(F.col("cohort"), F.lit(0))),
+            null_fields=_any_null(population),
+        )
     )
-    # Scaled outflows minus the scaled stay count, summed as two one-row tables.
-    totals = outflows.agg(F.coalesce(F.sum("total_population"), F.lit(0.0)).alias("s")).unionByName(
-        stay_count.select((-F.col("n").cast("double") * F.lit(cfg.scale)).alias("s"))
+    null_part = transitions.agg(*_part(null_fields=_any_null(transitions)))
+    totals = reduce(DataFrame.unionByName, [transition_part, outflow_part, stays_part, population_part, null_part]).agg(
+        *[F.sum(c).alias(c) for c in CHECKS]
     )
-    outflow_check = totals.agg(
-        F.when(F.abs(F.sum("s")) / F.lit(cfg.scale) > 1e-6, 1).otherwise(0).alias("v")
-    )
-    pop_vs_cohort = population.join(cohort.select("crime_type", F.col("n").alias("cohort")), "crime_type", "left").agg(
-        F.count_if(F.col("total_population") > F.coalesce(F.col("cohort"), F.lit(0))).alias("v")
-    )
-
-    def nulls(df: DataFrame) -> DataFrame:
-        return df.select(F.when(reduce(lambda a, b: a | b, [F.col(c).isNull() for c in df.columns]), 1).otherwise(0).alias("x"))
-
-    null_fields = nulls(outflows).unionByName(nulls(transitions)).unionByName(nulls(population)).agg(
-        F.coalesce(F.sum("x"), F.lit(0)).alias("v")
+    # The outflow check compares scaled outflows with the scaled stay count.
+    totals = totals.withColumn(
+        "outflow_total", F.when(F.abs(F.col("outflow_total")) / F.lit(cfg.scale) > 1e-6, 1.0).otherwise(0.0)
     )
-    parts = [
-        _named("hazard_range", hazard_range),
-        _named("last_hazard_one", last_one),
-        _named("post_release_rows", post_count),
-        _named("outflow_total", outflow_check),
-        _named("population_cohort", pop_vs_cohort),
-        _named("null_fields", null_fields),
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    pairs = ", ".join(f"'{c}', CAST({c} AS BIGINT)" for c in CHECKS)
+    return totals.selectExpr(f"stack({len(CHECKS)}, {pairs}) as (check, violations)")
 
 
 def assert_valid(checks: DataFrame) -> None:

@@ -101,6 +101,10 @@ def run_model_inputs(
     ``cfg.simulation_tag`` when ``publish_root`` is given.
     """
     run = model_tables(summarise(records, run_dir, cfg), cfg, absorbing)
+    # The three tables are bounded by keys x cap and feed the checks, the saved
+    # files, the store and the result; keep them in memory (a lost copy is rebuilt
+    # from the written summary) instead of deriving them once per consumer.
+    run = ModelRun(run.summary, run.outflows.persist(), run.transitions.persist(), run.population.persist())
     for row in run.funnel().orderBy("step").collect():  # four rows
         log.info("funnel %s %s: %s", row["step"], row["stage"], row["n"])
     checks.check_schemas(run.outflows, run.transitions, run.population)
