@@ -3,9 +3,9 @@
 The model needs monthly admission counts, a duration histogram, per-key cohort
 and custody counts, and the cleaning funnel.  Computed one by one that is four
 scans of the records.  Here a single grouping-sets aggregate reads the records
-once: Spark expands each row into one copy per grouping set inside the scan's
-code-generated stage, combines them per task (the partial aggregate absorbs the
-hot offense key), and shuffles only the combined rows.  The result is bounded
+once: Spark expands each row into one copy per grouping set (two sets suffice)
+inside the scan's code-generated stage, combines them per task (the partial
+aggregate absorbs the hot offense key), and shuffles only the combined rows.  The result is bounded
 by months x keys + keys x cap + keys, whatever the number of records, so it is
 cheap to checkpoint and to re-read for every downstream table.
 """
@@ -21,8 +21,7 @@ from cohortflow.operators.cleaning import resolved_stays
 
 ADMISSIONS = "admissions"
 DURATIONS = "durations"
-KEYS = "keys"
-FUNNEL = "funnel"
+REJECTED = "rejected"
 
 
 def _flagged(records: DataFrame, cfg: ModelConfig, by_days: bool) -> DataFrame:
@@ -43,16 +42,19 @@ def _flagged(records: DataFrame, cfg: ModelConfig, by_days: bool) -> DataFrame:
 def cohort_summary(records: DataFrame, cfg: ModelConfig = DEFAULT, by_days: bool = False) -> DataFrame:
     """Summary rows ``(grain, time_step, crime_type, duration, n, n_custody, funnel1..4)``.
 
+    Two grouping sets cover everything:
     grain ``admissions``: ``n`` stays per (time_step, crime_type);
-    ``durations``: ``n`` stays per (crime_type, capped duration);
-    ``keys``: ``n`` stays and ``n_custody`` in custody per crime_type;
-    ``funnel``: one row with the four cumulative funnel counts.
+    grain ``durations``: ``n`` stays and ``n_custody`` in custody per (crime_type,
+    capped duration), from which cohort and custody counts per key follow;
+    grain ``rejected``: one row holding the records that fail cleaning (their keys
+    are null), so that the funnel counts are the sums of ``funnel1..4`` over the
+    ``durations`` and ``rejected`` rows.
     Durations are months capped at ``cfg.month_cap``, or days capped at
     ``cfg.day_cap`` when ``by_days``.
     """
     flagged = _flagged(records, cfg, by_days)
     grouped = flagged.groupingSets(
-        [["time_step", "crime_type"], ["crime_type", "duration"], ["crime_type"], []],
+        [["time_step", "crime_type"], ["crime_type", "duration"]],
         "time_step",
         "crime_type",
         "duration",
@@ -68,13 +70,12 @@ def cohort_summary(records: DataFrame, cfg: ModelConfig = DEFAULT, by_days: bool
     # grouping_id bits follow (time_step, crime_type, duration); a set bit is a column left out.
     grain = (
         F.when(F.col("gid") == 1, F.lit(ADMISSIONS))
-        .when(F.col("gid") == 4, F.lit(DURATIONS))
-        .when(F.col("gid") == 5, F.lit(KEYS))
-        .otherwise(F.lit(FUNNEL))
+        .when(F.col("crime_type").isNotNull(), F.lit(DURATIONS))
+        .otherwise(F.lit(REJECTED))
     )
     return grouped.select(
         grain.alias("grain"), "time_step", "crime_type", "duration", "n", "n_custody", "funnel1", "funnel2", "funnel3", "funnel4"
-    ).where((F.col("n") > 0) | (F.col("gid") == 7))
+    ).where((F.col("n") > 0) | ((F.col("gid") == 4) & F.col("crime_type").isNull()))
 
 
 def admission_counts(summary: DataFrame) -> DataFrame:
@@ -89,21 +90,30 @@ def duration_counts(summary: DataFrame, name: str = "compartment_duration") -> D
 
 def key_counts(summary: DataFrame) -> DataFrame:
     """``(crime_type, n, n_custody)``: cohort size and head count in custody per key."""
-    return summary.where(F.col("grain") == KEYS).select("crime_type", "n", "n_custody")
+    return (
+        summary.where(F.col("grain") == DURATIONS)
+        .groupBy("crime_type")
+        .agg(F.sum("n").cast("bigint").alias("n"), F.sum("n_custody").cast("bigint").alias("n_custody"))
+    )
 
 
 def custody_counts(summary: DataFrame) -> DataFrame:
     return key_counts(summary).select("crime_type", F.col("n_custody").alias("n"))
 
 
+def _funnel_row(summary: DataFrame) -> DataFrame:
+    rows = summary.where(F.col("grain").isin(DURATIONS, REJECTED))
+    return rows.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("funnel1", "funnel2", "funnel3", "funnel4")])
+
+
 def stay_total(summary: DataFrame) -> DataFrame:
     """One row ``(n)``: the number of stays."""
-    return summary.where(F.col("grain") == FUNNEL).select(F.col("funnel4").alias("n"))
+    return _funnel_row(summary).select(F.col("funnel4").alias("n"))
 
 
 def funnel(summary: DataFrame) -> DataFrame:
     """The four funnel rows ``(step, stage, n)`` of :func:`cohortflow.operators.cleaning.filter_funnel`."""
-    return summary.where(F.col("grain") == FUNNEL).selectExpr(
+    return _funnel_row(summary).selectExpr(
         "stack(4, 1L, 'raw', funnel1, 2L, 'first_admission', funnel2, 3L, 'crime_record', funnel3, "
         "4L, 'positive_stay', funnel4) as (step, stage, n)"
     )
