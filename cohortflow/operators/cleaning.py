@@ -288,12 +288,12 @@ def reentry_rates(records: DataFrame) -> DataFrame:
 def duplicate_records(records: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
     """Record labels found in two or more rows, with their row, file and version counts.
 
-    The rows move once, hash-partitioned by ``record_id``; both aggregations then
-    run inside those partitions (the planner sees the distribution is satisfied).
-    Versions are distinct whole rows, null equal to null.
+    Two aggregations, both combined per task before they shuffle: first whole rows
+    (exact copies collapse into one version with a copy count, null equal to null),
+    then versions per label.  A label or a group of copies holding a large share of
+    all rows is therefore reduced inside each task and never lands whole on one.
     """
-    by_label = records.select(*columns).repartition("record_id")
-    versions = by_label.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    versions = records.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
     return (
         versions.groupBy("record_id")
         .agg(
