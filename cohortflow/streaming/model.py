@@ -34,7 +34,14 @@ def stream_model_inputs(
     """
 
     def publish(snapshot: DataFrame, batch_id: int) -> None:
-        stores.publish_model_inputs(model_tables(snapshot, cfg).tables(), store_root, cfg.simulation_tag)
+        # Each table feeds one store write; keep the three (small) tables for the
+        # three writes instead of deriving them from the snapshot each time.
+        kept = {name: df.persist() for name, df in model_tables(snapshot, cfg).tables().items()}
+        try:
+            stores.publish_model_inputs(kept, store_root, cfg.simulation_tag)
+        finally:
+            for df in kept.values():
+                df.unpersist()
 
     years = list(range(cfg.first_year, cfg.last_year + 1))
     snap = maintain_summary(
