@@ -41,7 +41,9 @@ def _header_bound_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Spark binds a multi-file CSV scan by position, so each file is read on its own
     and its columns are picked by the names in its own header.  The first column
-    is the row label whatever its header says (often blank).
+    is the row label whatever its header says (often blank).  A column the file
+    lacks comes back blank, as when files with different columns are stacked;
+    columns the model does not know are ignored.
     """
     raw = (
         spark.read.option("header", True)
@@ -54,12 +56,12 @@ def _header_bound_csv(spark: SparkSession, path: str) -> DataFrame:
     )
     first = raw.columns[0]
     present = set(raw.columns[1:])
-    missing = [c for c in RECORD_TEXT_COLUMNS if c not in present]
-    if missing:
-        raise ValueError(f"{path}: header lacks {missing}")
     return raw.select(
         F.col(f"`{first}`").cast("string").alias("record_id"),
-        *[F.col(f"`{c}`").cast("string").alias(c) for c in RECORD_TEXT_COLUMNS],
+        *[
+            (F.col(f"`{c}`") if c in present else F.lit(None)).cast("string").alias(c)
+            for c in RECORD_TEXT_COLUMNS
+        ],
     )
 
 

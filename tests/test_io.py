@@ -33,6 +33,15 @@ def test_headers_bind_by_name_and_text_is_kept(spark, tmp_path):
     assert rows["r2"].DOB == ""
 
 
+def test_a_missing_column_reads_as_blank(spark, tmp_path):
+    cols = [c for c in RECORD_TEXT_COLUMNS if c != "DOB"] + ["extraColumn"]
+    # Invented row of a file without a DOB column and with an unknown extra column.
+    values = {c: "" for c in cols} | {"crime1": "THEFT 2ND", "class1": "D", "extraColumn": "x"}
+    _write_text(tmp_path / "old.csv", "," + ",".join(cols) + "\n" + "r9," + ",".join(values[c] for c in cols) + "\n")
+    row = records.read_records(spark, str(tmp_path / "old.csv"), 2000).collect()[0]
+    assert row.DOB == "" and row.crime1 == "THEFT 2ND" and "extraColumn" not in row.asDict()
+
+
 def test_csv_round_trip_keeps_spaces_and_overwrites(spark, tmp_path):
     # Invented keys with trailing spaces, a no-break space and bars.
     df = spark.createDataFrame(
