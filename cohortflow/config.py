@@ -54,6 +54,12 @@ class ModelConfig:
     simulation_tag: str = "NY_CTC"
     post_release: tuple[PostReleaseRow, ...] = field(default=DEFAULT_POST_RELEASE)
 
+    @property
+    def snapshot_date(self) -> _dt.date:
+        """First day of the snapshot month (step 254 is February 2021)."""
+        months = self.snapshot_step - 1
+        return _dt.date(self.base_year + months // 12, months % 12 + 1, 1)
+
     @property
     def scale(self) -> float:
         """Factor applied to admissions so that recidivists are not counted twice."""

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortflow.config import DEFAULT, ModelConfig
+from cohortflow.functions.dates import date_literal, stay_months
 from cohortflow.session import broadcast_if_small
 
 
@@ -56,3 +58,26 @@ def unmatched_minimum_keys(frequencies: DataFrame, minimums: DataFrame) -> DataF
         F.lit("lookup").alias("side"), "crime_type", F.lit(0).cast("bigint").alias("n")
     )
     return stays_side.unionByName(lookup_side)
+
+
+def custody_against_minimums(stays: DataFrame, minimums: DataFrame, cfg: ModelConfig = DEFAULT) -> DataFrame:
+    """People in custody per offense key with the key's minimum term, how many have
+    served at least that minimum by the snapshot date, and the mean months served.
+
+    Months served are model months (365/12 days, rounded up) from admission to the
+    first day of the snapshot month, never below 0.  Keys without a lookup row keep
+    a null minimum and count nobody as past it.
+    """
+    served_days = F.greatest(F.datediff(date_literal(cfg.snapshot_date), F.col("start_date")), F.lit(0))
+    inside = stays.where(F.col("custody_status") == cfg.in_custody_status).select(
+        "crime_type", stay_months(served_days).alias("served_months")
+    )
+    return (
+        inside.join(_lookup(minimums), "crime_type", "left")
+        .groupBy("crime_type", "mm")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("people"),
+            F.count_if(F.col("served_months") >= F.col("mm") * 12).cast("bigint").alias("past_minimum"),
+            F.avg("served_months").alias("mean_months_served"),
+        )
+    )

@@ -1,4 +1,4 @@
-"""Shared pieces of the reference SQL (DuckDB dialect) that the jobs are tested against.
+"""Shared pieces of the DuckDB SQL that restates each job for the tests.
 
 The SQL restates each result independently of the Spark code, over views named
 like the tables: ``custody_records``, ``offense_minimums`` and

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortflow.operators import flows
 from cohortflow.plans import tables
-from cohortflow.plans.reference_sql import COUNTS_CTE, STAYS_CTE
+from cohortflow.plans.duckdb_sql import COUNTS_CTE, STAYS_CTE
 from cohortflow.session import checkpointed
 
 
 def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly counts, checkpointed: the gap-filling jobs read them several times
     (rows, bounds, observed months), and the table is bounded by months x keys,
-    so materialising it once beats scanning the records once per reference."""
+    so materialising it once beats scanning the records once per use."""
     return checkpointed(flows.admissions_by_step(tables.stays(spark, data_dir)))
 
 

@@ -21,7 +21,7 @@ from cohortflow.operators import checks, flows, stock, summary, survival
 from cohortflow.operators import tables as shaping
 from cohortflow.plans import tables
 from cohortflow.plans.flow_jobs import FILL_GAPS_SQL, RAW_OUTFLOWS_SQL
-from cohortflow.plans.reference_sql import HAZARD_CTE, SCHEDULE_CTE, STAYS_CTE
+from cohortflow.plans.duckdb_sql import HAZARD_CTE, SCHEDULE_CTE, STAYS_CTE
 from cohortflow.plans.survival_jobs import daily_hazards_sql
 from cohortflow.schemas import DAILY_HAZARDS_SCHEMA, OUTFLOWS_SCHEMA, RAW_OUTFLOWS_SCHEMA
 from cohortflow.session import new_run_dir

@@ -17,7 +17,7 @@ from cohortflow.functions.text import blank
 from cohortflow.operators import cleaning
 from cohortflow.functions.charges import most_serious as most_serious_charge
 from cohortflow.plans import tables
-from cohortflow.plans.reference_sql import RECORDS_CTE, STAYS_CTE, date_sql
+from cohortflow.plans.duckdb_sql import RECORDS_CTE, STAYS_CTE, date_sql
 from cohortflow.schemas import CRIME_SLOTS, DATE_COLUMNS, STAY_COLUMNS
 from cohortflow.session import new_run_dir
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortflow.config import DEFAULT
 from cohortflow.operators import flows, minimums, sketches, stock, tables as shaping
 from cohortflow.plans import tables
-from cohortflow.plans.reference_sql import POPULATION_CTE, STAYS_CTE
+from cohortflow.plans.duckdb_sql import POPULATION_CTE, STAYS_CTE
 from cohortflow.session import checkpointed
 
 
@@ -169,3 +169,23 @@ def approx_distinct_offenses(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_distinct_keys(tables.stays(spark, data_dir)).select(
         F.col("source_year").cast("int"), "est_keys"
     )
+
+
+def custody_by_minimum_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People in custody per key against its minimum term, to size releases under a repeal."""
+    return minimums.custody_against_minimums(tables.stays(spark, data_dir), tables.minimums(spark, data_dir))
+
+
+CUSTODY_BY_MINIMUM_YEARS_SQL = f"""
+WITH {STAYS_CTE},
+inside AS (
+  SELECT crime_type,
+         CAST((greatest(DATE '2021-02-01' - start_date, 0) * 12 + 364) // 365 AS BIGINT) AS served_months
+  FROM stays WHERE custody_status = 'IN CUSTODY'
+)
+SELECT i.crime_type, m.MM AS mm, CAST(count(*) AS BIGINT) AS people,
+       CAST(count(*) FILTER (WHERE i.served_months >= m.MM * 12) AS BIGINT) AS past_minimum,
+       avg(i.served_months) AS mean_months_served
+FROM inside i LEFT JOIN offense_minimums m ON i.crime_type = m.CRIME
+GROUP BY i.crime_type, m.MM
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.operators import stock, survival, tables as shaping
 from cohortflow.plans import tables
-from cohortflow.plans.reference_sql import HAZARD_CTE, SCHEDULE_CTE, STAYS_CTE
+from cohortflow.plans.duckdb_sql import HAZARD_CTE, SCHEDULE_CTE, STAYS_CTE
 from cohortflow.session import checkpointed
 
 

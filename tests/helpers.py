@@ -1,4 +1,4 @@
-"""Comparison of Spark results with reference SQL run in DuckDB."""
+"""Comparison of Spark results with the same results stated in DuckDB SQL."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL gives the same rows as DuckDB running that SQL."""
+"""Every job with a DuckDB statement gives the same rows as DuckDB running that SQL."""
 
 import inspect
 
@@ -23,12 +23,12 @@ def _jobs():
 JOBS = _jobs()
 
 
-def test_every_module_has_reference_sql():
+def test_jobs_have_duckdb_statements():
     assert len(JOBS) >= 60
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", JOBS)
-def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
+def test_job_matches_duckdb_sql(spark, data_root, folder, job, sql):
     data_dir = f"{data_root}/{folder}"
     assert compare(job(spark, data_dir), sql, data_dir) == []
