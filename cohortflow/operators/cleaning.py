@@ -61,10 +61,6 @@ def end_date(cfg: ModelConfig = DEFAULT) -> Column:
     return F.coalesce(parse_date(F.col("latestReleaseDate")), projected_release(cfg))
 
 
-def days_of_stay(cfg: ModelConfig = DEFAULT) -> Column:
-    return stay_days(start_date(), end_date(cfg))
-
-
 # ---------------------------------------------------------------- stage operators
 
 

@@ -20,6 +20,7 @@ from cohortflow.plans import tables
 from cohortflow.plans.duckdb_sql import RECORDS_CTE, STAYS_CTE, date_sql
 from cohortflow.schemas import CRIME_SLOTS, DATE_COLUMNS, STAY_COLUMNS
 from cohortflow.session import new_run_dir
+from cohortflow.sources import stores
 
 
 def first_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,14 +253,16 @@ FROM v GROUP BY record_id HAVING sum(copies) >= 2
 def quarantine_bad_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date fields that are neither blank, a date nor an allowed sentinel.
 
-    The bad values are written to a quarantine table of this run and read back;
-    :func:`cohortflow.operators.cleaning.mask_bad_dates` lets the good rows go on
-    with those fields as missing.
+    The bad values go to a quarantine table of this run, and the records go on to
+    a validated copy (partitioned by file year) with those fields blanked, so
+    later jobs can read it and every loss stays visible in the quarantine.
+    Returns the quarantine table as written.
     """
-    bad = cleaning.quarantine_bad_dates(tables.records(spark, data_dir))
-    path = f"{new_run_dir(spark, 'quarantine_bad_dates')}/quarantine"
-    bad.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    records = tables.records(spark, data_dir)
+    run_dir = new_run_dir(spark, "quarantine_bad_dates")
+    cleaning.quarantine_bad_dates(records).write.mode("errorifexists").parquet(f"{run_dir}/quarantine")
+    stores.write_records_by_year(cleaning.mask_bad_dates(records), f"{run_dir}/validated_records")
+    return spark.read.parquet(f"{run_dir}/quarantine")
 
 
 QUARANTINE_BAD_DATES_SQL = " UNION ALL ".join(

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from cohortflow.operators import cleaning
 from cohortflow.operators.checks import InvalidModelInputs
 from cohortflow.plans import model_jobs, tables
 from cohortflow.schemas import DAILY_HAZARDS_SCHEMA, RECORD_TEXT_COLUMNS
@@ -101,3 +102,13 @@ def test_rewriting_one_year_leaves_others(spark, small_dir, tmp_path):
     others = back.where(F.col("source_year") != 2005)
     assert sorted(others.collect()) == sorted(recs.where(F.col("source_year") != 2005).collect())
     assert sorted(d for d in os.listdir(path) if d.startswith("source_year="))[0] == "source_year=2000"
+
+
+def test_quarantine_keeps_good_rows_with_bad_fields_blanked(spark, small_dir):
+    recs = tables.records(spark, small_dir)
+    masked = cleaning.mask_bad_dates(recs)
+    bad = cleaning.quarantine_bad_dates(recs)
+    assert masked.count() == recs.count()
+    assert cleaning.quarantine_bad_dates(masked).count() == 0
+    assert bad.count() > 0
+    assert sorted(cleaning.clean_stays(masked).collect()) == sorted(cleaning.clean_stays(recs).collect())
