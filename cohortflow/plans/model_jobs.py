@@ -85,6 +85,22 @@ def model_tables(summ: DataFrame, cfg: ModelConfig = DEFAULT, absorbing: bool =
     return ModelRun(summ, outflows, transitions, population)
 
 
+def save_raw_outflows_in_model_schema(counts: DataFrame, run_dir: str) -> DataFrame:
+    """Write monthly counts in the raw saved form, read them back with the declared
+    schema, and write them again in the model's outflow schema; returns that table."""
+    spark = counts.sparkSession
+    saved = files.write_csv(flows.raw_outflows(counts), f"{run_dir}/raw_outflows.csv")
+    reloaded = files.read_csv(spark, saved, RAW_OUTFLOWS_SCHEMA)
+    reshaped = shaping.to_model_schema(
+        reloaded,
+        {"moBin": "total_population", "moNo": "time_step", "crime": "crime_type"},
+        {"compartment": "pre-trial", "outflow_to": "prison"},
+        ["compartment", "outflow_to", "total_population", "time_step", "crime_type"],
+    ).withColumn("total_population", F.col("total_population").cast("double"))
+    out = files.write_csv(reshaped, f"{run_dir}/outflows_model.csv")
+    return files.read_csv(spark, out, OUTFLOWS_SCHEMA)
+
+
 def run_model_inputs(
     records: DataFrame,
     run_dir: str,
@@ -97,8 +113,11 @@ def run_model_inputs(
     """The whole batch job over already loaded records.
 
     Reports the cleaning funnel, validates the tables (refusing to go on when a
-    check fails), optionally saves versioned files, and publishes under
-    ``cfg.simulation_tag`` when ``publish_root`` is given.
+    check fails), and publishes under ``cfg.simulation_tag`` when
+    ``publish_root`` is given.  With ``save`` the standard run writes unscaled
+    filled outflows, transitions and population as files suffixed with
+    ``run_id`` (never overwritten); the absorbing run writes the raw monthly
+    outflows, reads them back and rewrites them in the model schema.
     """
     run = model_tables(summarise(records, run_dir, cfg), cfg, absorbing)
     # The three tables are bounded by keys x cap and feed the checks, the saved
@@ -110,7 +129,9 @@ def run_model_inputs(
     checks.check_schemas(run.outflows, run.transitions, run.population)
     if not absorbing:
         checks.assert_valid(run.checks(cfg))
-    if save:
+    if save and absorbing:
+        save_raw_outflows_in_model_schema(summary.admission_counts(run.summary), run_dir)
+    elif save:
         version = run_id or str(int(time.time()))
         unscaled = flows.outflows_from_counts(summary.admission_counts(run.summary), cfg, scaled=False)
         files.write_versioned(unscaled, run_dir, "outflows", version)
@@ -277,17 +298,7 @@ WRITE_VERSIONED_SQL = (
 def reshape_saved_outflows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw monthly outflows saved, read back with a declared schema and rewritten in the model schema."""
     run_dir = new_run_dir(spark, "reshape_saved_outflows")
-    raw = flows.raw_outflows(flows.admissions_by_step(tables.stays(spark, data_dir)))
-    saved = files.write_csv(raw, f"{run_dir}/raw_outflows.csv")
-    reloaded = files.read_csv(spark, saved, RAW_OUTFLOWS_SCHEMA)
-    reshaped = shaping.to_model_schema(
-        reloaded,
-        {"moBin": "total_population", "moNo": "time_step", "crime": "crime_type"},
-        {"compartment": "pre-trial", "outflow_to": "prison"},
-        ["compartment", "outflow_to", "total_population", "time_step", "crime_type"],
-    ).withColumn("total_population", F.col("total_population").cast("double"))
-    out = files.write_csv(reshaped, f"{run_dir}/outflows_model.csv")
-    return files.read_csv(spark, out, OUTFLOWS_SCHEMA)
+    return save_raw_outflows_in_model_schema(flows.admissions_by_step(tables.stays(spark, data_dir)), run_dir)
 
 
 RESHAPE_SAVED_OUTFLOWS_SQL = (
