@@ -294,7 +294,9 @@ def duplicate_records(records: DataFrame, columns: Sequence[str] = RECORD_COLUMN
         versions.groupBy("record_id")
         .agg(
             F.sum("copies").cast("bigint").alias("n_rows"),
-            F.count_distinct("source_year").cast("bigint").alias("n_files"),
+            # The file years of one label are few (one per yearly file), so the set
+            # stays small and merges map-side like any other partial aggregate.
+            F.size(F.collect_set("source_year")).cast("bigint").alias("n_files"),
             F.count(F.lit(1)).cast("bigint").alias("n_versions"),
         )
         .where(F.col("n_rows") >= 2)
