@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.config import DEFAULT, ModelConfig
@@ -53,13 +53,14 @@ def restamp_snapshot(published: DataFrame, tag: str, step: int) -> DataFrame:
 def latest_upload(published: DataFrame, tag: str) -> DataFrame:
     """The newest upload of ``tag``, one row per key even if it was written twice.
 
-    The newest time is found with a window over the tag's rows (one tag is a few
-    hundred rows); exact copies collapse in the final aggregate.
+    The newest upload time is a one-row aggregate (combined per task), and the
+    rows of that upload are kept with a semi join against it, so no task ever
+    holds all rows of one tag; exact copies collapse in the final aggregate.
     """
     rows = published.where(F.col("simulation_tag") == tag)
-    newest = rows.withColumn("newest", F.max("published_at").over(Window.partitionBy("simulation_tag")))
+    newest = rows.agg(F.max("published_at").alias("published_at")).where(F.col("published_at").isNotNull())
     return (
-        newest.where(F.col("published_at") == F.col("newest"))
+        rows.join(F.broadcast(newest), "published_at", "left_semi")
         .groupBy("crime_type")
         .agg(F.max("total_population").cast("bigint").alias("total_population"))
     )
