@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from cohortflow.llm.decontamination import with_benchmark_hits
 from cohortflow.llm.mixing import Mixing, document_rates
 from cohortflow.llm.quality_classifier import fit_quality_model, score_quality
+from cohortflow.llm.quality_rules import apply_quality_rules
 from cohortflow.llm.simhash import simhash_components
+from cohortflow.llm.substring_dedup import remove_repeated_passages
+from cohortflow.llm.token_counts import with_token_counts
 from cohortflow.llm.token_files import tokenized_documents
 
 # Shares of all tokens by language.
@@ -31,6 +34,17 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
         return file.read()
 
 
+def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality measures and whether the rules keep it."""
+    return apply_quality_rules(table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat earlier documents, and a digest of the rest."""
+    found = remove_repeated_passages(table(spark, data_dir, "documents"))
+    return found.withColumn("kept_sha256", F.sha2("kept_text", 256)).drop("kept_text")
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and the group of near copies it belongs to."""
     return simhash_components(table(spark, data_dir, "documents"))
@@ -42,6 +56,12 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", F.explode("benchmark_hits").alias("hit")).select("doc_id", "hit.*")
 
 
+def document_token_counts(spark: SparkSession, data_dir: str, max_tokens: int = 4096) -> DataFrame:
+    """Every document's size in bytes and tokens, and whether it exceeds a model's context."""
+    counts = with_token_counts(table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > max_tokens)
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score and whether the classifier accepts it."""
     docs = table(spark, data_dir, "documents")
