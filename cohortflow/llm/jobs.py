@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.llm.decontamination import with_benchmark_hits
+from cohortflow.llm.html_extraction import with_main_text
+from cohortflow.llm.line_dedup import repeated_lines
 from cohortflow.llm.mixing import Mixing, document_rates
 from cohortflow.llm.quality_classifier import fit_quality_model, score_quality
 from cohortflow.llm.quality_rules import apply_quality_rules
@@ -34,6 +36,17 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
         return file.read()
 
 
+def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of each document that repeat an earlier line, exactly or but for one word."""
+    return repeated_lines(table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    found = with_main_text(table(spark, data_dir, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality measures and whether the rules keep it."""
     return apply_quality_rules(table(spark, data_dir, "documents"))
