@@ -11,10 +11,13 @@ end position of each document; then for each plane its zeros, its counts and its
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +32,7 @@ from cohortflow.session import checkpointed, new_run_dir
 MAGIC = b"TOKWAVE1"
 END_ID = 0
 # Ids in one file at most, unless a single document has more.
-FILE_IDS = 6_000_000
+FILE_IDS = 4_000_000
 BLOCK_BITS = 512
 FILES_SCHEMA = "partition long, part long, path string, n_ids long"
 
@@ -41,33 +44,62 @@ MARKS = r"!-/:-@\[-`{-~"
 UNITS = re.compile(f"[{SPACE}]*(?:[{LATIN}]+(?![^{SPACE}{MARKS}])|[^{SPACE}]+)|[{SPACE}]+")
 
 
+# A word that the tokenizer's splitter leaves whole goes straight to the merges.
+WHOLE = re.compile(" ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+")
+
+
+def _byte_letters() -> dict[int, str]:
+    """The printable character by which byte-level vocabularies write each byte."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in plain]
+    return {b: chr(b) for b in plain} | {b: chr(256 + k) for k, b in enumerate(others)}
+
+
 class UnitEncoder:
-    """Encodes texts with a tokenizers file, and remembers the ids of short units."""
+    """Encodes texts with a tokenizers file, and remembers the ids of the units it met."""
 
-    CACHE_UNITS = 600_000
+    CACHE_UNITS = 300_000
+    BATCH_UNITS = 4_000
 
     def __init__(self, tokenizer_json: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark fills the cores with tasks
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.merges = self.tokenizer.model.tokenize
+        self.letters = _byte_letters()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
 
-    def _packed(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+    def _word_ids(self, word: str) -> bytes:
+        if word.isascii():
+            letters = word.replace(" ", self.letters[32])
+        else:
+            letters = word.encode().decode("latin-1").translate(self.letters)
+        return array("I", [token.id for token in self.merges(letters)]).tobytes()
+
+    def _learn(self, units: list[str]) -> None:
+        for at in range(0, len(units), self.BATCH_UNITS):
+            some = units[at : at + self.BATCH_UNITS]
+            found = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            self.known.update(zip(some, [array("I", x.ids).tobytes() for x in found]))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, as the library gives them for the whole text."""
         if len(self.known) > self.CACHE_UNITS:
             self.known.clear()
-        units = [[] if any(s in t for s in self.special) else UNITS.findall(t) for t in texts]
-        new = list({u for text in units for u in text} - self.known.keys())
-        self.known.update(zip(new, self._packed(new)))
+        # A text that spells out a special token is encoded in one piece.
+        units = [[t] if any(s in t for s in self.special) else UNITS.findall(t) for t in texts]
+        new = {u for text in units for u in text} - self.known.keys()
+        words = {u: self._word_ids(u) for u in new if WHOLE.fullmatch(u)}
+        self.known.update(words)
+        self._learn([u for u in new if u not in words])
         get = self.known.__getitem__
-        joined = [b"".join(map(get, text)) for text in units]
-        for i, text in enumerate(texts):
-            if text and not units[i]:
-                joined[i] = self._packed([text])[0]
-        return [np.frombuffer(x, "<u4") for x in joined]
+        return [np.frombuffer(b"".join(map(get, text)), "<u4") for text in units]
+
+
+@lru_cache(maxsize=1)
+def unit_encoder(tokenizer_json: str) -> UnitEncoder:
+    """One encoder for all tasks of a Python worker, so that later tasks find known units."""
+    return UnitEncoder(tokenizer_json)
 
 
 def wavelet_file(doc_ids: np.ndarray, ends: np.ndarray, ids: np.ndarray) -> bytes:
@@ -195,7 +227,7 @@ def load(path: str) -> TokenFile:
 
 def _writer(tokenizer, folder: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = UnitEncoder(tokenizer.value)
+        encoder = unit_encoder(tokenizer.value)
         partition, part = TaskContext.get().partitionId(), 0
         docs: list[int] = []
         held: list[np.ndarray] = []
