@@ -25,7 +25,7 @@ def available_jobs() -> dict:
     for module in _MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and not name.startswith("_") and params == ["spark", "data_dir"]:
+            if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "data_dir"] and params[2:] in ([], ["run_id"]):
                 jobs[name] = fn
     return jobs
 
@@ -36,9 +36,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=sorted(jobs))
     parser.add_argument("data_dir", help="folder with custody_records.parquet and the lookup tables")
     parser.add_argument("--out", help="Parquet path for the result; shown on the console when absent")
+    parser.add_argument("--run-id", help="suffix of the versioned files of jobs that write them")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"cohortflow-{args.job}").getOrCreate()
-    result = jobs[args.job](spark, args.data_dir)
+    options = {"run_id": args.run_id} if args.run_id else {}
+    result = jobs[args.job](spark, args.data_dir, **options)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

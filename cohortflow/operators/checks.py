@@ -24,7 +24,7 @@ def _any_null(df: DataFrame) -> Column:
 
 
 def _part(**values: Column) -> list[Column]:
-    return [values.get(name, F.lit(0)).cast("double").alias(name) for name in CHECKS]
+    return [values.get(name, F.lit(0)).cast("bigint").alias(name) for name in CHECKS]
 
 
 def check_model_inputs(
@@ -56,8 +56,10 @@ def check_model_inputs(
             post_release_rows=F.count_if(F.col("n_post") != len(cfg.post_release)),
         )
     )
-    outflow_part = outflows.agg(*_part(outflow_total=F.coalesce(F.sum("total_population"), F.lit(0.0)), null_fields=_any_null(outflows)))
-    stays_part = stay_count.agg(*_part(outflow_total=-F.sum(F.col("n").cast("double") * F.lit(cfg.scale))))
+    # Each outflow is a scaled count; whole counts add up exactly, however many there are.
+    unscaled = F.round(F.col("total_population") / F.lit(cfg.scale)).cast("bigint")
+    outflow_part = outflows.agg(*_part(outflow_total=F.coalesce(F.sum(unscaled), F.lit(0)), null_fields=_any_null(outflows)))
+    stays_part = stay_count.agg(*_part(outflow_total=-F.sum("n")))
     population_part = population.join(cohort.select("crime_type", F.col("n").alias("cohort")), "crime_type", "left").agg(
         *_part(
             population_cohort=F.count_if(F.col("total_population") > F.coalesce(F.col("cohort"), F.lit(0))),
@@ -68,10 +70,7 @@ def check_model_inputs(
     totals = reduce(DataFrame.unionByName, [transition_part, outflow_part, stays_part, population_part, null_part]).agg(
         *[F.sum(c).alias(c) for c in CHECKS]
     )
-    # The outflow check compares scaled outflows with the scaled stay count.
-    totals = totals.withColumn(
-        "outflow_total", F.when(F.abs(F.col("outflow_total")) / F.lit(cfg.scale) > 1e-6, 1.0).otherwise(0.0)
-    )
+    totals = totals.withColumn("outflow_total", (F.col("outflow_total") != 0).cast("bigint"))
     pairs = ", ".join(f"'{c}', CAST({c} AS BIGINT)" for c in CHECKS)
     return totals.selectExpr(f"stack({len(CHECKS)}, {pairs}) as (check, violations)")
 

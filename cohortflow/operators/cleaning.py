@@ -167,11 +167,13 @@ def resolved_stays(records: DataFrame, cfg: ModelConfig = DEFAULT) -> DataFrame:
     )
 
 
-def clean_stays(records: DataFrame, cfg: ModelConfig = DEFAULT) -> DataFrame:
+def clean_stays(records: DataFrame, cfg: ModelConfig = DEFAULT, labels: bool = True) -> DataFrame:
     """One row per valid first admission: dates, stay length and offense key.
 
     Tests, in order: first admission, a crime record, a stay of at least one day.
     Repeated rows are kept and counted each time.  Nothing here shuffles.
+    Without ``labels`` the result has no ``record_id``, the largest column, and
+    the scan doesn't read it; counts don't need it.
 
     A row that fails yields no output through a generator rather than a filter:
     Catalyst pushes filters below projections by substituting their expressions,
@@ -179,7 +181,7 @@ def clean_stays(records: DataFrame, cfg: ModelConfig = DEFAULT) -> DataFrame:
     columns keeps one parse per date and about halves the cost of the step.
     """
     row = F.struct(
-        "record_id",
+        *["record_id"] * labels,
         "source_year",
         "custody_status",
         "start_date",

@@ -65,19 +65,20 @@ def custody_against_minimums(stays: DataFrame, minimums: DataFrame, cfg: ModelCo
     served at least that minimum by the snapshot date, and the mean months served.
 
     Months served are model months (365/12 days, rounded up) from admission to the
-    first day of the snapshot month, never below 0.  Keys without a lookup row keep
+    first day of the snapshot month, never below 0.  A minimum is served after 365 days
+    for each of its years.  Keys without a lookup row keep
     a null minimum and count nobody as past it.
     """
     served_days = F.greatest(F.datediff(date_literal(cfg.snapshot_date), F.col("start_date")), F.lit(0))
     inside = stays.where(F.col("custody_status") == cfg.in_custody_status).select(
-        "crime_type", stay_months(served_days).alias("served_months")
+        "crime_type", served_days.alias("served_days"), stay_months(served_days).alias("served_months")
     )
     return (
         inside.join(_lookup(minimums), "crime_type", "left")
         .groupBy("crime_type", "mm")
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("people"),
-            F.count_if(F.col("served_months") >= F.col("mm") * 12).cast("bigint").alias("past_minimum"),
+            F.count_if(F.col("served_days") >= F.col("mm") * 365).cast("bigint").alias("past_minimum"),
             F.avg("served_months").alias("mean_months_served"),
         )
     )

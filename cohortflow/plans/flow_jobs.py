@@ -14,7 +14,7 @@ def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly counts, checkpointed: the gap-filling jobs read them several times
     (rows, bounds, observed months), and the table is bounded by months x keys,
     so materialising it once beats scanning the records once per use."""
-    return checkpointed(flows.admissions_by_step(tables.stays(spark, data_dir)))
+    return checkpointed(flows.admissions_by_step(tables.unlabelled_stays(spark, data_dir)))
 
 
 def admissions_by_step(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +104,7 @@ OUTFLOWS_SQL = (
 
 def admissions_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admissions per year and class of the most serious charge, with each class's yearly share."""
-    return flows.admissions_by_class(tables.stays(spark, data_dir))
+    return flows.admissions_by_class(tables.unlabelled_stays(spark, data_dir))
 
 
 ADMISSIONS_BY_CLASS_SQL = f"""

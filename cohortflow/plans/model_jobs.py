@@ -24,7 +24,7 @@ from cohortflow.plans.flow_jobs import FILL_GAPS_SQL, RAW_OUTFLOWS_SQL
 from cohortflow.plans.duckdb_sql import HAZARD_CTE, SCHEDULE_CTE, STAYS_CTE
 from cohortflow.plans.survival_jobs import daily_hazards_sql
 from cohortflow.schemas import DAILY_HAZARDS_SCHEMA, OUTFLOWS_SCHEMA, RAW_OUTFLOWS_SCHEMA
-from cohortflow.session import new_run_dir
+from cohortflow.session import checkpointed, new_run_dir, output_root
 from cohortflow.sources import files, stores
 
 log = logging.getLogger(__name__)
@@ -121,9 +121,8 @@ def run_model_inputs(
     """
     run = model_tables(summarise(records, run_dir, cfg), cfg, absorbing)
     # The three tables are bounded by keys x cap and feed the checks, the saved
-    # files, the store and the result; keep them in memory (a lost copy is rebuilt
-    # from the written summary) instead of deriving them once per consumer.
-    run = ModelRun(run.summary, run.outflows.persist(), run.transitions.persist(), run.population.persist())
+    # files, the store and the result, so they are written once.
+    run = ModelRun(run.summary, *map(checkpointed, (run.outflows, run.transitions, run.population)))
     for row in run.funnel().orderBy("step").collect():  # four rows
         log.info("funnel %s %s: %s", row["step"], row["stage"], row["n"])
     checks.check_schemas(run.outflows, run.transitions, run.population)
@@ -143,9 +142,12 @@ def run_model_inputs(
 
 
 def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read all yearly files, clean once, build, check and publish the three model tables."""
+    """Read all yearly files, clean once, build, check and publish the three model tables.
+
+    They replace the run tag in the store ``published`` under the session's output folder.
+    """
     run_dir = new_run_dir(spark, "model_inputs")
-    run = run_model_inputs(tables.model_records(spark, data_dir), run_dir, publish_root=f"{run_dir}/published")
+    run = run_model_inputs(tables.model_records(spark, data_dir), run_dir, publish_root=f"{output_root(spark)}/published")
     return run.stacked()
 
 
@@ -226,7 +228,7 @@ def year_daily_hazards_to(spark: SparkSession, data_dir: str, out_path: str, run
 def year_daily_hazards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hazards-only one-year job: daily release hazards of the 2018 file, written to a fixed path."""
     run_dir = new_run_dir(spark, "year_daily_hazards")
-    return year_daily_hazards_to(spark, data_dir, f"{run_dir}/daily_hazards.csv", run_dir)
+    return year_daily_hazards_to(spark, data_dir, f"{output_root(spark)}/year_daily_hazards/daily_hazards.csv", run_dir)
 
 
 YEAR_DAILY_HAZARDS_SQL = daily_hazards_sql(f"source_year = {YEAR}")
@@ -240,14 +242,19 @@ def write_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 WRITE_CSV_SQL = YEAR_DAILY_HAZARDS_SQL
 
 
-def year_daily_outflows_hazards(spark: SparkSession, data_dir: str) -> DataFrame:
+def _run_id(run_id: str | None) -> str:
+    return run_id or str(time.time_ns())
+
+
+def year_daily_outflows_hazards(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     """One-year job: monthly admissions (versioned file) and daily hazards (fixed file) of 2018."""
+    root = f"{output_root(spark)}/year_daily_outflows_hazards"
     run_dir = new_run_dir(spark, "year_daily_outflows_hazards")
     summ = year_summary(spark, data_dir, run_dir)
     raw = flows.raw_outflows(summary.admission_counts(summ))
-    raw_path = files.write_versioned(raw, run_dir, "raw_outflows", int(time.time()))
+    raw_path = files.write_versioned(raw, root, "raw_outflows", _run_id(run_id))
     hazards = survival.daily_hazards_from_histogram(summary.duration_counts(summ, "LOS"))
-    hazards_path = files.write_csv(hazards, f"{run_dir}/daily_hazards.csv")
+    hazards_path = files.write_csv(hazards, f"{root}/daily_hazards.csv")
     raw_back = files.read_csv(spark, raw_path, RAW_OUTFLOWS_SCHEMA)
     hazards_back = files.read_csv(spark, hazards_path, DAILY_HAZARDS_SCHEMA)
     return (
@@ -281,11 +288,13 @@ SELECT 'daily_hazards', NULL, crime_type, NULL, d, CAST(n AS DOUBLE) / CAST(coho
 # ---------------------------------------------------------------- file round trips
 
 
-def write_versioned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unscaled filled outflows written under a run-id suffixed name (never overwritten), read back."""
-    run_dir = new_run_dir(spark, "write_versioned")
-    unscaled = flows.outflows(tables.stays(spark, data_dir), scaled=False)
-    path = files.write_versioned(unscaled, run_dir, "outflows", int(time.time()))
+def write_versioned(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    """Unscaled filled outflows written under a name with ``run_id``, read back.
+
+    A second run with the same ``run_id`` fails and leaves the first file as it is.
+    """
+    unscaled = flows.outflows(tables.unlabelled_stays(spark, data_dir), scaled=False)
+    path = files.write_versioned(unscaled, f"{output_root(spark)}/write_versioned", "outflows", _run_id(run_id))
     return files.read_csv(spark, path, OUTFLOWS_SCHEMA)
 
 
@@ -298,7 +307,7 @@ WRITE_VERSIONED_SQL = (
 def reshape_saved_outflows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw monthly outflows saved, read back with a declared schema and rewritten in the model schema."""
     run_dir = new_run_dir(spark, "reshape_saved_outflows")
-    return save_raw_outflows_in_model_schema(flows.admissions_by_step(tables.stays(spark, data_dir)), run_dir)
+    return save_raw_outflows_in_model_schema(flows.admissions_by_step(tables.unlabelled_stays(spark, data_dir)), run_dir)
 
 
 RESHAPE_SAVED_OUTFLOWS_SQL = (

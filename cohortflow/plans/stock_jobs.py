@@ -22,7 +22,7 @@ IN_CUSTODY_SQL = f"WITH {STAYS_CTE} SELECT record_id, source_year, crime_type FR
 
 def population_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """In-custody stays per offense key."""
-    return stock.population_by_key(tables.stays(spark, data_dir))
+    return stock.population_by_key(tables.unlabelled_stays(spark, data_dir))
 
 
 POPULATION_BY_KEY_SQL = f"WITH {POPULATION_CTE} SELECT crime_type, total_population AS n FROM pop"
@@ -30,7 +30,7 @@ POPULATION_BY_KEY_SQL = f"WITH {POPULATION_CTE} SELECT crime_type, total_populat
 
 def total_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Head count in custody per key, labelled with the snapshot month 254."""
-    return stock.total_population(tables.stays(spark, data_dir))
+    return stock.total_population(tables.unlabelled_stays(spark, data_dir))
 
 
 TOTAL_POPULATION_SQL = f"WITH {POPULATION_CTE} SELECT compartment, total_population, time_step, crime_type FROM pop"
@@ -38,7 +38,7 @@ TOTAL_POPULATION_SQL = f"WITH {POPULATION_CTE} SELECT compartment, total_populat
 
 def key_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stays per offense key: each key's cohort size."""
-    return stock.key_frequencies(tables.stays(spark, data_dir))
+    return stock.key_frequencies(tables.unlabelled_stays(spark, data_dir))
 
 
 KEY_FREQUENCIES_SQL = f"WITH {STAYS_CTE} SELECT crime_type, CAST(count(*) AS BIGINT) AS n FROM stays GROUP BY crime_type"
@@ -46,7 +46,7 @@ KEY_FREQUENCIES_SQL = f"WITH {STAYS_CTE} SELECT crime_type, CAST(count(*) AS BIG
 
 def distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct offense keys of all stays."""
-    return stock.distinct_keys(tables.stays(spark, data_dir))
+    return stock.distinct_keys(tables.unlabelled_stays(spark, data_dir))
 
 
 DISTINCT_KEYS_SQL = f"WITH {STAYS_CTE} SELECT DISTINCT crime_type FROM stays"
@@ -133,7 +133,7 @@ MINIMUM_POPULATION_SQL = (
 
 def minimum_outflows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly admissions split by whether the offense carries a minimum, with minimum years."""
-    stays = flows.with_time_step(tables.stays(spark, data_dir))
+    stays = flows.with_time_step(tables.unlabelled_stays(spark, data_dir))
     return minimums.minimum_outflows(stays, tables.minimums(spark, data_dir))
 
 
@@ -161,30 +161,30 @@ UNMATCHED_MINIMUM_KEYS_SQL = (
 
 def approx_top_offenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate most frequent offense keys, from a mergeable frequent-items sketch."""
-    return sketches.approx_top_keys(tables.stays(spark, data_dir), k=50)
+    return sketches.approx_top_keys(tables.unlabelled_stays(spark, data_dir), k=50)
 
 
 def approx_distinct_offenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate number of distinct offense keys among each yearly file's stays."""
-    return sketches.approx_distinct_keys(tables.stays(spark, data_dir)).select(
+    return sketches.approx_distinct_keys(tables.unlabelled_stays(spark, data_dir)).select(
         F.col("source_year").cast("int"), "est_keys"
     )
 
 
 def custody_by_minimum_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """People in custody per key against its minimum term, to size releases under a repeal."""
-    return minimums.custody_against_minimums(tables.stays(spark, data_dir), tables.minimums(spark, data_dir))
+    return minimums.custody_against_minimums(tables.unlabelled_stays(spark, data_dir), tables.minimums(spark, data_dir))
 
 
 CUSTODY_BY_MINIMUM_YEARS_SQL = f"""
 WITH {STAYS_CTE},
 inside AS (
-  SELECT crime_type,
+  SELECT crime_type, greatest(DATE '2021-02-01' - start_date, 0) AS served_days,
          CAST((greatest(DATE '2021-02-01' - start_date, 0) * 12 + 364) // 365 AS BIGINT) AS served_months
   FROM stays WHERE custody_status = 'IN CUSTODY'
 )
 SELECT i.crime_type, m.MM AS mm, CAST(count(*) AS BIGINT) AS people,
-       CAST(count(*) FILTER (WHERE i.served_months >= m.MM * 12) AS BIGINT) AS past_minimum,
+       CAST(count(*) FILTER (WHERE i.served_days >= m.MM * 365) AS BIGINT) AS past_minimum,
        avg(i.served_months) AS mean_months_served
 FROM inside i LEFT JOIN offense_minimums m ON i.crime_type = m.CRIME
 GROUP BY i.crime_type, m.MM

@@ -12,7 +12,7 @@ from cohortflow.session import checkpointed
 
 
 def _hist(spark: SparkSession, data_dir: str) -> DataFrame:
-    return survival.duration_histogram(tables.stays(spark, data_dir))
+    return survival.duration_histogram(tables.unlabelled_stays(spark, data_dir))
 
 
 def cap_duration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +99,7 @@ RELEASE_TRANSITIONS_SQL = (
 
 def expand_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five post-release rows for every offense key of the stays."""
-    return survival.expand_per_key(stock.distinct_keys(tables.stays(spark, data_dir)))
+    return survival.expand_per_key(stock.distinct_keys(tables.unlabelled_stays(spark, data_dir)))
 
 
 EXPAND_PER_KEY_SQL = (
@@ -135,7 +135,7 @@ ABSORBING_TRANSITIONS_SQL = (
 
 def daily_hazards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Release hazards by day served per key over all yearly files, capped at 10,950 days."""
-    return survival.daily_hazards(tables.stays(spark, data_dir))
+    return survival.daily_hazards(tables.unlabelled_stays(spark, data_dir))
 
 
 def daily_hazards_sql(where: str = "TRUE") -> str:

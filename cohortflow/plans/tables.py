@@ -33,6 +33,11 @@ def stays(spark: SparkSession, data_dir: str, cfg: ModelConfig = DEFAULT) -> Dat
     return clean_stays(records(spark, data_dir), cfg)
 
 
+def unlabelled_stays(spark: SparkSession, data_dir: str, cfg: ModelConfig = DEFAULT) -> DataFrame:
+    """The stays without ``record_id``, for jobs that only count them."""
+    return clean_stays(records(spark, data_dir), cfg, labels=False)
+
+
 def minimums(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(MINIMUMS_SCHEMA).parquet(table_path(data_dir, "offense_minimums"))
 

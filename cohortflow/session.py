@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import time
 import uuid
 
@@ -18,22 +17,17 @@ OUTPUT_DIR_CONF = "cohortflow.output.dir"
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
-    It is read from ``spark.checkpoint.dir``.  Only a local session without the
-    setting gets a fresh private folder, which is then set on the session so that
-    ``DataFrame.checkpoint`` works too; a cluster without it is an error, because a
-    machine-local folder is not visible to the executors.
+    It is read from ``spark.checkpoint.dir``, or is the folder given to
+    ``SparkContext.setCheckpointDir``.  A session with neither gets an error: a folder of
+    this library's choice might not be visible to the executors.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    folder = tempfile.mkdtemp(prefix="cohortflow-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
 def output_root(spark: SparkSession) -> str:

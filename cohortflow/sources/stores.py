@@ -1,13 +1,14 @@
 """Partitioned Parquet stores: published model runs and records by file year.
 
-Both rely on dynamic partition overwrite: a write replaces exactly the
-partitions present in the written data (one tag, or the rewritten years) and
-leaves every other partition as it was.
+A write that names its partition (one tag, one year) replaces that folder, with no rows
+too.  Other writes replace exactly the partitions present in the written data.  All other
+partitions stay as they were.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from cohortflow.schemas import (
     RECORDS_SCHEMA,
     TRANSITIONS_SCHEMA,
 )
+from cohortflow.session import checkpointed
 
 STORE_SCHEMAS = {
     "outflows": OUTFLOWS_SCHEMA,
@@ -38,6 +40,16 @@ def _replace_partitions(df: DataFrame, path: str, column: str) -> None:
     )
 
 
+# Characters that Spark writes as a percent code in partition folder names.
+_CODED = re.compile(r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+
+
+def _replace_partition(df: DataFrame, path: str, column: str, value: str | int) -> None:
+    """Put the rows of ``df`` in place of one partition, which may leave it empty."""
+    folder = _CODED.sub(lambda c: f"%{ord(c[0]):02X}", str(value))
+    df.drop(column).write.mode("overwrite").parquet(f"{path}/{column}={folder}")
+
+
 def store_schema(table: str) -> T.StructType:
     """Schema of one store table: the model schema, ``simulation_tag`` and ``published_at``."""
     fields = [T.StructField("simulation_tag", T.StringType())] + list(STORE_SCHEMAS[table].fields)
@@ -54,17 +66,17 @@ def publish_model_inputs(
 ) -> _dt.datetime:
     """Publish the three model tables under ``tag``, replacing only that tag.
 
-    The schemas are checked before anything is replaced; every new row gets the
-    same ``published_at``.  Republishing a run gives the same store apart from
+    The schemas are checked and all three tables are computed before anything is
+    replaced, so a run that fails halfway leaves the old tables.  Every new row gets
+    the same ``published_at``.  Republishing a run gives the same store apart from
     that time.
     """
     check_schemas(tables["outflows"], tables["transitions"], tables["total_population"])
-    when = published_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-    for name in STORE_SCHEMAS:
-        df = tables[name].select(
-            F.lit(tag).alias("simulation_tag"), *STORE_SCHEMAS[name].fieldNames(), F.lit(when).cast("timestamp").alias("published_at")
-        )
-        _replace_partitions(df, f"{store_root}/{name}", "simulation_tag")
+    when = published_at or _dt.datetime.now(_dt.timezone.utc).replace(microsecond=0)
+    ready = {name: checkpointed(tables[name].select(*schema.fieldNames())) for name, schema in STORE_SCHEMAS.items()}
+    for name, df in ready.items():
+        df = df.withColumn("published_at", F.lit(when).cast("timestamp"))
+        _replace_partition(df, f"{store_root}/{name}", "simulation_tag", tag)
     return when
 
 
@@ -74,15 +86,20 @@ def read_store(spark: SparkSession, store_root: str, table: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{store_root}/{table}").select(*schema.fieldNames())
 
 
-def write_records_by_year(records: DataFrame, path: str) -> None:
+def write_records_by_year(records: DataFrame, path: str, year: int | None = None) -> None:
     """Write records into one partition per ``source_year``.
 
     Only the years present in ``records`` are replaced, so rewriting one year's
-    file leaves all other years unchanged.  No shuffle: each task writes its own
+    file leaves all other years unchanged.  Name the ``year`` to replace exactly
+    that one, even by nothing.  No shuffle: each task writes its own
     rows, sorted locally by year by the file writer, so a task keeps one open
     file at a time and a large year is spread over many tasks.
     """
-    _replace_partitions(records.select(*RECORDS_SCHEMA.fieldNames()), path, "source_year")
+    rows = records.select(*RECORDS_SCHEMA.fieldNames())
+    if year is None:
+        _replace_partitions(rows, path, "source_year")
+    else:
+        _replace_partition(rows.where(F.col("source_year") == year), path, "source_year", year)
 
 
 def read_records_by_year(spark: SparkSession, path: str, years: list[int] | None = None) -> DataFrame:

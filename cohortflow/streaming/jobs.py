@@ -38,8 +38,17 @@ BACKLOG_FILES_PER_BATCH = 8
 
 
 def record_stream(spark: SparkSession, landing: str, files_per_batch: int = BACKLOG_FILES_PER_BATCH) -> DataFrame:
-    """Stream of record rows from Parquet files landing under ``landing`` (a path or glob)."""
-    return spark.readStream.schema(RECORDS_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+    """Stream of record rows from Parquet files landing under ``landing`` (a path or glob).
+
+    Spark skips files dated a week before the newest one it has seen.  Copied files often
+    keep an old date, so the limit is set to a century.
+    """
+    return (
+        spark.readStream.schema(RECORDS_SCHEMA)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", "36500d")
+        .parquet(landing)
+    )
 
 
 def ingest_stays(
