@@ -34,6 +34,8 @@ END_ID = 0
 # Ids in one file at most, unless a single document has more.
 FILE_IDS = 4_000_000
 BLOCK_BITS = 512
+# Tasks that read files back, at most; each reads its files one after another.
+READ_TASKS = 10_000
 FILES_SCHEMA = "partition long, part long, path string, n_ids long"
 
 SPACE = "\t-\r \x85\xa0  -     　"
@@ -58,7 +60,7 @@ def _byte_letters() -> dict[int, str]:
 class UnitEncoder:
     """Encodes texts with a tokenizers file, and remembers the ids of the units it met."""
 
-    CACHE_UNITS = 300_000
+    CACHE_UNITS = 800_000
     BATCH_UNITS = 4_000
 
     def __init__(self, tokenizer_json: str):
@@ -289,7 +291,9 @@ def read_document_digests(files: DataFrame) -> DataFrame:
                 columns = {"doc_id": file.doc_ids, "start": starts + row["start"], "n_tokens": file.ends - starts, "ids_crc32": np.array(sums, np.int64)}
                 yield pa.record_batch([pa.array(c) for c in columns.values()], names=list(columns))
 
-    return files.select("path", "start").repartition(F.col("path")).mapInArrow(
+    # The rows are few but the files are large, so the tasks follow the number of files.
+    tasks = min(max(files.count(), 1), READ_TASKS)
+    return files.select("path", "start").repartition(tasks).mapInArrow(
         run, "doc_id long, start long, n_tokens long, ids_crc32 long"
     )
 
