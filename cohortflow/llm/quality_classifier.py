@@ -194,7 +194,8 @@ def co_train(text: Features, meta: Features, target: np.ndarray, how: CoTraining
     """Fits both views.  ``target`` is 1 or 0, or NaN for rows of the unlabelled pool."""
     size = 1 << how.feature_bits
     labelled, pool = np.flatnonzero(~np.isnan(target)), np.flatnonzero(np.isnan(target))
-    held = labelled[::4]
+    # A quarter of either kind is held out, whatever the order of the ids.
+    held = np.sort(np.concatenate([np.flatnonzero(target == kind)[::4] for kind in (0, 1)]))
     known = np.setdiff1d(labelled, held)
     views = {"text": text, "meta": meta}
     rows = dict.fromkeys(views, known)
