@@ -17,6 +17,8 @@ from cohortflow.session import checkpointed
 WORD = r"[^\x20\x09-\x0D]+"
 SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
+# Up to here at least 47 bits of a window's hash are left beside its position.
+PACKED_WORDS = 100_000
 
 
 @dataclass(frozen=True)
@@ -31,7 +33,8 @@ class LineLimits:
 
 
 def _words(text: Column) -> Column:
-    return F.filter(F.split(text, SPACES), lambda w: w != "")
+    inside = F.btrim(text, F.lit(" \t\n\x0b\x0c\r"))
+    return F.when(inside != "", F.split(inside, SPACES)).otherwise(F.array_repeat(F.lit(""), 0))
 
 
 def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -44,19 +47,39 @@ def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", made.alias("made")).select(*rows.columns, "made.*")
 
 
-def with_base_measures(docs: DataFrame) -> DataFrame:
+def _window_hash(i: Column) -> Column:
+    return F.xxhash64(F.get("words", i), F.get("words", i + 1), F.get("words", i + 2))
+
+
+def _repeated_windows() -> Column:
+    """Positions of the windows in ``windows`` whose hash another one shares, in hash order."""
+    alike = lambda x, y: x.bitwiseOR(F.col("low_bits")) == y.bitwiseOR(F.col("low_bits"))
+    beside = lambda x, i: alike(x, F.get("windows", i + 1)) | alike(x, F.get("windows", i - 1))
+    return F.transform(F.filter("windows", beside), lambda x: x.bitwiseAND(F.col("low_bits")).cast("int"))
+
+
+def _repeated_windows_of_long_text() -> Column:
+    """The same for ``long_windows``, which hold hash and position apart."""
+    alike = lambda x, y: x["hash"] == y["hash"]
+    beside = lambda x, i: alike(x, F.get("long_windows", i + 1)) | alike(x, F.get("long_windows", i - 1))
+    return F.transform(F.filter("long_windows", beside), lambda x: x["at"])
+
+
+def with_base_measures(docs: DataFrame, packed_words: int = PACKED_WORDS) -> DataFrame:
     """Adds the counts of the base rules to rows with ``text``, which they drop.
 
     ``n_repeat_words`` counts words inside three-word windows that occur twice or more in the
-    text.  Windows are sorted by hash, so equal ones stand side by side.
+    text.  Windows are sorted by hash, so equal ones stand side by side.  Up to
+    ``packed_words`` words, a window's position takes the lowest bits of its hash: plain
+    numbers sort several times faster.  Longer texts keep the whole hash beside the position.
     """
-    window = lambda i: F.struct(
-        F.xxhash64(F.get("words", i), F.get("words", i + 1), F.get("words", i + 2)).alias("hash"), i.alias("at")
-    )
-    no_windows = F.array().cast("array<struct<hash:bigint,at:int>>")
-    windows = F.when(F.size("words") > 2, F.transform(F.sequence(F.lit(0), F.size("words") - 3), window))
-    alike = lambda x, i: (x["hash"] == F.get("windows", i - 1)["hash"]) | (x["hash"] == F.get("windows", i + 1)["hash"])
-    repeated = F.filter("windows", lambda x, i: F.coalesce(alike(x, i), F.lit(False)))
+    positions = F.sequence(F.lit(0), F.col("n_words").cast("int") - 3)
+    low = F.coalesce("low_bits", F.lit(0).cast("long"))  # never null, so that plain numbers are sorted
+    packed = lambda i: _window_hash(i).bitwiseOR(low).bitwiseXOR(low).bitwiseOR(i.cast("long"))
+    apart = lambda i: F.struct(_window_hash(i).alias("hash"), i.alias("at"))
+    short = F.col("n_words") <= packed_words
+    windows = F.when(short & (F.col("n_words") > 2), F.sort_array(F.transform(positions, packed)))
+    long_windows = F.when(~short & (F.col("n_words") > 2), F.sort_array(F.transform(positions, apart)))
     # A window covers three words, less those that the next repeated window covers too.
     covered = F.aggregate(
         "repeated",
@@ -67,20 +90,18 @@ def with_base_measures(docs: DataFrame) -> DataFrame:
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
     rows = docs.withColumn("text", F.coalesce(F.col("text").cast("string"), F.lit("")))
     rows = _computed_once(rows, words=_words(F.col("text")), lines=lines)
-    rows = rows.withColumns(
-        {
-            "n_words": F.size("words").cast("long"),
-            "word_chars": F.length(F.regexp_replace("text", SPACES, "")).cast("long"),
-            "n_symbols": (F.length("text") - F.length(F.translate("text", SYMBOLS, ""))).cast("long"),
-            "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
-        }
-    )
-    rows = _computed_once(rows, windows=F.sort_array(F.coalesce(windows, no_windows))).drop("text", "words", "lines")
-    return (
-        rows.withColumn("repeated", F.sort_array(F.transform(repeated, lambda x: x["at"])))
-        .withColumn("n_repeat_words", covered)
-        .drop("windows", "repeated")
-    )
+    rows = _computed_once(
+        rows,
+        n_words=F.size("words").cast("long"),
+        word_chars=F.length(F.array_join("words", "")).cast("long"),
+        n_symbols=F.length(F.regexp_replace("text", f"[^{SYMBOLS}]+", "")).cast("long"),
+        n_dup_lines=(F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
+        low_bits=F.call_function("shiftleft", F.lit(1).cast("long"), F.length(F.bin(F.size("words").cast("long")))) - 1,
+    ).drop("text", "lines")
+    rows = _computed_once(rows, windows=windows, long_windows=long_windows).drop("words")
+    repeated = F.coalesce(_repeated_windows(), _repeated_windows_of_long_text(), F.array_repeat(F.lit(0), 0))
+    rows = _computed_once(rows, repeated=F.sort_array(repeated))
+    return rows.withColumn("n_repeat_words", covered).drop("windows", "long_windows", "low_bits", "repeated")
 
 
 def _line_rows(docs: DataFrame) -> DataFrame:
@@ -88,12 +109,16 @@ def _line_rows(docs: DataFrame) -> DataFrame:
 
     Lines are compared in lower case with single spaces.
     """
-    line = F.trim(F.regexp_replace(F.lower("line"), SPACES, " "))
+    runs = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"  # single spaces are left alone
+    lines = docs.select("row_id", "host", F.xxhash64("text").alias("content"), F.explode(F.split(F.lower("text"), "\n")).alias("raw"))
     return (
-        docs.select("row_id", "host", F.xxhash64("text").alias("content"), F.explode(F.split("text", "\n")).alias("line"))
-        .select("row_id", "host", "content", line.alias("line"))
+        _computed_once(lines, line=F.trim(F.regexp_replace("raw", runs, " ")))
         .where("line != ''")
-        .select("row_id", "host", "content", F.xxhash64("line").alias("line"), F.size(F.split("line", " ")).alias("words"))
+        .select(
+            "row_id", "host", "content",
+            F.xxhash64("line").alias("line"),
+            (F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1).alias("words"),
+        )
         .groupBy("row_id", "host", "content", "line").agg(F.sum("words").alias("words"))
     )
 

@@ -2,7 +2,7 @@ import random
 import re
 from collections import Counter
 
-from cohortflow.llm.quality_rules import LineLimits, apply_quality_rules
+from cohortflow.llm.quality_rules import LineLimits, apply_quality_rules, with_base_measures
 
 
 def plain_measures(text):
@@ -24,7 +24,10 @@ def test_measures_match_a_plain_count(spark):
     texts += [" ".join(rng.choices("abcd\n", k=rng.randrange(60))) for _ in range(200)]
     docs = spark.createDataFrame([(i, t, None, 3) for i, t in enumerate(texts)], "doc_id long, text string, source string, words int")
     found = {r.doc_id: tuple(r[c] for c in COLUMNS) for r in apply_quality_rules(docs).collect()}
-    assert found == {i: plain_measures(t) for i, t in enumerate(texts)}
+    expected = {i: plain_measures(t) for i, t in enumerate(texts)}
+    assert found == expected
+    apart = with_base_measures(docs.select("doc_id", "text"), packed_words=5)  # nearly all count as long
+    assert {r.doc_id: tuple(r[c] for c in COLUMNS) for r in apart.collect()} == expected
 
 
 def test_common_lines_deplete_documents_of_one_host(spark):
