@@ -39,12 +39,16 @@ def minimum_population(population: DataFrame, minimums: DataFrame) -> DataFrame:
 
 def minimum_outflows(stays_with_steps: DataFrame, minimums: DataFrame) -> DataFrame:
     """Per admission month: stays, stays whose offense carries a minimum above 0, and the
-    total minimum years admitted (unmatched stays add nothing)."""
-    joined = stays_with_steps.select("time_step", "crime_type").join(_lookup(minimums), "crime_type", "left")
+    total minimum years admitted (unmatched stays add nothing).
+
+    Stays are counted per month and offense first, so the join sees counts only.
+    """
+    counts = stays_with_steps.groupBy("time_step", "crime_type").agg(F.count(F.lit(1)).alias("n"))
+    joined = counts.join(_lookup(minimums), "crime_type", "left")
     return joined.groupBy("time_step").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_stays"),
-        F.count_if(F.col("mm") > 0).cast("bigint").alias("n_minimum"),
-        F.coalesce(F.sum("mm"), F.lit(0.0)).cast("double").alias("minimum_years"),
+        F.sum("n").cast("bigint").alias("n_stays"),
+        F.sum(F.when(F.col("mm") > 0, F.col("n")).otherwise(0)).cast("bigint").alias("n_minimum"),
+        F.coalesce(F.sum(F.col("mm") * F.col("n")), F.lit(0.0)).cast("double").alias("minimum_years"),
     )
 
 
