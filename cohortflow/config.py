@@ -9,7 +9,7 @@ different config.  The defaults describe the prison-records model: January
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 
 @dataclass(frozen=True)
@@ -22,16 +22,9 @@ class PostReleaseRow:
     total_population: float
 
 
-# The post-release schedule handed to the model for every offense key:
-# (compartment, outflow_to, months after release, share).  The shares are
-# unconditional and are never normalised; they sum to 1.0043 on purpose.
-DEFAULT_POST_RELEASE = (
-    PostReleaseRow("release", "prison", 12, 0.215),
-    PostReleaseRow("release", "prison", 24, 0.1462),
-    PostReleaseRow("release", "prison", 36, 0.0731),
-    PostReleaseRow("release", "release_full", 36, 0.57),
-    PostReleaseRow("release_full", "release_full", 36, 1.0),
-)
+# Of the people who return to prison, the share who do so at each month after release.
+# The shares add up to 1.01 on purpose and are never normalised.
+RETURN_SHARES = ((12, 0.5), (24, 0.34), (36, 0.17))
 
 
 @dataclass(frozen=True)
@@ -52,7 +45,7 @@ class ModelConfig:
     first_year: int = 2000
     last_year: int = 2020
     simulation_tag: str = "NY_CTC"
-    post_release: tuple[PostReleaseRow, ...] = field(default=DEFAULT_POST_RELEASE)
+    return_shares: tuple[tuple[int, float], ...] = RETURN_SHARES
 
     @property
     def snapshot_date(self) -> _dt.date:
@@ -60,6 +53,17 @@ class ModelConfig:
         months = self.snapshot_step - 1
         return _dt.date(self.base_year + months // 12, months % 12 + 1, 1)
 
+    @property
+    def post_release(self) -> tuple[PostReleaseRow, ...]:
+        """The post-release rows of every offense key, which follow from the recidivism rate."""
+        returns = [PostReleaseRow("release", "prison", m, round(s * self.recidivism_rate, 12)) for m, s in self.return_shares]
+        last = self.return_shares[-1][0]
+        return (
+            *returns,
+            PostReleaseRow("release", "release_full", last, round(self.scale, 12)),
+            PostReleaseRow("release_full", "release_full", last, 1.0),
+        )
+
     @property
     def scale(self) -> float:
         """Factor applied to admissions so that recidivists are not counted twice."""

@@ -129,7 +129,7 @@ def with_offense(records: DataFrame, cfg: ModelConfig = DEFAULT) -> DataFrame:
     )
 
 
-def resolved_stays(records: DataFrame, cfg: ModelConfig = DEFAULT) -> DataFrame:
+def resolved_stays(records: DataFrame, cfg: ModelConfig = DEFAULT, carry: Sequence[str] = ()) -> DataFrame:
     """Every record with its parsed dates, stay length, offense key and stage flags.
 
     Built as staged projections so that each date is parsed once per row: Spark
@@ -137,7 +137,8 @@ def resolved_stays(records: DataFrame, cfg: ModelConfig = DEFAULT) -> DataFrame:
     right of ``AND`` or inside ``CASE`` branches), and it does not merge a
     projection back into the next one when that would evaluate a costly value
     twice.  Columns: ``record_id, source_year, custody_status, start_date,
-    end_date, stay_days, crime_type, first_admission, crime_record, positive``.
+    end_date, stay_days, crime_type, first_admission, crime_record, positive``, and
+    the record columns named in ``carry``.
     """
     chosen = most_serious()
     parsed = records.select(
@@ -149,6 +150,7 @@ def resolved_stays(records: DataFrame, cfg: ModelConfig = DEFAULT) -> DataFrame:
         end_date(cfg).alias("end_date"),
         has_crime_record(cfg).alias("crime_record"),
         F.concat(chosen["crime"], F.lit(cfg.key_separator), chosen["crime_class"]).alias("crime_type"),
+        *carry,
     )
     flagged = parsed.select(
         "record_id",
@@ -160,6 +162,7 @@ def resolved_stays(records: DataFrame, cfg: ModelConfig = DEFAULT) -> DataFrame:
         "crime_type",
         F.coalesce(F.col("start_date") == F.col("current_date"), F.lit(False)).alias("first_admission"),
         "crime_record",
+        *carry,
     )
     return flagged.withColumn(
         "positive",
@@ -167,13 +170,16 @@ def resolved_stays(records: DataFrame, cfg: ModelConfig = DEFAULT) -> DataFrame:
     )
 
 
-def clean_stays(records: DataFrame, cfg: ModelConfig = DEFAULT, labels: bool = True) -> DataFrame:
+def clean_stays(
+    records: DataFrame, cfg: ModelConfig = DEFAULT, labels: bool = True, carry: Sequence[str] = ()
+) -> DataFrame:
     """One row per valid first admission: dates, stay length and offense key.
 
     Tests, in order: first admission, a crime record, a stay of at least one day.
     Repeated rows are kept and counted each time.  Nothing here shuffles.
     Without ``labels`` the result has no ``record_id``, the largest column, and
-    the scan doesn't read it; counts don't need it.
+    the scan doesn't read it; counts don't need it.  Record columns named in
+    ``carry`` come along unchanged.
 
     A row that fails yields no output through a generator rather than a filter:
     Catalyst pushes filters below projections by substituting their expressions,
@@ -189,8 +195,9 @@ def clean_stays(records: DataFrame, cfg: ModelConfig = DEFAULT, labels: bool = T
         "stay_days",
         stay_months(F.col("stay_days")).alias("stay_months"),
         "crime_type",
+        *carry,
     )
-    return resolved_stays(records, cfg).select(F.inline(F.when(F.col("positive"), F.array(row))))
+    return resolved_stays(records, cfg, carry).select(F.inline(F.when(F.col("positive"), F.array(row))))
 
 
 # ---------------------------------------------------------------- funnel and quality

@@ -8,13 +8,16 @@ Matching is exact text: case, spaces and no-break spaces all count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.config import DEFAULT, ModelConfig
 from cohortflow.functions.dates import date_literal, stay_months
 from cohortflow.session import broadcast_if_small
 
+# A year in twelfths of a day.
+SENTENCE_YEAR = 12 * 365
+
 
 def _lookup(minimums: DataFrame) -> DataFrame:
     return broadcast_if_small(minimums.select(F.col("CRIME").alias("crime_type"), F.col("MM").cast("double").alias("mm")))
@@ -86,3 +89,57 @@ def custody_against_minimums(stays: DataFrame, minimums: DataFrame, cfg: ModelCo
             F.avg("served_months").alias("mean_months_served"),
         )
     )
+
+
+def _with_minimum(minimums: DataFrame) -> DataFrame:
+    """Offense keys whose minimum is above 0; a minimum of 0 means none."""
+    return minimums.where("MM > 0").select(F.col("CRIME").alias("crime_type")).distinct()
+
+
+def keep_with_minimum(rows: DataFrame, minimums: DataFrame) -> DataFrame:
+    """Rows of offense keys with a minimum above 0."""
+    return rows.join(_with_minimum(minimums), "crime_type", "left_semi")
+
+
+def repeal_histogram(hist: DataFrame, minimums: DataFrame) -> DataFrame:
+    """Months served per key if minimums were repealed.
+
+    A key with a minimum takes the histogram of all keys of its class without one, taken
+    together; it keeps its own if there are none.  Other keys stay as they are.
+    """
+    classes = hist.withColumn("crime_class", F.substring_index("crime_type", "|", -1))
+    free = classes.join(_with_minimum(minimums), "crime_type", "left_anti")
+    bound = keep_with_minimum(classes, minimums)
+    group = free.groupBy("crime_class", "compartment_duration").agg(F.sum("n").alias("n"))
+    swapped = bound.select("crime_type", "crime_class").distinct().join(group, "crime_class")
+    kept = bound.join(group.select("crime_class").distinct(), "crime_class", "left_anti")
+    columns = ["crime_type", "compartment_duration", "n"]
+    return free.select(columns).unionByName(swapped.select(columns)).unionByName(kept.select(columns))
+
+
+def sentence_length(text: Column) -> Column:
+    """A minimum sentence in twelfths of a day, in which months and days are whole numbers.
+
+    ``LIFE`` counts as 100 years; text other than ``yy-mm-dd`` gives null.
+    """
+    part = lambda i: F.substring(text, i, 2).cast("bigint")
+    length = part(1) * SENTENCE_YEAR + part(4) * 365 + part(7) * 12
+    return F.when(text == "LIFE", F.lit(100 * SENTENCE_YEAR)).when(text.rlike(r"^[0-9]{2}-[0-9]{2}-[0-9]{2}\z"), length)
+
+
+def sentences_at_minimum(stays: DataFrame, minimums: DataFrame) -> DataFrame:
+    """Per key with a minimum above 0: how many minimum sentences lie below, at or above it.
+
+    ``stays`` carries ``minSentence``.  Equal sentences are counted before the join.
+    """
+    counts = stays.groupBy("crime_type", "minSentence").agg(F.count("*").alias("n"))
+    rows = counts.join(_lookup(minimums).where("mm > 0"), "crime_type").withColumn("sentence", sentence_length(F.col("minSentence")))
+    least = F.col("mm") * SENTENCE_YEAR
+    total = lambda test: F.coalesce(F.sum(F.when(test, F.col("n"))), F.lit(0))
+    return rows.groupBy("crime_type", F.col("mm").alias("minimum_years")).agg(
+        F.sum("n").alias("n_stays"),
+        total(F.col("sentence") < least).alias("n_below"),
+        total(F.col("sentence") == least).alias("n_at"),
+        total(F.col("sentence") > least).alias("n_above"),
+        total(F.col("sentence").isNull()).alias("n_unread"),
+    )

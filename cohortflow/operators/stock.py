@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.config import DEFAULT, ModelConfig
+from cohortflow.functions.dates import month_index
 
 
 def in_custody(stays: DataFrame, cfg: ModelConfig = DEFAULT) -> DataFrame:
@@ -45,6 +46,37 @@ def total_population(stays: DataFrame, cfg: ModelConfig = DEFAULT) -> DataFrame:
     return population_from_counts(population_by_key(stays, cfg), cfg)
 
 
+def custody_by_month(stays: DataFrame, cfg: ModelConfig = DEFAULT) -> DataFrame:
+    """People inside on the first day of each month, per key, up to the snapshot month.
+
+    A stay counts from its first day up to the day before its end, whatever its status.
+    Arrivals and departures are counted per month first; their running sum, over a few
+    hundred rows a key, is the number inside.
+    """
+
+    def first_step_from(day: str) -> Column:
+        return month_index(F.col(day), cfg.base_year) + (F.dayofmonth(day) > 1).cast("bigint")
+
+    spans = stays.select(
+        "crime_type",
+        F.greatest(first_step_from("start_date"), F.lit(1)).alias("arrives"),
+        F.least(first_step_from("end_date"), F.lit(cfg.snapshot_step + 1)).alias("leaves"),
+    ).where("arrives < leaves")
+    moves = F.array(*[F.struct(F.col(c).alias("time_step"), F.lit(n).alias("change")) for c, n in (("arrives", 1), ("leaves", -1))])
+    changes = spans.select("crime_type", F.inline(moves)).groupBy("crime_type", "time_step").agg(F.sum("change").alias("change"))
+    ordered = Window.partitionBy("crime_type").orderBy("time_step")
+    return (
+        changes.select(
+            "crime_type",
+            F.sum("change").over(ordered).alias("people"),
+            F.col("time_step").alias("since"),
+            F.lead("time_step").over(ordered).alias("until"),
+        )
+        .where("people > 0")
+        .select(F.explode(F.sequence("since", F.col("until") - 1)).alias("time_step"), "crime_type", "people")
+    )
+
+
 def restamp_snapshot(published: DataFrame, tag: str, step: int) -> DataFrame:
     """Rows of one tag relabelled to ``step``, counts and every other column unchanged."""
     return published.where(F.col("simulation_tag") == tag).withColumn("time_step", F.lit(step).cast("bigint"))

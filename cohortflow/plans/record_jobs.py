@@ -14,11 +14,11 @@ from cohortflow.functions.dates import month_index as month_index_of
 from cohortflow.functions.dates import month_label as month_label_of
 from cohortflow.functions.dates import stay_months as months_of
 from cohortflow.functions.text import blank
-from cohortflow.operators import cleaning
+from cohortflow.operators import cleaning, merging
 from cohortflow.functions.charges import most_serious as most_serious_charge
 from cohortflow.plans import tables
 from cohortflow.plans.duckdb_sql import RECORDS_CTE, STAYS_CTE, date_sql
-from cohortflow.schemas import CRIME_SLOTS, DATE_COLUMNS, STAY_COLUMNS
+from cohortflow.schemas import CRIME_SLOTS, DATE_COLUMNS, RECORD_TEXT_COLUMNS, STAY_COLUMNS
 from cohortflow.session import new_run_dir
 from cohortflow.sources import stores
 
@@ -288,3 +288,42 @@ SELECT source_year, CAST(count(*) AS BIGINT) AS n_records,
                  / count(*) FILTER (WHERE d_orig IS NOT NULL AND d_cur IS NOT NULL) END AS reentry_share
 FROM rec GROUP BY source_year
 """
+
+
+def merge_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current row per person out of all yearly files, kept as a stored table.
+
+    The files before the newest are merged and stored, then the newest one is merged into them.
+    """
+    folder, records = new_run_dir(spark, "merge_records"), tables.records(spark, data_dir)
+    newest = records.agg(F.max("source_year")).first()[0]
+    stored = stores.merge_into(records.where(F.col("source_year") < F.lit(newest)), None, f"{folder}/before")
+    return stores.merge_into(records.where(F.col("source_year") == F.lit(newest)), stored, f"{folder}/current")
+
+
+_CURRENT_TEXTS = ", ".join(f"coalesce({c}, '') AS {c}" for c in RECORD_TEXT_COLUMNS)
+
+MERGE_RECORDS_SQL = f"""
+SELECT record_id, source_year, {_CURRENT_TEXTS} FROM custody_records
+QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY source_year DESC, {date_sql('latestReleaseDate')} DESC NULLS LAST,
+  {', '.join(f"coalesce({c}, '') DESC" for c in RECORD_TEXT_COLUMNS)}) = 1
+"""
+
+
+def projected_release_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far projected release dates lie from the actual ones in later files, per offense key."""
+    return merging.projected_release_error(tables.records(spark, data_dir))
+
+
+PROJECTED_RELEASE_ERROR_SQL = f"""
+WITH {STAYS_CTE.replace("source_year, status AS", "source_year, d_latest, status AS")},
+merged AS ({MERGE_RECORDS_SQL}),
+errors AS (
+  SELECT s.crime_type, {date_sql('m.latestReleaseDate')} - s.end_date AS days
+  FROM stays s JOIN merged m ON s.record_id = m.record_id AND m.source_year > s.source_year
+  WHERE s.custody_status = 'IN CUSTODY' AND s.d_latest IS NULL AND s.end_date <> DATE '2222-02-22'
+)
+SELECT crime_type, count(*) AS n, count(*) FILTER (days < 0) AS n_early, count(*) FILTER (days > 0) AS n_late,
+       avg(days) AS mean_error_days
+FROM errors WHERE days IS NOT NULL GROUP BY crime_type
+"""

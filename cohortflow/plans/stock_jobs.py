@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.config import DEFAULT
 from cohortflow.operators import flows, minimums, sketches, stock, tables as shaping
+from cohortflow.operators.cleaning import clean_stays
 from cohortflow.plans import tables
 from cohortflow.plans.duckdb_sql import POPULATION_CTE, STAYS_CTE
 from cohortflow.session import checkpointed
@@ -189,3 +190,41 @@ SELECT i.crime_type, m.MM AS mm, CAST(count(*) AS BIGINT) AS people,
 FROM inside i LEFT JOIN offense_minimums m ON i.crime_type = m.CRIME
 GROUP BY i.crime_type, m.MM
 """
+
+
+def custody_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly history of people inside per key, to check projections against."""
+    return stock.custody_by_month(tables.unlabelled_stays(spark, data_dir))
+
+
+CUSTODY_BY_MONTH_SQL = f"""
+WITH {STAYS_CTE},
+months AS (SELECT g.s AS time_step, CAST(DATE '2000-01-01' + to_months(CAST(g.s - 1 AS INTEGER)) AS DATE) AS day
+           FROM generate_series(1, 254) AS g(s))
+SELECT m.time_step, s.crime_type, CAST(count(*) AS BIGINT) AS people
+FROM months m JOIN stays s ON s.start_date <= m.day AND m.day < s.end_date
+GROUP BY m.time_step, s.crime_type
+"""
+
+
+def sentences_at_minimum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minimum sentences against the mandatory minimum per key, to see where it sets the sentence."""
+    stays = clean_stays(tables.records(spark, data_dir), labels=False, carry=["minSentence"])
+    return minimums.sentences_at_minimum(stays, tables.minimums(spark, data_dir))
+
+
+_SENTENCES_CTE = STAYS_CTE.replace("SELECT record_id, source_year,", "SELECT record_id, source_year, minSentence,")
+
+SENTENCES_AT_MINIMUM_SQL = f"""
+WITH {_SENTENCES_CTE},
+read AS (
+  SELECT s.crime_type, m.MM, CASE WHEN minSentence = 'LIFE' THEN 100 * 4380
+    WHEN regexp_full_match(minSentence, '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{2}}')
+    THEN 4380 * minSentence[1:2]::INT + 365 * minSentence[4:5]::INT + 12 * minSentence[7:8]::INT END AS length
+  FROM stays s JOIN offense_minimums m ON s.crime_type = m.CRIME WHERE m.MM > 0
+)
+SELECT crime_type, MM AS minimum_years, count(*) AS n_stays, count(*) FILTER (length < 4380 * MM) AS n_below,
+       count(*) FILTER (length = 4380 * MM) AS n_at, count(*) FILTER (length > 4380 * MM) AS n_above,
+       count(*) FILTER (length IS NULL) AS n_unread
+FROM read GROUP BY crime_type, MM
+"""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortflow.operators.checks import check_schemas
+from cohortflow.operators.merging import current_records
 from cohortflow.schemas import (
     OUTFLOWS_SCHEMA,
     POPULATION_SCHEMA,
@@ -108,3 +109,13 @@ def read_records_by_year(spark: SparkSession, path: str, years: list[int] | None
     if years is not None:
         df = df.where(F.col("source_year").isin(years))
     return df
+
+
+def merge_into(records: DataFrame, stored: DataFrame | None, path: str) -> DataFrame:
+    """Merge ``records`` into a ``stored`` table of current rows; returns the new one.
+
+    It is written to ``path``, a new folder, so a run that fails leaves the stored table whole.
+    """
+    rows = records.select(*RECORDS_SCHEMA.fieldNames())
+    current_records(rows if stored is None else stored.unionByName(rows)).write.parquet(path)
+    return records.sparkSession.read.schema(RECORDS_SCHEMA).parquet(path)
