@@ -202,6 +202,12 @@ def clean_stays(
 
 # ---------------------------------------------------------------- funnel and quality
 
+
+def measured_reentry_rate(records: DataFrame) -> float | None:
+    """Share of records that are re-entries, among those whose two admission dates both parse."""
+    original, current = parse_date(F.col("dateReceivedOriginal")), parse_date(F.col("dateReceivedCurrent"))
+    return records.agg(F.avg((original != current).cast("int"))).first()[0]
+
 FUNNEL_STAGES = ("raw", "first_admission", "crime_record", "positive_stay")
 
 

@@ -11,13 +11,13 @@ from __future__ import annotations
 
 import logging
 import time
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.config import DEFAULT, ModelConfig
-from cohortflow.operators import checks, flows, stock, summary, survival
+from cohortflow.operators import checks, cleaning, flows, stock, summary, survival
 from cohortflow.operators import tables as shaping
 from cohortflow.plans import tables
 from cohortflow.plans.flow_jobs import FILL_GAPS_SQL, RAW_OUTFLOWS_SQL
@@ -141,14 +141,26 @@ def run_model_inputs(
     return run
 
 
-def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_inputs(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     """Read all yearly files, clean once, build, check and publish the three model tables.
 
     They replace the run tag in the store ``published`` under the session's output folder.
+    With a ``run_id`` they are also saved as files in the run's folder; a second run with
+    the same one fails.
     """
-    run_dir = new_run_dir(spark, "model_inputs")
-    run = run_model_inputs(tables.model_records(spark, data_dir), run_dir, publish_root=f"{output_root(spark)}/published")
-    return run.stacked()
+    run_dir = f"{output_root(spark)}/model_inputs/{run_id}" if run_id else new_run_dir(spark, "model_inputs")
+    records = tables.model_records(spark, data_dir)
+    return run_model_inputs(
+        records, run_dir, save=run_id is not None, run_id=run_id, publish_root=f"{output_root(spark)}/published"
+    ).stacked()
+
+
+def recalibrated_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model tables with the recidivism rate measured from the records, saved as files."""
+    records = tables.model_records(spark, data_dir)
+    rate = cleaning.measured_reentry_rate(records)
+    cfg = DEFAULT if rate is None else replace(DEFAULT, recidivism_rate=rate)
+    return run_model_inputs(records, new_run_dir(spark, "recalibrated_model_inputs"), cfg, save=True).stacked()
 
 
 _STACK_PARTS_SQL = f"""

@@ -1,7 +1,8 @@
 """Loading the input tables of a data folder.
 
 A data folder holds one Parquet table per name: ``custody_records``,
-``offense_minimums`` and ``published_population``.
+``offense_minimums`` and ``published_population``.  Jobs that need records only also take
+the yearly CSV files, named by a path with ``{year}`` in it.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortflow.config import DEFAULT, ModelConfig
 from cohortflow.operators.cleaning import clean_stays
 from cohortflow.schemas import MINIMUMS_SCHEMA, PUBLISHED_POPULATION_SCHEMA
-from cohortflow.sources.records import read_record_table
+from cohortflow.sources.records import read_record_table, read_years, yearly_paths
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -21,6 +22,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def records(spark: SparkSession, data_dir: str, years: Iterable[int] | None = None) -> DataFrame:
+    if "{year}" in data_dir:
+        return read_years(spark, yearly_paths(data_dir, years or range(DEFAULT.first_year, DEFAULT.last_year + 1)))
     return read_record_table(spark, table_path(data_dir, "custody_records"), years)
 
 

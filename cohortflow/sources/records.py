@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.functions.text import blank
-from cohortflow.schemas import RECORD_TEXT_COLUMNS, RECORDS_SCHEMA
+from cohortflow.schemas import RECORD_TEXT_COLUMNS, RECORDS_SCHEMA, STAY_COLUMNS
 
 
 def normalise_blanks(df: DataFrame, columns: Sequence[str] = RECORD_TEXT_COLUMNS) -> DataFrame:
@@ -41,9 +41,9 @@ def _header_bound_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Spark binds a multi-file CSV scan by position, so each file is read on its own
     and its columns are picked by the names in its own header.  The first column
-    is the row label whatever its header says (often blank).  A column the file
-    lacks comes back blank, as when files with different columns are stacked;
-    columns the model does not know are ignored.
+    is the row label whatever its header says (often blank).  A row with too few or
+    too many values fails the job, and so does a file without a column that cleaning
+    needs; other known columns come back blank, and unknown ones are ignored.
     """
     raw = (
         spark.read.option("header", True)
@@ -51,11 +51,14 @@ def _header_bound_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("multiLine", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "PERMISSIVE")
+        .option("mode", "FAILFAST")
+        .option("columnPruning", False)  # rows are checked whole, whichever columns are read
         .csv(path)
     )
     first = raw.columns[0]
     present = set(raw.columns[1:])
+    if absent := sorted({*STAY_COLUMNS, "dateReceivedCurrent"} - present):
+        raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
     return raw.select(
         F.col(f"`{first}`").cast("string").alias("record_id"),
         *[

@@ -43,6 +43,20 @@ def test_a_missing_column_reads_as_blank(spark, tmp_path):
     assert row.DOB == "" and row.crime1 == "THEFT 2ND" and "extraColumn" not in row.asDict()
 
 
+def test_damaged_files_are_refused(spark, tmp_path):
+    # Invented files: one without a needed column, one with a row cut off halfway.
+    cols = [c for c in RECORD_TEXT_COLUMNS if c != "crime1"] + ["Crime1"]
+    _write_text(tmp_path / "renamed.csv", "," + ",".join(cols) + "\n" + "r1" + "," * len(cols) + "\n")
+    with pytest.raises(ValueError, match="crime1"):
+        records.read_records(spark, str(tmp_path / "renamed.csv"), 2000)
+    whole = "r1" + "," * len(RECORD_TEXT_COLUMNS)
+    _write_text(tmp_path / "cut.csv", "," + ",".join(RECORD_TEXT_COLUMNS) + "\n" + whole + "\nr2,IN CUSTODY\n")
+    df = records.read_records(spark, str(tmp_path / "cut.csv"), 2000)
+    for read in (df, df.select("custodyStatus")):
+        with pytest.raises(Exception, match="(?i)malformed"):
+            read.collect()
+
+
 def test_csv_round_trip_keeps_spaces_and_overwrites(spark, tmp_path):
     # Invented keys with trailing spaces, a no-break space and bars.
     df = spark.createDataFrame(
