@@ -26,11 +26,14 @@ EVIDENCE_PER_LETTER = 0.2
 
 @dataclass(frozen=True)
 class Mixing:
-    """``weights`` is each domain's share of tokens.  Rates stay in ``min_rate`` to ``max_rate``."""
+    """``weights`` is each domain's share of tokens.  Rates stay in ``min_rate`` to ``max_rate``.
+
+    A range in which the shares cannot be met is an error.
+    """
 
     weights: Mapping[str, float]
     min_rate: float = 1.0
-    max_rate: float = 10.0
+    max_rate: float = math.inf
     tolerance: float = 1e-4
     max_steps: int = 50
 
@@ -94,8 +97,8 @@ def _classifier(counted: DataFrame, labels: DataFrame, how: Mixing) -> Mixture:
         .agg(F.count("*").alias("n"), *[F.sum(F.col("letters")[k]).alias(f"letter_{k}") for k in range(len(LETTERS) + 1)])
         .orderBy("domain").collect()  # a row for each target domain at most
     )
-    if not sums:
-        raise ValueError("no labelled document belongs to a target domain")
+    if unknown := sorted({d for d, w in how.weights.items() if w > 0} - {r.domain for r in sums}):
+        raise ValueError(f"no labelled document belongs to the target domains {unknown}")
     logs = []
     for row in sums:
         counts = [row[f"letter_{k}"] + 1 for k in range(len(LETTERS) + 1)]
@@ -117,23 +120,27 @@ def _fitted(members: DataFrame, mixture: Mixture) -> Mixture:
     this weighting a step of one never overshoots.
     """
     how, n = mixture.how, len(mixture.domains)
-    own = _domain_tokens(members, F.lit(1.0), n)
     weights = [how.weights[d] for d in mixture.domains]
     share = [w / sum(weights) for w in weights]
-    # The largest domain, measured by its target, keeps its tokens and the others grow.
-    total = max(o / s for o, s in zip(own, share) if s > 0)
-    target = [total * s for s in share]
+    own: list[float] = []
     corrections: list[tuple[float, ...]] = []
-    for _ in range(how.max_steps if total else 0):
+    for _ in range(how.max_steps + 1):
         fitted = Mixture(mixture.domains, mixture.log_prior, mixture.log_letters, tuple(corrections), how)
         now = _domain_tokens(members, _rate(fitted), n)
-        step = tuple((s - t) / max(o, 1.0) for s, t, o in zip(now, target, own))
-        last = corrections[-1] if corrections else None
-        # Stop at the targets, or where the allowed range lets nothing move any more.
-        if max(abs(s - t) for s, t in zip(now, target)) <= how.tolerance * total or step == last:
+        own = own or now
+        # The largest domain, measured by its target, keeps its tokens and the others grow.  It
+        # has a part in their documents too, so its tokens are taken anew after each step.
+        total = max(x / s for x, s in zip(now, share) if s > 0)
+        target = [total * s for s in share]
+        if max(abs(x - t) for x, t in zip(now, target)) <= how.tolerance * total:
+            return fitted
+        step = tuple((x - t) / max(o, 1.0) for x, t, o in zip(now, target, own))
+        # The allowed range lets nothing move any more.
+        if corrections and step == corrections[-1]:
             break
         corrections.append(step)
-    return Mixture(mixture.domains, mixture.log_prior, mixture.log_letters, tuple(corrections), how)
+    reached = {d: round(x / sum(now), 4) for d, x in zip(mixture.domains, now)}
+    raise ValueError(f"rates from {how.min_rate} to {how.max_rate} miss the target shares; they reach {reached}")
 
 
 def fit_mixture(docs: DataFrame, labels: DataFrame, how: Mixing) -> tuple[Mixture, DataFrame]:

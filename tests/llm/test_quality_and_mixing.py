@@ -1,5 +1,6 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from cohortflow.llm.mixing import Mixing, document_rates, mix_documents
@@ -40,3 +41,16 @@ def test_rates_meet_the_targets_and_lose_nothing(spark):
     mixed = mix_documents(docs, labels, how)
     assert mixed.columns == docs.columns
     assert mixed.select("doc_id").distinct().count() == docs.count()
+
+
+def test_a_rare_language_reaches_its_target(spark):
+    docs, labels = documents(spark)
+    # One German document for twenty English ones.
+    docs = docs.where("doc_id < 9000 and (lang = 'en' or doc_id % 30 = 18)")
+    rates = document_rates(docs, labels, Mixing({"de": 0.5, "en": 0.5}))
+    share = rates.agg(*[F.sum(F.col("tokens") * F.col("rate") * F.col("memberships")[d]) for d in ("de", "en")]).first()
+    assert abs(share[0] / sum(share) - 0.5) < 0.001
+    with pytest.raises(ValueError, match="miss the target shares"):
+        document_rates(docs, labels, Mixing({"de": 0.5, "en": 0.5}, max_rate=10.0))
+    with pytest.raises(ValueError, match="'fr'"):
+        document_rates(docs, labels, Mixing({"de": 0.5, "en": 0.4, "fr": 0.1}))
