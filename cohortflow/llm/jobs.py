@@ -37,7 +37,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
 
 
 def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of each document that repeat an earlier line, exactly or but for one word."""
+    """The lines of each document that repeat an earlier line, exactly or but for a few words."""
     return repeated_lines(table(spark, data_dir, "documents"))
 
 

@@ -1,12 +1,10 @@
-"""Finds lines that repeat an earlier line exactly or but for one word.
+"""Finds lines that repeat an earlier line exactly or but for a tenth of their words.
 
-Lines one word apart have a common form once that word is deleted.  Each line in question
-emits all forms with one word deleted as hashed keys; lines meet where keys are equal, the
-earliest is looked up, and the edit distance is checked on the words.
-
-Deleting every word in turn multiplies a line by its length.  So lines first meet by their
-halves: one edit leaves the first or the second half as it is, and a line without a partner
-there has none at all.
+Few edits leave a run of words as it is, and the shortest such run is known from the line's
+length.  So each line emits some of its runs of four words as hashed keys, picked by their
+hashes alone in a way that two lines with a long enough common run pick a common key.  Lines
+that share a key are compared by length and by a sketch of their words, and the edit
+distance is checked on the words of those left.
 """
 
 from __future__ import annotations
@@ -15,14 +13,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.llm.words import IS_SPACE, WORD_BASE, mixed, powers, range_hashes, run_hashes, split_runs, text_bytes, text_slices
+from cohortflow.llm.words import IS_SPACE, WORD_BASE, mixed, range_hashes, run_hashes, split_runs, text_bytes, text_slices
 from cohortflow.session import checkpointed
 
 # In a shorter line one word is too large a part, and only exact repeats count.
 MIN_WORDS = 8
+# From twice this length on, a line may differ in one word of so many.
+WORDS_PER_EDIT = 10
+KEY_WORDS = 4
 
 
 def _words_by_line(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -40,139 +41,174 @@ def _words_by_line(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return run_hashes(data, starts, ends), first, text[first], line[first]
 
 
-def _line_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, salt: np.ndarray | int = 0) -> np.ndarray:
+def _line_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     plain = range_hashes(words, starts, ends, WORD_BASE)
-    return mixed(plain + (ends - starts).astype(np.uint64) + (np.asarray(salt).astype(np.uint64) << np.uint64(32)))
+    return mixed(plain + (ends - starts).astype(np.uint64))
+
 
+def _picked_keys(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and the line of each: the smallest hash of every few neighbouring runs of words.
 
-def _half_keys(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Four keys a line: both halves, as the longer and as the shorter of two lines."""
-    keys = []
-    for longer in (ends - starts, ends - starts + 1):
-        half = (longer - 1) // 2
-        keys.append(_line_hashes(words, starts, starts + half, 2 * longer))
-        keys.append(_line_hashes(words, ends - (longer - 1 - half), ends, 2 * longer + 1))
-    return np.stack(keys, axis=1)
+    With e edits, n words keep a run of (n - e) / (e + 1) words, rounded up: 4 from 8 words
+    on, 6 from 12 and 8 from 32.  Such a run holds 1, 3 or 5 runs of ``KEY_WORDS``.  A smaller
+    choice is part of the larger one, so lines of different lengths meet too.
+    """
+    sizes = ends - starts
+    line = np.repeat(np.arange(len(starts)), sizes)
+    left = ends[line] - np.arange(len(words))
+    at = np.flatnonzero((left >= KEY_WORDS) & (sizes[line] >= MIN_WORDS))
+    hashes = np.full(len(words) + KEY_WORDS, np.iinfo(np.uint64).max, np.uint64)
+    hashes[at] = mixed(range_hashes(words, at, at + KEY_WORDS, WORD_BASE))
+    picked = []
+    for window, low, high in ((1, MIN_WORDS, 12), (3, 12, 32), (5, 32, np.inf)):
+        first = at[(sizes[line[at]] >= low) & (sizes[line[at]] < high) & (left[at] >= KEY_WORDS + window - 1)]
+        picked.append(first + np.argmin(np.stack([hashes[first + k] for k in range(window)]), axis=0))
+    places = np.unique(np.concatenate(picked))
+    return hashes[places], line[places]
+
+
+def _sketches(words: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
+    """128 bits a line, each the parity of some words' count; one edit changes two at most."""
+    bits = np.uint64(1) << (words & np.uint64(63))
+    upper = (words & np.uint64(64)) != 0
+    return [np.bitwise_xor.reduceat(np.where(part, bits, np.uint64(0)), starts).view(np.int64) for part in (upper, ~upper)]
 
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch):
             words, starts, text, line = _words_by_line(part.column("text"))
-            ends = np.append(starts[1:], len(words)) if len(starts) else starts
-            halves = _half_keys(words, starts, ends).view(np.int64) if len(starts) else np.empty((0, 4), np.int64)
-            short = ends - starts < MIN_WORDS
-            counts = np.where(short, 0, 4)
-            lists = pa.ListArray.from_arrays(
-                pa.array(np.concatenate(([0], np.cumsum(counts))), pa.int32()), pa.array(halves[~short].reshape(-1))
-            )
-            columns = {
-                "content": _line_hashes(words, starts, ends).view(np.int64),
-                "doc_id": part.column("doc_id").to_numpy()[text],
-                "line": line.astype(np.int64),
-                "halves": lists,
-            }
-            yield pa.record_batch([pa.array(c) for c in columns.values()], names=list(columns))
-
-
-def deleted_forms(words: np.ndarray) -> np.ndarray:
-    """Hashes of a line without its first word, without its second, and so on; last, the whole line."""
-    n = len(words)
-    up = powers(WORD_BASE, n)
-    before = np.concatenate((np.zeros(1, np.uint64), np.cumsum(words * up)))
-    back = np.uint64(pow(WORD_BASE, -1, 2**64))
-    forms = before[:-1] + (before[-1] - before[1:]) * back
-    return np.append(mixed(forms + np.uint64(n - 1)), mixed(before[-1:] + np.uint64(n)))
-
-
-def _forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in text_slices(batch, "words"):
-            words, starts, _, _ = _words_by_line(part.column("words"))
-            lines = [deleted_forms(w) for w in np.split(words, starts[1:])] if len(starts) else []
-            sizes = [len(x) for x in lines]
-            rows = np.repeat(np.arange(len(lines)), sizes)
-            at = np.concatenate([np.append(np.arange(n - 1), -1) for n in sizes] or [np.empty(0, np.int64)])
-            forms = np.concatenate(lines or [np.empty(0, np.uint64)]).view(np.int64)
-            places = [part.column(c).to_numpy()[rows] for c in ("doc_id", "line")]
-            yield pa.record_batch([pa.array(c) for c in (forms, at.astype(np.int64), *places)], names=["form", "at", "doc_id", "line"])
-
-
-def one_edit_apart(a: list[str], b: list[str]) -> bool:
-    """Whether one word inserted, deleted or replaced turns ``a`` into ``b``."""
-    if len(a) < len(b):
-        a, b = b, a
-    if a == b or len(a) - len(b) > 1:
-        return False
-    at = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(b))
-    return a[at + 1 :] == b[at + (len(a) == len(b)) :]
+            if len(starts):
+                ends = np.append(starts[1:], len(words))
+                content = _line_hashes(words, starts, ends).view(np.int64)
+                columns = [content, part.column("doc_id").to_numpy()[text], line.astype(np.int64), ends - starts, *_sketches(words, starts)]
+                yield pa.record_batch([pa.array(c) for c in columns], names=["content", "doc_id", "line", "n", "upper", "lower"])
 
 
-def _checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in text_slices(batch):
+            words, starts, _, _ = _words_by_line(part.column("text"))
+            if len(starts):
+                ends = np.append(starts[1:], len(words))
+                keys, line = _picked_keys(words, starts, ends)
+                content = _line_hashes(words, starts, ends)
+                once = np.zeros(len(content), bool)
+                once[np.unique(content, return_index=True)[1]] = True
+                rows = once[line]
+                yield pa.record_batch([pa.array(c[rows].view(np.int64)) for c in (keys, content[line])], names=["key", "content"])
+
+
+def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by key and content, one for each pair whose key has several contents."""
+    rows, met = np.empty((2, 0), np.int64), False
     for batch in batches:
-        near = [one_edit_apart(a.split(), b.split()) for a, b in zip(batch.column("words").to_pylist(), batch.column("earlier_words").to_pylist())]
-        yield batch.select(["doc_id", "line"]).filter(pa.array(near, pa.bool_()))
+        rows = np.concatenate((rows, np.stack([c.to_numpy() for c in batch.columns])), axis=1)
+        if not rows.shape[1]:
+            continue
+        rows = rows[:, np.concatenate(([True], (rows[:, 1:] != rows[:, :-1]).any(axis=0)))]
+        same = rows[0, 1:] == rows[0, :-1]
+        kept = np.concatenate(([met], same)) | np.concatenate((same, [False]))
+        yield pa.record_batch([pa.array(c[:-1][kept[:-1]]) for c in rows], names=["key", "content"])
+        # The last row may meet its like in the next batch.
+        rows, met = rows[:, -1:], bool(kept[-1])
+    if met:
+        yield pa.record_batch([pa.array(c) for c in rows], names=["key", "content"])
 
 
-def _candidates(texts: DataFrame, distinct: DataFrame) -> DataFrame:
-    """``doc_id``, ``line`` and ``words`` of different lines that share a half with another one."""
-    halves = distinct.select("content", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1")
-    found = halves.join(shared, "half", "left_semi").select("content").distinct()
-    wanted = distinct.join(found, "content", "left_semi").groupBy("doc_id").agg(F.collect_list("line").alias("wanted"))
-    line = F.explode(F.transform("wanted", lambda i: F.struct(i.alias("line"), F.get("lines", i.cast("int")).alias("words"))))
-    rows = texts.join(wanted, "doc_id").select("doc_id", "wanted", F.explode(F.array(F.struct(F.split("text", "\n").alias("lines")))).alias("made"))
-    return rows.select("doc_id", "wanted", "made.lines").select("doc_id", line.alias("found")).select("doc_id", "found.*")
+def allowed_edits(n: int) -> int:
+    """How many words may differ when the longer line has ``n``."""
+    return max(1, n // WORDS_PER_EDIT)
 
 
-def _near_repeats(candidates: DataFrame) -> DataFrame:
-    """``doc_id`` and ``line`` of candidates that are one word from an earlier candidate.
+def within_edits(a: list[bytes], b: list[bytes], most: int) -> bool:
+    """Whether at most ``most`` words inserted, deleted or replaced turn ``a`` into ``b``.
 
-    Two lines with the same word position deleted and the same rest differ in that word.  A
-    whole line that equals another's rest lacks one word.  So the earliest partner comes from
-    sums over the keys, however many lines share one.
+    For each shift between the two, keeps how far in ``a`` so many edits lead.
     """
-    forms = checkpointed(candidates.mapInArrow(_forms, "form long, at long, doc_id long, line long"))
-    place = F.struct("doc_id", "line")
-    whole = F.min(F.when(F.col("at") == -1, place))
-    by_form = forms.groupBy("form").agg(F.count("*").alias("n"), F.min(place).alias("lowest"), whole.alias("whole")).where("n > 1")
-    met = forms.join(by_form, "form")
-    by_word = met.groupBy("form", "at").agg(F.min(place).alias("same_word"))
-    partner = F.when(F.col("at") == -1, F.col("lowest")).otherwise(F.least("same_word", "whole"))
-    pairs = (
-        met.join(by_word, ["form", "at"]).select(place.alias("place"), partner.alias("earlier"))
-        .where("earlier < place").groupBy("place").agg(F.min("earlier").alias("earlier"))
-    )
-    return (
-        pairs.select("place.*", F.col("earlier.doc_id").alias("earlier_doc"), F.col("earlier.line").alias("earlier_line"))
-        .join(candidates, ["doc_id", "line"])
-        .join(candidates.toDF("earlier_doc", "earlier_line", "earlier_words"), ["earlier_doc", "earlier_line"])
-        .select("doc_id", "line", "words", "earlier_words")
-        .mapInArrow(_checked, "doc_id long, line long")
-    )
+    n, m = len(a), len(b)
+    reach: dict[int, int] = {}
+    for edits in range(most + 1):
+        further = {}
+        for shift in range(max(-edits, -n), min(edits, m) + 1):
+            i = max(reach.get(shift, -1) + 1, reach.get(shift + 1, -1) + 1, reach.get(shift - 1, 0), -shift)
+            i = min(i, n, m - shift)
+            while i < n and i + shift < m and a[i] == b[i + shift]:
+                i += 1
+            if i == n and i + shift == m:
+                return True
+            further[shift] = i
+        reach = further
+    return False
+
+
+def _checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        near = []
+        for pair in zip(batch.column("words").to_pylist(), batch.column("earlier_words").to_pylist()):
+            a, b = (x.encode().split() for x in pair)
+            near.append(within_edits(a, b, allowed_edits(max(len(a), len(b)))))
+        yield batch.select(["content"]).filter(pa.array(near, pa.bool_()))
+
+
+def _near(pairs: DataFrame, texts: DataFrame, distinct: DataFrame) -> DataFrame:
+    """``content`` of the lines in ``pairs`` that are near their ``earlier`` line."""
+    pairs = checkpointed(pairs.distinct())
+    ids = pairs.select("content").union(pairs.select("earlier")).distinct()
+    place = F.struct("content", "line")
+    wanted = distinct.join(ids, "content", "left_semi").groupBy("doc_id").agg(F.collect_list(place).alias("wanted"))
+    line = F.explode(F.transform("wanted", lambda i: F.struct(i.content.alias("content"), F.get("lines", i.line.cast("int")).alias("words"))))
+    rows = texts.join(wanted, "doc_id").select("wanted", F.explode(F.array(F.struct(F.split("text", "\n").alias("lines")))).alias("made"))
+    words = checkpointed(rows.select("wanted", "made.lines").select(line.alias("found")).select("found.*").where("words is not null"))
+    both = pairs.join(words, "content").join(words.toDF("earlier", "earlier_words"), "earlier")
+    return checkpointed(both.select("content", "words", "earlier_words").mapInArrow(_checked, "content long").distinct())
+
+
+def _may_be_near() -> Column:
+    """Whether lengths and sketches of ``line`` and ``other``, an earlier one, allow so few edits."""
+    most = F.greatest(F.lit(1), F.floor(F.greatest("line.n", "other.n") / WORDS_PER_EDIT))
+    changed = sum(F.bit_count(F.col(f"line.{c}").bitwiseXOR(F.col(f"other.{c}"))) for c in ("upper", "lower"))
+    earlier = F.struct("other.doc_id", "other.line") < F.struct("line.doc_id", "line.line")
+    return earlier & (F.abs(F.col("line.n") - F.col("other.n")) <= most) & (changed <= 2 * most)
+
+
+def _near_repeats(texts: DataFrame, distinct: DataFrame) -> DataFrame:
+    """``content`` of lines that are near an earlier one.
+
+    Most lines of a large group are near its first line.  Only the others meet all earlier ones.
+    """
+    keys = texts.mapInArrow(_keys, "key long, content long")
+    shared = keys.repartition("key").sortWithinPartitions("key", "content").mapInArrow(_shared_keys, "key long, content long")
+    members = checkpointed(shared.join(distinct, "content"))
+    whole = F.struct("doc_id", "line", "n", "upper", "lower", "content")
+    firsts = members.groupBy("key").agg(F.min(whole).alias("first")).select("key", "first.*")
+    pair = [F.col("line.content").alias("content"), F.col("other.content").alias("earlier")]
+    same_key = F.col("line.key") == F.col("other.key")
+    near_first = _near(members.alias("line").join(firsts.alias("other"), same_key & _may_be_near()).select(*pair), texts, distinct)
+    others = members.join(near_first, "content", "left_anti")
+    return near_first.union(_near(others.alias("line").join(members.alias("other"), same_key & _may_be_near()).select(*pair), texts, distinct))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_lines``, ``n_removed`` and ``removed_lines`` of every document.
 
     A line goes when an earlier one, by ``doc_id`` and then by position, has the same words;
-    or, from ``MIN_WORDS`` words on, when an earlier one is a single word away.  Lines are
+    or, from ``MIN_WORDS`` words on, when an earlier one differs in a tenth of the words or in one.  Lines are
     judged on the input.  ``removed_lines`` holds line numbers from 0, ascending; ``n_lines``
     counts lines with a word, and others never go.  A null text has no lines; rows without
     ``doc_id`` are left out, and rows that share one count as one document.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
-    lines = checkpointed(texts.mapInArrow(_lines, "content long, doc_id long, line long, halves array<long>"))
-    place = F.struct("doc_id", "line", "halves")
-    distinct = checkpointed(lines.groupBy("content").agg(F.min(place).alias("first")).select("content", "first.*"))
-    candidates = checkpointed(_candidates(texts, distinct).distinct())
-    near = _near_repeats(candidates).select("doc_id", "line", F.lit(True).alias("near"))
-    judged = distinct.drop("halves").join(near, ["doc_id", "line"], "left").select(
+    lines = checkpointed(texts.mapInArrow(_lines, "content long, doc_id long, line long, n long, upper long, lower long"))
+    whole = F.struct("doc_id", "line", "n", "upper", "lower")
+    distinct = checkpointed(lines.groupBy("content").agg(F.min(whole).alias("first")).select("content", "first.*"))
+    near = _near_repeats(texts, distinct).withColumn("near", F.lit(True))
+    judged = distinct.join(near, "content", "left").select(
         "content", F.struct("doc_id", "line").alias("first"), F.coalesce("near", F.lit(False)).alias("near")
     )
     gone = F.col("near") | (F.struct("doc_id", "line") != F.col("first"))
     found = (
-        lines.drop("halves").distinct().join(judged, "content").groupBy("doc_id")
+        lines.select("content", "doc_id", "line").distinct().join(judged, "content").groupBy("doc_id")
         .agg(F.count("*").alias("n_lines"), F.sort_array(F.collect_list(F.when(gone, F.col("line")))).alias("removed_lines"))
     )
     none = F.array().cast("array<bigint>")

@@ -1,6 +1,6 @@
 import random
 
-from cohortflow.llm.line_dedup import one_edit_apart, repeated_lines
+from cohortflow.llm.line_dedup import repeated_lines, within_edits
 
 
 def plain_distance(a, b):
@@ -18,29 +18,29 @@ def plain_result(rows):
     found = {i: (0, []) for i, _ in rows}
     for n, (i, k, words) in enumerate(lines):
         gone = any(
-            words == other or (min(len(words), len(other)) >= 8 and plain_distance(words, other) <= 1)
+            words == other or (min(len(words), len(other)) >= 8 and plain_distance(words, other) <= max(1, max(len(words), len(other)) // 10))
             for _, _, other in lines[:n]
         )
         found[i] = found[i][0] + 1, found[i][1] + [k] * gone
     return sorted((i, n, len(gone), gone) for i, (n, gone) in found.items())
 
 
-def test_one_edit():
+def test_within_edits():
     rng = random.Random(1)
     for _ in range(3000):
-        a, b = (rng.choices("ab", k=rng.randrange(6)) for _ in range(2))
-        assert one_edit_apart(a, b) == (plain_distance(a, b) == 1)
+        a, b = (rng.choices("ab", k=rng.randrange(9)) for _ in range(2))
+        assert [within_edits(a, b, k) for k in range(9)] == [plain_distance(a, b) <= k for k in range(9)]
 
 
 def test_matches_all_pairs_of_lines(spark):
     rng = random.Random(2)
-    bases = [rng.choices(["a", "b", "c", *(f"w{k}" for k in range(20))], k=n) for n in (7, 8, 9, 12, 30)]
+    bases = [rng.choices(["a", "b", "c", *(f"w{k}" for k in range(20))], k=n) for n in (7, 8, 9, 12, 20, 30, 33, 66)]
     texts = [None, "", "\n \n", "short line", "short  line\n\nother", "many " * 3000]
     for _ in range(50):
         lines = []
         for _ in range(rng.randrange(1, 5)):
             words = list(rng.choice(bases))
-            for _ in range(rng.randrange(3)):
+            for _ in range(rng.randrange(3 + len(words) // 15)):
                 at = rng.randrange(len(words))
                 words[at : at + 1] = rng.choice([[], ["new"], [words[at], "x"], [f"y{rng.randrange(99)}"]])
             lines.append(" ".join(words))
@@ -49,3 +49,13 @@ def test_matches_all_pairs_of_lines(spark):
     docs = spark.createDataFrame([(i, t, 0) for i, t in [*rows, (None, "short line")]], "doc_id long, text string, line int")
     assert sorted(map(tuple, repeated_lines(docs).collect())) == plain_result(rows)
     assert repeated_lines(docs.limit(0)).isEmpty()
+
+
+def test_a_long_line_may_differ_in_several_words(spark):
+    words = [f"w{k}" for k in range(66)]
+    # Six evenly spread changes leave the shortest common runs; a seventh is too many.
+    six, seven = ([f"x{k}" if k % 10 == 9 or k == extra else w for k, w in enumerate(words)] for extra in (-1, 4))
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(six))], "doc_id long, text string")
+    assert [r.removed_lines for r in repeated_lines(docs).orderBy("doc_id").collect()] == [[], [0]]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(seven))], "doc_id long, text string")
+    assert [r.removed_lines for r in repeated_lines(docs).orderBy("doc_id").collect()] == [[], []]
