@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.llm.decontamination import with_benchmark_hits
 from cohortflow.llm.html_extraction import with_main_text
+from cohortflow.llm.lexical_search import rank_documents
 from cohortflow.llm.line_dedup import repeated_lines
 from cohortflow.llm.mixing import Mixing, document_rates
 from cohortflow.llm.quality_classifier import fit_quality_model, score_quality
@@ -21,10 +22,18 @@ from cohortflow.llm.simhash import simhash_components
 from cohortflow.llm.substring_dedup import remove_repeated_passages
 from cohortflow.llm.token_counts import with_token_counts
 from cohortflow.llm.token_files import tokenized_documents
+from cohortflow.llm.url_filters import UrlRule, judge_urls
 
 # Shares of all tokens by language.
 LANGUAGE_MIX = Mixing({"en": 0.5, "de": 0.18, "fr": 0.18, "es": 0.14})
 
+URL_RULES = (
+    UrlRule("net/", "block"),
+    UrlRule("example.net/en/", "allow"),
+    UrlRule("example.com/de/", "block"),
+    UrlRule("org/fr/", "allow"),
+)
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -91,3 +100,13 @@ def document_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes all documents as token files; returns each one's place, length and checksum in them."""
     tokenizer = tokenizer_file("byte_bpe_50k.json").decode()
     return tokenized_documents(table(spark, data_dir, "documents"), tokenizer)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's url is allowed: by the longest rule that fits, else by its host's links."""
+    return judge_urls(table(spark, data_dir, "pages"), URL_RULES)
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents most like each benchmark item, by the terms they share."""
+    return rank_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
