@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortflow.llm.collocations import mine_phrases
 from cohortflow.llm.decontamination import with_benchmark_hits
 from cohortflow.llm.html_extraction import with_main_text
 from cohortflow.llm.lexical_search import rank_documents
@@ -110,3 +111,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents most like each benchmark item, by the terms they share."""
     return rank_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words most belong together."""
+    return mine_phrases(table(spark, data_dir, "documents"))
