@@ -14,9 +14,9 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from cohortflow.plans import flow_jobs, model_jobs, projection_jobs, record_jobs, stock_jobs, survival_jobs
+from cohortflow.plans import flow_jobs, model_jobs, person_jobs, projection_jobs, record_jobs, stock_jobs, survival_jobs
 
-_MODULES = (record_jobs, flow_jobs, survival_jobs, stock_jobs, projection_jobs, model_jobs)
+_MODULES = (record_jobs, flow_jobs, survival_jobs, stock_jobs, person_jobs, projection_jobs, model_jobs)
 
 
 def available_jobs() -> dict:

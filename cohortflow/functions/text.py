@@ -14,6 +14,11 @@ def blank(text: Column) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def offense_class(key: Column, separator: str = "|") -> Column:
+    """The class of an offense key: the text after the last separator."""
+    return F.substring_index(key, separator, -1)
+
+
 def offense_key(name: Column, cls: Column, separator: str = "|") -> Column:
     """``description|class`` with null parts read as blanks."""
     return F.concat(blank(name), F.lit(separator), blank(cls))

@@ -8,11 +8,14 @@ Matching is exact text: case, spaces and no-break spaces all count.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.config import DEFAULT, ModelConfig
 from cohortflow.functions.dates import date_literal, stay_months
+from cohortflow.functions.text import offense_class
 from cohortflow.session import broadcast_if_small
 
 # A year in twelfths of a day.
@@ -91,14 +94,14 @@ def custody_against_minimums(stays: DataFrame, minimums: DataFrame, cfg: ModelCo
     )
 
 
-def _with_minimum(minimums: DataFrame) -> DataFrame:
+def keys_with_minimum(minimums: DataFrame) -> DataFrame:
     """Offense keys whose minimum is above 0; a minimum of 0 means none."""
     return minimums.where("MM > 0").select(F.col("CRIME").alias("crime_type")).distinct()
 
 
 def keep_with_minimum(rows: DataFrame, minimums: DataFrame) -> DataFrame:
     """Rows of offense keys with a minimum above 0."""
-    return rows.join(_with_minimum(minimums), "crime_type", "left_semi")
+    return rows.join(keys_with_minimum(minimums), "crime_type", "left_semi")
 
 
 def repeal_histogram(hist: DataFrame, minimums: DataFrame) -> DataFrame:
@@ -107,8 +110,8 @@ def repeal_histogram(hist: DataFrame, minimums: DataFrame) -> DataFrame:
     A key with a minimum takes the histogram of all keys of its class without one, taken
     together; it keeps its own if there are none.  Other keys stay as they are.
     """
-    classes = hist.withColumn("crime_class", F.substring_index("crime_type", "|", -1))
-    free = classes.join(_with_minimum(minimums), "crime_type", "left_anti")
+    classes = hist.withColumn("crime_class", offense_class(F.col("crime_type")))
+    free = classes.join(keys_with_minimum(minimums), "crime_type", "left_anti")
     bound = keep_with_minimum(classes, minimums)
     group = free.groupBy("crime_class", "compartment_duration").agg(F.sum("n").alias("n"))
     swapped = bound.select("crime_type", "crime_class").distinct().join(group, "crime_class")
@@ -143,3 +146,39 @@ def sentences_at_minimum(stays: DataFrame, minimums: DataFrame) -> DataFrame:
         total(F.col("sentence") > least).alias("n_above"),
         total(F.col("sentence").isNull()).alias("n_unread"),
     )
+
+
+def letter_triples(key: Column) -> Column:
+    """The different runs of three characters in an offense key's description.
+
+    Case and the kind and number of spaces don't matter; a space stands at either end.
+    """
+    description = F.regexp_replace(key, r"(?s)\|[^|]*\z", "")
+    plain = F.regexp_replace(F.translate(description, string.ascii_lowercase, string.ascii_uppercase), r"[ \t\r\n\x{A0}]+", " ")
+    text = F.concat(F.lit(" "), F.btrim(plain, F.lit(" ")), F.lit(" "))
+    starts = F.when(F.length(text) > 2, F.sequence(F.lit(1), F.length(text) - 2)).otherwise(F.array().cast("array<int>"))
+    return F.array_distinct(F.transform(starts, lambda i: F.substring(text, i, F.lit(3))))
+
+
+def suggest_minimum_keys(frequencies: DataFrame, minimums: DataFrame) -> DataFrame:
+    """For each offense key without a lookup row, the most similar lookup key of its class.
+
+    Descriptions are compared by their letter triples, and only keys that share one meet.
+    ``similarity`` is the part of both keys' triples that they have in common.
+    """
+    with_triples = lambda keys: keys.withColumn("crime_class", offense_class(F.col("key"))).withColumn("triples", letter_triples(F.col("key")))
+    missing = frequencies.join(minimums, F.col("crime_type") == F.col("CRIME"), "left_anti")
+    asked = with_triples(missing.select(F.col("crime_type").alias("key"), "n"))
+    known = with_triples(minimums.where(F.col("CRIME").contains("|")).select(F.col("CRIME").alias("key"), F.col("MM").alias("minimum_years")))
+    by_triple = lambda rows, *names: rows.select(*names, "crime_class", F.size("triples").alias("size"), F.explode("triples").alias("triple"))
+    shared = (
+        by_triple(asked, "key").withColumnRenamed("size", "own_size")
+        .join(by_triple(known, F.col("key").alias("suggested"), "minimum_years"), ["crime_class", "triple"])
+        .groupBy("key", "own_size", "suggested", "size", "minimum_years").agg(F.count("*").alias("both"))
+    )
+    similarity = F.col("both") / (F.col("own_size") + F.col("size") - F.col("both"))
+    best = shared.groupBy("key").agg(F.min(F.struct((-similarity).alias("distance"), "suggested", "minimum_years")).alias("best"))
+    return asked.join(best, "key", "left").select(
+        F.col("key").alias("crime_type"), "n", "best.suggested",
+        F.coalesce(-F.col("best.distance"), F.lit(0.0)).alias("similarity"), "best.minimum_years",
+    )

@@ -128,7 +128,8 @@ def release_transitions(stays: DataFrame, cfg: ModelConfig = DEFAULT) -> DataFra
     return release_transitions_from_histogram(duration_histogram(stays, cfg=cfg))
 
 
-def _schedule_structs(rows: Sequence[PostReleaseRow]) -> Column:
+def recidivism_schedule(rows: Sequence[PostReleaseRow] = DEFAULT.post_release) -> Column:
+    """The post-release rows (five by default) as an array, for a generator to repeat."""
     return F.array(
         *[
             F.struct(
@@ -142,33 +143,17 @@ def _schedule_structs(rows: Sequence[PostReleaseRow]) -> Column:
     )
 
 
-def recidivism_schedule(spark, cfg: ModelConfig = DEFAULT) -> DataFrame:
-    """The fixed post-release rows as a table (five rows by default)."""
-    return spark.range(1).select(F.inline(_schedule_structs(cfg.post_release)))
-
-
 def expand_per_key(keys: DataFrame, cfg: ModelConfig = DEFAULT, key: str = "crime_type") -> DataFrame:
     """Repeat the post-release rows for every key.
 
     A generator over a literal array, evaluated per key row: no join and no
     shuffle, so it scales with the number of keys alone.
     """
-    return keys.select(F.col(key), F.inline(_schedule_structs(cfg.post_release))).select(
+    return keys.select(F.col(key), F.inline(recidivism_schedule(cfg.post_release))).select(
         "compartment", "outflow_to", "total_population", "compartment_duration", key
     )
 
 
-def self_loop_per_key(keys: DataFrame, compartment: str = "release", key: str = "crime_type") -> DataFrame:
-    """One absorbing ``compartment -> compartment`` row of value 1 at duration 1 per key."""
-    return keys.select(
-        F.lit(compartment).alias("compartment"),
-        F.lit(compartment).alias("outflow_to"),
-        F.lit(1.0).alias("total_population"),
-        F.lit(1).cast("bigint").alias("compartment_duration"),
-        F.col(key),
-    )
-
-
 def _with_rows_after_last(hist: DataFrame, extra: Column) -> DataFrame:
     """Release hazards plus ``extra`` (an array of transition structs) emitted once per key.
 
@@ -191,7 +176,7 @@ def _with_rows_after_last(hist: DataFrame, extra: Column) -> DataFrame:
 
 def transitions_from_histogram(hist: DataFrame, cfg: ModelConfig = DEFAULT) -> DataFrame:
     """Release hazards plus the post-release rows for every key of the histogram."""
-    return _with_rows_after_last(hist, _schedule_structs(cfg.post_release))
+    return _with_rows_after_last(hist, recidivism_schedule(cfg.post_release))
 
 
 def transitions(stays: DataFrame, cfg: ModelConfig = DEFAULT) -> DataFrame:

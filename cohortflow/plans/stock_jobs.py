@@ -160,6 +160,34 @@ UNMATCHED_MINIMUM_KEYS_SQL = (
 )
 
 
+def suggest_minimum_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most similar lookup key for every offense without a minimum, to complete the lookup by hand."""
+    frequencies = checkpointed(key_frequencies(spark, data_dir))
+    return minimums.suggest_minimum_keys(frequencies, tables.minimums(spark, data_dir))
+
+
+_TRIPLES_SQL = """
+SELECT key, n, mm, regexp_extract(key, '[^|]*$') AS crime_class, list_distinct(list_transform(range(1, length(t) - 1), lambda i: t[i:i + 2])) AS triples
+FROM (SELECT *, ' ' || trim(regexp_replace(translate(regexp_replace(key, '[|][^|]*$', ''), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'),
+  '[ \\t\\r\\n\\x{A0}]+', ' ', 'g'), ' ') || ' ' AS t FROM """
+
+SUGGEST_MINIMUM_KEYS_SQL = f"""
+WITH missing AS (FROM ({UNMATCHED_MINIMUM_KEYS_SQL}) WHERE side = 'stays'),
+asked AS ({_TRIPLES_SQL} (SELECT crime_type AS key, n, NULL AS mm FROM missing))),
+known AS ({_TRIPLES_SQL} (SELECT CRIME AS key, 0 AS n, MM AS mm FROM offense_minimums WHERE contains(CRIME, '|')))),
+pairs AS (
+  SELECT a.key, k.key AS suggested, k.mm, len(list_intersect(a.triples, k.triples)) AS shared, len(a.triples) + len(k.triples) AS sizes
+  FROM asked a JOIN known k USING (crime_class)
+),
+best AS (
+  SELECT *, shared / (sizes - shared) AS similarity FROM pairs WHERE shared > 0
+  QUALIFY row_number() OVER (PARTITION BY key ORDER BY shared / (sizes - shared) DESC, suggested) = 1
+)
+SELECT a.key AS crime_type, a.n, suggested, coalesce(similarity, 0) AS similarity, b.mm AS minimum_years
+FROM asked a LEFT JOIN best b USING (key)
+"""
+
+
 def approx_top_offenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate most frequent offense keys, from a mergeable frequent-items sketch."""
     return sketches.approx_top_keys(tables.unlabelled_stays(spark, data_dir), k=50)

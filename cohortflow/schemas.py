@@ -38,12 +38,6 @@ RECORDS_SCHEMA = T.StructType(
     + [T.StructField(c, T.StringType(), True) for c in RECORD_TEXT_COLUMNS]
 )
 
-# Schema of one yearly CSV file: every column is text; the row label is the first column.
-FILE_SCHEMA = T.StructType(
-    [T.StructField("record_id", T.StringType(), True)]
-    + [T.StructField(c, T.StringType(), True) for c in RECORD_TEXT_COLUMNS]
-)
-
 # The eight columns the model types as dates.
 DATE_COLUMNS = (
     "DOB",
@@ -77,19 +71,6 @@ STAY_COLUMNS = (
 
 CRIME_SLOTS = ((1, "crime1", "class1"), (2, "crime2", "class2"), (3, "crime3", "class3"), (4, "crime4", "class4"))
 
-STAYS_SCHEMA = T.StructType(
-    [
-        T.StructField("record_id", T.StringType()),
-        T.StructField("source_year", T.IntegerType()),
-        T.StructField("custody_status", T.StringType()),
-        T.StructField("start_date", T.DateType()),
-        T.StructField("end_date", T.DateType()),
-        T.StructField("stay_days", T.LongType()),
-        T.StructField("stay_months", T.LongType()),
-        T.StructField("crime_type", T.StringType()),
-    ]
-)
-
 OUTFLOWS_SCHEMA = T.StructType(
     [
         T.StructField("compartment", T.StringType()),

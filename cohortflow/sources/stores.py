@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortflow.operators.checks import check_schemas
+from cohortflow.operators.history import record_versions, yearly_rows
 from cohortflow.operators.merging import current_records
 from cohortflow.schemas import (
     OUTFLOWS_SCHEMA,
@@ -119,3 +120,30 @@ def merge_into(records: DataFrame, stored: DataFrame | None, path: str) -> DataF
     rows = records.select(*RECORDS_SCHEMA.fieldNames())
     current_records(rows if stored is None else stored.unionByName(rows)).write.parquet(path)
     return records.sparkSession.read.schema(RECORDS_SCHEMA).parquet(path)
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def start_history(records: DataFrame, rows_path: str, path: str) -> DataFrame:
+    """Start a stored history: one row per record and year in ``rows_path``, their versions in ``path``."""
+    write_records_by_year(yearly_rows(records), rows_path)
+    return _written(record_versions(read_records_by_year(records.sparkSession, rows_path)), path)
+
+
+def add_to_history(records: DataFrame, year: int, rows_path: str, versions: DataFrame, path: str) -> DataFrame:
+    """Add one yearly file to a stored history; returns the new versions, written to ``path``.
+
+    The file may be older than those already stored, or one of them.  Only records that stand
+    in it get new versions; the others' are copied.  ``path`` is a new folder, so a run that
+    fails leaves the old versions whole.
+    """
+    spark = records.sparkSession
+    known = read_records_by_year(spark, rows_path, [year])
+    year_rows = checkpointed(yearly_rows(known.unionByName(records.select(*known.columns))))
+    write_records_by_year(year_rows, rows_path, year)
+    touched = year_rows.select("record_id")
+    renewed = record_versions(read_records_by_year(spark, rows_path).join(touched, "record_id", "left_semi"))
+    return _written(versions.join(touched, "record_id", "left_anti").unionByName(renewed), path)

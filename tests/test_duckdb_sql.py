@@ -4,10 +4,10 @@ import inspect
 
 import pytest
 
-from cohortflow.plans import flow_jobs, model_jobs, projection_jobs, record_jobs, stock_jobs, survival_jobs
+from cohortflow.plans import flow_jobs, model_jobs, person_jobs, projection_jobs, record_jobs, stock_jobs, survival_jobs
 from tests.helpers import compare
 
-MODULES = (record_jobs, flow_jobs, survival_jobs, stock_jobs, projection_jobs, model_jobs)
+MODULES = (record_jobs, flow_jobs, survival_jobs, stock_jobs, person_jobs, projection_jobs, model_jobs)
 
 
 def _jobs():
