@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from cohortflow.config import DEFAULT
 from cohortflow.functions.dates import cap
-from cohortflow.operators import charges, history, people, profile
+from cohortflow.operators import breaks, charges, flows, history, people, profile, traits
 from cohortflow.plans import tables
 from cohortflow.plans.duckdb_sql import HAZARD_CTE, RECORDS_CTE, date_sql
 from cohortflow.plans.record_jobs import MERGE_RECORDS_SQL
 from cohortflow.schemas import RECORD_TEXT_COLUMNS
-from cohortflow.session import new_run_dir
+from cohortflow.session import checkpointed, new_run_dir
 from cohortflow.sources import stores
 
 _MERGED_CTE = f"merged AS ({MERGE_RECORDS_SQL}), {RECORDS_CTE.replace('FROM custody_records', 'FROM merged')}"
@@ -80,6 +80,16 @@ FROM groups LEFT JOIN expected USING (crime_class) WHERE people_with > 0 AND peo
 """
 
 
+def hazard_by_traits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a minimum, class, age and admission year change the monthly odds of release."""
+    return traits.hazard_by_traits(people.observed_people(tables.records(spark, data_dir)), tables.minimums(spark, data_dir))
+
+
+def admission_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months in which an offense's admissions change to a new level, to choose where a model run starts."""
+    return breaks.admission_breaks(checkpointed(flows.admissions_by_step(tables.unlabelled_stays(spark, data_dir))))
+
+
 def custody_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's unbroken times in prison out of all files, with the days outside before them."""
     return history.custody_spells(tables.records(spark, data_dir))

@@ -2,11 +2,15 @@
 
 import datetime as dt
 import math
+import random
+from collections import Counter
+from itertools import combinations
 
+import numpy as np
 import pytest
 
 from cohortflow.functions.dates import cap
-from cohortflow.operators import history, people, profile
+from cohortflow.operators import breaks, history, people, profile, traits
 from cohortflow.operators.charges import charge_combinations
 from cohortflow.operators.minimums import suggest_minimum_keys
 from cohortflow.schemas import RECORD_TEXT_COLUMNS, RECORDS_SCHEMA
@@ -166,3 +170,62 @@ def test_profile_of_yearly_files(spark):
         (2000, "crime1", 3, 1, 2, 2, "X", 1), (2001, "crime1", 4, 0, 3, 2, "Z", 2),
         (2000, "DOB", 3, 3, 0, 0, None, 0), (2001, "DOB", 4, 4, 0, 0, None, 0),
     }
+
+
+def test_breaks_equal_the_cheapest_of_all_divisions():
+    rng = random.Random(2)
+    for _ in range(60):
+        counts = [rng.choice((0, 0, 3, 9)) for _ in range(9)]
+
+        def cost(edges):
+            runs = [counts[a:b] for a, b in zip((0, *edges), (*edges, len(counts)))]
+            return 5 * len(edges) - sum(2 * sum(r) * math.log(sum(r) / len(r)) for r in runs if sum(r))
+
+        every = [edges for k in range(9) for edges in combinations(range(1, 9), k)]
+        least = min(map(cost, every))
+        found = tuple(breaks.level_breaks(np.array(counts), 5))
+        assert cost(found) == pytest.approx(least)
+        # The earliest first break, and no break only if nothing else is as cheap.
+        assert found == min((e for e in every if cost(e) < least + 1e-9), key=lambda e: (*e, 9))
+
+
+def test_breaks_skip_months_missing_in_all_files(spark):
+    rows = [(step, "A|D", 2 if step < 20 else 40) for step in range(1, 40) if step != 10]
+    rows += [(5, "B|D", 1), (39, "B|D", 1)]
+    found = breaks.admission_breaks(spark.createDataFrame(rows, "time_step long, crime_type string, n long"))
+    assert [tuple(r) for r in found.collect()] == [("A|D", 20, 2.0, 40.0)]
+
+
+def test_odds_are_at_the_top_of_the_likelihood(spark):
+    rng = random.Random(9)
+    rows = [
+        (rng.choice(["A|D", "B|D", "C|E"]), rng.choice([1, 5, 12, 13, 30]), rng.random() < 0.8, dt.date(rng.choice([2001, 2002]), 5, 1),
+         rng.choice([None, dt.date(1975, 1, 1), dt.date(1981, 12, 31)]))
+        for _ in range(200)
+    ]
+    table = spark.createDataFrame(rows, "crime_type string, months long, released boolean, start_date date, born date")
+    minimums = spark.createDataFrame([("A|D", 3.0), ("B|D", 0.0)], "CRIME string, MM double")
+    found = {(r.trait, r.level): r for r in traits.hazard_by_traits(table, minimums).collect()}
+    # All months written out, one observation each.
+    months = []
+    for key, n, released, start, born in rows:
+        age = "unknown" if born is None else str((start.year - born.year) // 10 * 10)
+        for m in range(1, n + 1):
+            levels = {"served": str((m - 1) // 12), "admitted": str(start.year), "age": age, "class": key[-1], "minimum": "yes" if key == "A|D" else "no"}
+            months.append((tuple(levels.items()), released and m == n))
+    assert {k: r.observations for k, r in found.items()} == Counter(level for levels, _ in months for level in levels)
+    assert {k: r.released for k, r in found.items() if r.released} == Counter(level for levels, out in months if out for level in levels)
+    coefficient = {k: math.log(r.odds_factor) for k, r in found.items()}
+    usual = {t: min((-r.observations, r.level) for r in found.values() if r.trait == t)[1] for t in traits.TRAITS}
+    assert all(coefficient[k] == 0 for k in usual.items())
+    # With the constant that fits these odds best, no coefficient can gain any more.
+    odds = [(sum(coefficient[k] for k in levels), levels, out) for levels, out in months]
+    low, high = -20.0, 20.0
+    for _ in range(100):
+        middle = (low + high) / 2
+        short = sum(out - 1 / (1 + math.exp(-middle - x)) for x, _, out in odds)
+        low, high = (middle, high) if short > 0 else (low, middle)
+    for key, c in coefficient.items():
+        slope = sum(out - 1 / (1 + math.exp(-low - x)) for x, levels, out in odds if key in levels)
+        assert key in usual.items() or slope == pytest.approx(c, abs=1e-6)
+    assert traits.hazard_by_traits(table.where("not released"), minimums).isEmpty()
