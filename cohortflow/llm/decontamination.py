@@ -16,12 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortflow.session import checkpointed
+
 # Edits allowed in an item: one for each so many characters.
 CHARS_PER_EDIT = 20
-# Shorter items say too little to tell a leak from chance, and are not searched.
-MIN_ITEM_CHARS = 50
+# Shorter items must occur exactly and as whole words.
+MIN_EDITED_CHARS = 50
+# One or two words are no leak, wherever they stand.
+MIN_ITEM_WORDS = 3
 # Characters of benchmark text searched in one pass over the documents.
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 2_000_000
 
 HITS = T.ArrayType(
     T.StructType(
@@ -73,6 +77,10 @@ class Item:
     edits: int
 
 
+def allowed_edits(text: str) -> int:
+    return len(text) // CHARS_PER_EDIT if len(text) >= MIN_EDITED_CHARS else 0
+
+
 class ItemSearch:
     """All pieces of a block of items in one automaton."""
 
@@ -101,6 +109,10 @@ class ItemSearch:
             for number, offset in found:
                 item = self.items[number]
                 start = last + 1 - size - offset
+                if not item.edits:
+                    if text[start - 1 : start] in ("", " ") and text[last + 1 : last + 2] in ("", " "):
+                        best[number] = 0, last + 1
+                    continue
                 # One window serves all hits that place the item within its edits of each other.
                 if abs(start - seen.get(number, -len(text))) <= item.edits or best.get(number, (1,))[0] == 0:
                     continue
@@ -116,14 +128,14 @@ class ItemSearch:
 def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[Item]]:
     """The items in blocks of about ``block_chars`` characters, so that memory stays bounded."""
     texts = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where(
-        F.col("item_id").isNotNull() & (F.length("text") >= MIN_ITEM_CHARS)
+        "item_id is not null and text is not null"
     )
     total = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = -(-total // block_chars)
     for block in range(blocks):
         rows = texts.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct().collect()
         items = [(r.item_id, normalised(r.text)) for r in rows]
-        yield [Item(i, t, len(t) // CHARS_PER_EDIT) for i, t in items if len(t) >= MIN_ITEM_CHARS]
+        yield [Item(i, t, allowed_edits(t)) for i, t in items if t.count(" ") + 1 >= MIN_ITEM_WORDS]
 
 
 def with_benchmark_hits(docs: DataFrame, benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
@@ -131,11 +143,14 @@ def with_benchmark_hits(docs: DataFrame, benchmark: DataFrame, block_chars: int
 
     A hit holds ``item_id``, ``edits`` (0 for an exact occurrence) and ``at``, the end of the
     best occurrence in the normalised text.  A text without a hit, or null, has an empty
-    list.  Benchmark rows without id or text, and items under ``MIN_ITEM_CHARS`` characters,
-    are not searched.  A column ``benchmark_hits`` in ``docs`` is replaced.
+    list.  Short items count only where they stand exactly; those under ``MIN_ITEM_WORDS``
+    words, and rows without id or text, are not searched.  A column ``benchmark_hits`` in
+    ``docs`` is replaced.
     """
     found = docs.withColumn("benchmark_hits", F.lit([]).cast(HITS))
-    for items in _blocks(benchmark, block_chars):
+    for number, items in enumerate(_blocks(benchmark, block_chars)):
+        if number:  # the searches of two blocks never share a task's memory
+            found = checkpointed(found)
         found = found.mapInArrow(_search(found.sparkSession.sparkContext.broadcast(items)), found.schema)
     return found
 

@@ -23,11 +23,15 @@ PACKED_WORDS = 100_000
 
 @dataclass(frozen=True)
 class LineLimits:
-    """A line is furniture from ``min_texts`` different texts of a host on, if these are also
-    ``min_share`` of the host's texts.  A document is depleted when less than ``min_kept`` of
-    its words stay."""
+    """A line is furniture from ``min_texts`` different texts of a host on.
+
+    Lines under ``chance_words`` words also repeat by chance, so they must stand in
+    ``min_share`` of the host's texts as well.  A document is depleted when less than
+    ``min_kept`` of its words stay.
+    """
 
     min_texts: int = 10
+    chance_words: int = 5
     min_share: float = 0.001
     min_kept: float = 0.5
 
@@ -105,40 +109,41 @@ def with_base_measures(docs: DataFrame, packed_words: int = PACKED_WORDS) -> Dat
 
 
 def _line_rows(docs: DataFrame) -> DataFrame:
-    """A row for each different line of a document: its hash, and the words it takes up there.
+    """A row for each line of a text: its hash and its number of words.
 
-    Lines are compared in lower case with single spaces.
+    Lines are compared in lower case with single spaces.  A repeated document row adds nothing.
     """
     runs = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"  # single spaces are left alone
-    lines = docs.select("row_id", "host", F.xxhash64("text").alias("content"), F.explode(F.split(F.lower("text"), "\n")).alias("raw"))
+    lines = docs.select("row_id", "host", "content", F.posexplode(F.split(F.lower("text"), "\n")).alias("at", "raw"))
     return (
         _computed_once(lines, line=F.trim(F.regexp_replace("raw", runs, " ")))
         .where("line != ''")
         .select(
-            "row_id", "host", "content",
+            "row_id", "host", "content", "at",
             F.xxhash64("line").alias("line"),
             (F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1).alias("words"),
         )
-        .groupBy("row_id", "host", "content", "line").agg(F.sum("words").alias("words"))
+        .distinct()
     )
 
 
 def furniture_words(docs: DataFrame, limits: LineLimits = LineLimits()) -> DataFrame:
-    """``row_id`` and ``removed_words`` of documents (``row_id``, ``host``, ``text``) with furniture.
+    """``row_id``, ``content`` and ``removed_words`` of documents with furniture.
 
-    Exact copies of a text count once, so a page that was crawled often is not furniture.
+    ``docs`` has ``row_id``, ``host``, ``text`` and ``content``, a hash of the text.  Exact
+    copies of a text count once, so a page that was crawled often is not furniture.
     """
     lines = checkpointed(_line_rows(docs))  # hashes only; the texts are read once
     texts = lines.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("host_texts"))
     common = (
-        lines.select("host", "line", "content").distinct().groupBy("host", "line").agg(F.count("*").alias("n"))
+        lines.select("host", "line", "words", "content").distinct().groupBy("host", "line", "words").agg(F.count("*").alias("n"))
         .where(F.col("n") >= limits.min_texts)
         .join(texts, "host")
-        .where(F.col("n") >= limits.min_share * F.col("host_texts"))
+        .where((F.col("words") >= limits.chance_words) | (F.col("n") >= limits.min_share * F.col("host_texts")))
     )
     return (
         lines.join(common.select("host", "line"), ["host", "line"], "left_semi")
-        .groupBy("row_id").agg(F.sum("words").alias("removed_words"))
+        .groupBy("row_id", "content").agg(F.sum("words").alias("removed_words"))
     )
 
 
@@ -147,17 +152,21 @@ def apply_quality_rules(docs: DataFrame, limits: LineLimits = LineLimits()) -> D
 
     ``base_failed`` is true for under 50 words or more than half of them repeating; ``kept``
     is false for these and for documents that lose too many words to furniture.  A null text
-    counts as empty and a null source is a host of its own.  Repeated rows share ``doc_id``
-    and are judged together.
+    counts as empty and a null source is a host of its own.  Repeated rows are judged alike,
+    and different texts that share a ``doc_id`` each on their own.
     """
     host = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
-    rows = docs.select(F.col("doc_id").cast("long"), host.alias("host"), F.col("text").cast("string"))
+    text = F.col("text").cast("string")
+    rows = docs.select(F.col("doc_id").cast("long"), host.alias("host"), text, F.xxhash64(text).alias("content"))
     removed = furniture_words(rows.withColumnRenamed("doc_id", "row_id"), limits)
     measured = with_base_measures(rows.drop("host"))
     depleted = F.coalesce("removed_words", F.lit(0)) > (1 - limits.min_kept) * F.col("n_words")
     return (
-        measured.join(removed, measured.doc_id == removed.row_id, "left").drop("row_id")
-        .withColumn("removed_words", F.coalesce("removed_words", F.lit(0)).cast("long"))
+        measured.join(removed.withColumnRenamed("row_id", "doc_id"), ["doc_id", "content"], "left")
         .withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
-        .withColumn("kept", ~F.col("base_failed") & ~depleted)
+        .select(
+            "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+            (~F.col("base_failed") & ~depleted).alias("kept"),
+            F.coalesce("removed_words", F.lit(0)).cast("long").alias("removed_words"),
+        )
     )

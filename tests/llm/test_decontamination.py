@@ -66,5 +66,10 @@ def test_odd_rows_and_blocks(spark):
         assert found.columns == [*docs.columns, "benchmark_hits"]
         hits = sorted((r.doc_id or 0, sorted((h.item_id, h.edits) for h in r.benchmark_hits)) for r in found.collect())
         assert hits == [(0, [(11, 0)]), (1, [(10, 0)]), (2, []), (3, []), (4, []), *[(5, [(10, 0), (11, 0)])] * 2]
+    brief = spark.createDataFrame([(20, "What is it?"), (21, "is it")], "item_id long, text string")
+    asked = ["so what  IS it? yes", "what is it?", "somewhat is it?", "what is it?no", "is it"]
+    texts = spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string")
+    short_hits = {r.doc_id: [(h.item_id, h.at) for h in r.benchmark_hits] for r in with_benchmark_hits(texts, brief).collect()}
+    assert short_hits == {0: [(20, 14)], 1: [(20, 11)], 2: [], 3: [], 4: []}
     assert with_benchmark_hits(docs, benchmark.limit(0)).where("size(benchmark_hits) > 0").isEmpty()
     assert with_benchmark_hits(docs.limit(0), benchmark).isEmpty()

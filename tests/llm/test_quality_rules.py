@@ -43,3 +43,19 @@ def test_common_lines_deplete_documents_of_one_host(spark):
     assert {r.doc_id for r in found.where("kept").collect()} == {*range(12, 28), *range(30, 60), 70}
     assert {r.doc_id for r in found.where("base_failed").collect()} == {71}
     assert apply_quality_rules(docs.limit(0)).isEmpty()
+
+
+def test_repeated_rows_and_large_hosts(spark):
+    body = lambda i, n: " ".join(f"w{i}x{k}" for k in range(n))
+    menu = " ".join(f"menu{k}" for k in range(30))
+    rows = [(i, f"{menu}\n{body(i, 70)}", "a") for i in range(12)] * 2  # 30 of 100 words are menu, in either row
+    rows += [(20 + i, f"{menu} too\n{body(i, 20)}\nshort line", "b") for i in range(12)]
+    rows += [(100 + i, f"{body(i, 60)}\nshort line", "b") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r.doc_id: r for r in apply_quality_rules(docs, LineLimits(min_texts=10, min_share=0.99)).collect()}
+    assert all(found[i].kept and found[i].removed_words == 30 for i in range(12))
+    # A long line in a small part of a large host is furniture; a short one must be nearly everywhere.
+    assert all(not found[20 + i].kept and found[20 + i].removed_words == 33 for i in range(12))
+    assert found[100].removed_words == 2
+    rarer = apply_quality_rules(docs.where("doc_id < 100 or doc_id > 450"), LineLimits(min_texts=10, min_share=1.1))
+    assert rarer.agg({"removed_words": "max"}).first()[0] == 31
