@@ -34,6 +34,8 @@ CHUNK_WORDS = 1_500_000
 # Size of the filter of frequent fingerprints, which every task gets: 2**27 bits are 16 MB.
 # When many are frequent it lets more rare runs through, which costs time and changes nothing.
 FILTER_BITS = 27
+# Counted phrases that a task holds to combine equal ones.
+HELD_ROWS = 1_000_000
 # Parts in which each language's best phrases are found before they are ranked together.
 RANK_PARTS = 64
 
@@ -160,10 +162,30 @@ def _equal_runs(at: np.ndarray, prints: np.ndarray, same_word: list[np.ndarray],
         at, prints = at[~same], prints[~same]
 
 
+def _combined(counts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The counts with equal phrases added up, as far as a task can hold them."""
+    held, rows = [], 0
+
+    def together() -> pa.Table:
+        sums = pa.Table.from_batches(held).group_by(["lang", "phrase", "size"]).aggregate([("n", "sum")])
+        return sums.rename_columns({"n_sum": "n"}).select(["lang", "phrase", "size", "n"]).combine_chunks()
+
+    for batch in counts:
+        held, rows = [*held, batch], rows + batch.num_rows
+        if rows > HELD_ROWS:
+            held = together().to_batches()
+            rows = sum(b.num_rows for b in held)
+            if rows > HELD_ROWS // 2:
+                yield from held
+                held, rows = [], 0
+    if held:
+        yield from together().to_batches(max_chunksize=100_000)
+
+
 def _phrases(frequent):
     """Counts runs with a frequent fingerprint by their text; size 0 stands for all words of a language."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits, languages = frequent.value, {}
         for chunk in _chunks(batches, languages, with_words=True):
             names = pa.array(list(languages), pa.string())
@@ -183,24 +205,26 @@ def _phrases(frequent):
                     phrase = pc.binary_join_element_wise(*words, pa.scalar(b" ", pa.large_binary()))
                     yield rows(chunk.language[first], phrase.cast(pa.large_string()).cast(pa.string()), size, n)
 
-    return run
+    return lambda batches: _combined(counted(batches))
 
 
 def phrase_counts(docs: DataFrame, min_count: int, filter_bits: int = FILTER_BITS) -> DataFrame:
-    """``lang``, ``phrase``, ``size`` and ``n`` of all runs of one to four words that occur ``min_count`` times.
+    """``lang``, ``phrase``, ``size`` and ``n`` of all runs of two to four words that occur ``min_count`` times.
 
-    A row of ``size`` 0 holds the number of all words of each language.
+    Their single words are there too, and a row of ``size`` 0 counts all words of a language.
     """
     share = docs.sparkSession.sparkContext.broadcast
     texts = docs.select(F.col("text").cast("string"), F.col("lang").cast("string"))
-    short = _frequent_prints(texts, lambda c: [_runs(c.hashes, c.joined, k)[1] for k in (1, 2)], min_count)
-    pairs = share(_filter(short, filter_bits))
+    pairs = _frequent_prints(texts, lambda chunk: [_runs(chunk.hashes, chunk.joined, 2)[1]], min_count)
+    known = share(_filter(pairs, filter_bits))
 
-    def longer(chunk: Chunk) -> list[np.ndarray]:
-        joined = _joined_by_frequent_pairs(chunk, pairs.value)
-        return [_runs(chunk.hashes, joined, k)[1] for k in range(3, LONGEST + 1)]
+    def others(chunk: Chunk) -> list[np.ndarray]:
+        joined = _joined_by_frequent_pairs(chunk, known.value)
+        # A word of a frequent pair is as frequent as the pair.
+        words = np.flatnonzero(joined | np.append(False, joined[:-1]))
+        return [_runs(chunk.hashes, joined, 1)[1][words], *[_runs(chunk.hashes, joined, k)[1] for k in range(3, LONGEST + 1)]]
 
-    frequent = short.union(_frequent_prints(texts, longer, min_count))
+    frequent = pairs.union(_frequent_prints(texts, others, min_count))
     found = texts.mapInArrow(_phrases(share(_filter(frequent, filter_bits))), "lang string, phrase string, size int, n long")
     counts = found.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
     return checkpointed(counts.where((F.col("n") >= min_count) | (F.col("size") == 0)))
