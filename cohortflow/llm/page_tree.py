@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -64,6 +65,9 @@ class PageTree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.nodes = [Node(-1, "page")]
         self.open = [_Open("page", 0)]
+        # Where in ``open`` the elements of each tag stand, and the walls among them.
+        self.places: dict[str, list[int]] = defaultdict(list)
+        self.walls: list[int] = []
         self.pieces: list[str] = []
         self.linked = self.links = 0
         self.feed(html or "")
@@ -93,26 +97,31 @@ class PageTree(HTMLParser):
         names = frozenset(PART_OF[w] for x in NAME_WORDS.findall(words) if (w := x.lower()) in PART_OF)
         mark = values.get("data-main")
         self.nodes.append(Node(self.open[-1].node, tag, names, main=None if mark is None else mark == "1"))
+        self.places[tag].append(len(self.open))
+        if tag in WALLS:
+            self.walls.append(len(self.open))
         self.open.append(_Open(tag, len(self.nodes) - 1, self.open[-1].unread or tag in UNREAD))
 
+    def _end_from(self, at: int) -> None:
+        while len(self.open) > at:
+            tag = self.open.pop().tag
+            self.places[tag].pop()
+            if tag in WALLS:
+                self.walls.pop()
+
     def _imply_ends(self, tag: str) -> None:
-        ends = ENDS.get(tag, frozenset()) | {"p"}
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at].tag in ends:
-                del self.open[at:]
-                return
-            if self.open[at].tag in WALLS:
-                return
+        """Ends the innermost element that this tag ends, if no wall stands inside it."""
+        last = max((self.places[end][-1] for end in (*ENDS.get(tag, ()), "p") if self.places[end]), default=0)
+        if last and last >= (self.walls[-1] if self.walls else 0):
+            self._end_from(last)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE:
             self.links = max(0, self.links - (tag == "a"))
             return
         self._end_block()
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at].tag == tag:
-                del self.open[at:]
-                return
+        if self.places[tag]:
+            self._end_from(self.places[tag][-1])
 
     def handle_data(self, data: str) -> None:
         if not self.open[-1].unread:

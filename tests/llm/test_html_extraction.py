@@ -58,3 +58,10 @@ def test_odd_pages(spark, model):
     assert [r.text for r in found.where("page_id < 3").collect()] == ["", ""]
     assert found.count() == 4
     assert with_main_text(pages.limit(0), model).isEmpty()
+
+
+def test_unclosed_elements_take_time_in_proportion():
+    # A parser that looks at all open elements for each new one would need hours.
+    tree = PageTree("<p>first<div>" + "<item>word " * 100_000 + "</div><p>last")
+    assert len(tree.nodes) == 200_000 + 6
+    assert tree.nodes[-1].text == "last" and tree.nodes[-1].parent == len(tree.nodes) - 2
