@@ -7,6 +7,7 @@ tables.  Every job reads its whole tables.
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,8 +94,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each document is to be read so that languages reach their target shares."""
-    return document_rates(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"), LANGUAGE_MIX)
+    """How often each document is to be read so that languages reach their target shares of the same total."""
+    how = replace(LANGUAGE_MIX, min_rate=0.0)
+    return document_rates(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"), how)
 
 
 def document_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
