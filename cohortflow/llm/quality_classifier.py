@@ -1,8 +1,8 @@
 """Document quality by co-training a text view and a metadata view.
 
 Two logistic classifiers see different sides of a document: its words, and what is known
-about it without reading it (source, language, length, line layout).  Each round, both
-label the unlabelled documents they are most sure of for the other one.  Their scores are
+about it without reading it (source, language, length, line layout).  Each round, both judge
+all unlabelled documents and label some that they are sure of for the other one.  Their scores are
 calibrated on labelled documents kept apart, added up and cut at a threshold that spares
 nearly all acceptable documents.
 """
@@ -12,31 +12,38 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortflow.llm.words import IS_SPACE, mixed, run_hashes, split_runs, text_bytes, text_slices
+from cohortflow.session import checkpointed
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+VIEWS = ("text", "meta")
+LEAST_ROWS = 5
+RARITY = 0.35  # how much more a rare feature counts: 0 not at all, 0.5 as if all were scaled alike
 
 
 @dataclass(frozen=True)
 class CoTraining:
     """How the classifiers are fitted.
 
-    ``labelled_rows`` and ``pool_rows`` bound what the fit gathers: that many labelled
-    documents and that many others, drawn by a hash of ``doc_id``.  Scoring reads all rows.
+    ``labelled_rows`` bounds the labelled documents that the fit gathers, and
+    ``exchanged_rows`` the pseudo-labels of either kind that a view takes over in a round.  Both
+    are drawn by a hash of ``doc_id``.  Judging and scoring read all rows.
     """
 
     labelled_rows: int = 10_000
-    pool_rows: int = 6_000
     rounds: int = 3
-    exchanged: float = 0.1  # share of the pool that each view labels in a round
+    round_steps: int = 60  # of the gradient, in a round and in the last fit
+    last_steps: int = 200
+    exchanged_rows: int = 300
     sure: float = 0.95  # least probability of a pseudo-label
     spared: float = 0.998  # share of acceptable held-out documents above the threshold
     feature_bits: int = 17
@@ -147,22 +154,30 @@ def _whole(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return data, bounds[:-1], bounds[1:]
 
 
-def fit_logistic(rows: Features, target: np.ndarray, size: int, steps: int = 60, decay: float = 1e-5) -> View:
-    """Logistic regression by accelerated gradient steps; both classes weigh the same."""
+def fit_logistic(rows: Features, target: np.ndarray, size: int, steps: int, decay: float = 1e-4) -> View:
+    """Logistic regression by accelerated gradient steps; both classes weigh the same.
+
+    A few telling words are lost among hundreds of common ones, so a feature counts more the
+    fewer rows have it.  Features of under ``LEAST_ROWS`` rows say nothing yet.
+    """
     share = target.mean()
     weight = np.where(target > 0.5, 0.5 / max(share, 1e-9), 0.5 / max(1 - share, 1e-9)) / len(target)
     at, scale = rows.rows, rows.scale
+    held_by = np.bincount(rows.ids, minlength=size)
+    rarity = np.where(held_by >= LEAST_ROWS, (len(target) / np.maximum(held_by, 1)) ** RARITY, 0.0)
+    norms = np.bincount(at, rarity[rows.ids] ** 2, len(target)) * scale**2
+    pace = 4 / max(float(norms.mean()), 1.0)
     w, b = np.zeros(size), 0.0
     ahead_w, ahead_b = w, b
     for step in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(rows.dot(ahead_w) + ahead_b, -30, 30)))
+        p = 1 / (1 + np.exp(-np.clip(rows.dot(ahead_w * rarity) + ahead_b, -30, 30)))
         error = weight * (p - target)
-        new_w = ahead_w - 4 * (np.bincount(rows.ids, (error * scale)[at], size) + decay * ahead_w)
-        new_b = ahead_b - 4 * error.sum()
+        new_w = ahead_w - pace * (rarity * np.bincount(rows.ids, (error * scale)[at], size) + decay * ahead_w)
+        new_b = ahead_b - pace * error.sum()
         pull = step / (step + 3)
         ahead_w, ahead_b = new_w + pull * (new_w - w), new_b + pull * (new_b - b)
         w, b = new_w, new_b
-    return View(w, b)
+    return View(w * rarity, b)
 
 
 def calibrated(view: View, rows: Features, target: np.ndarray) -> View:
@@ -190,35 +205,29 @@ class QualityModel:
         return self.text.score(text) + self.meta.score(meta) - self.prior
 
 
-def co_train(text: Features, meta: Features, target: np.ndarray, how: CoTraining) -> QualityModel:
-    """Fits both views.  ``target`` is 1 or 0, or NaN for rows of the unlabelled pool."""
-    size = 1 << how.feature_bits
-    labelled, pool = np.flatnonzero(~np.isnan(target)), np.flatnonzero(np.isnan(target))
-    # A quarter of either kind is held out, whatever the order of the ids.
-    held = np.sort(np.concatenate([np.flatnonzero(target == kind)[::4] for kind in (0, 1)]))
-    known = np.setdiff1d(labelled, held)
-    views = {"text": text, "meta": meta}
-    rows = dict.fromkeys(views, known)
-    says = dict.fromkeys(views, target[known])
-    fit = lambda name: fit_logistic(views[name].take(rows[name]), says[name], size)
-    models = {name: fit(name) for name in views}
-    for _ in range(how.rounds if len(pool) else 0):
-        new = {}
-        for name, other in (("text", "meta"), ("meta", "text")):
-            sure = calibrated(models[name], views[name].take(held), target[held])
-            p = 1 / (1 + np.exp(-np.clip(sure.score(views[name].take(pool)), -30, 30)))
-            best = np.argsort(-np.abs(p - 0.5), kind="stable")[: int(how.exchanged * len(pool))]
-            best = best[np.maximum(p[best], 1 - p[best]) >= how.sure]
-            new[other] = pool[best], np.round(p[best])
-        for name, (found, labels) in new.items():
-            fresh = ~np.isin(found, rows[name])
-            rows[name] = np.concatenate([rows[name], found[fresh]])
-            says[name] = np.concatenate([says[name], labels[fresh]])
-        models = {name: fit(name) for name in views}
-    models = {name: calibrated(m, views[name].take(held), target[held]) for name, m in models.items()}
-    share = np.clip(target[held].mean(), 1e-3, 1 - 1e-3)
-    model = QualityModel(models["text"], models["meta"], float(np.log(share / (1 - share))), 0.0, how.feature_bits)
-    good = model.score(text.take(held), meta.take(held))[target[held] > 0.5]
+def _odds_to_share(odds: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+
+
+class _Rows(NamedTuple):
+    """Documents gathered for a fit; ``target`` is 1 for acceptable ones and 0 for others."""
+
+    views: dict[str, Features]
+    target: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> _Rows:
+        return _Rows({name: view.take(chosen) for name, view in self.views.items()}, self.target[chosen])
+
+
+def _joined(a: Features, b: Features) -> Features:
+    return Features(np.concatenate([a.ids, b.ids]), np.concatenate([a.bounds, b.bounds[1:] + a.bounds[-1]]))
+
+
+def _model(views: dict[str, View], held: _Rows, how: CoTraining) -> QualityModel:
+    """Both calibrated views, with a threshold that spares nearly all acceptable held-out rows."""
+    share = np.clip(held.target.mean(), 1e-3, 1 - 1e-3)
+    model = QualityModel(views["text"], views["meta"], float(np.log(share / (1 - share))), 0.0, how.feature_bits)
+    good = model.score(*held.views.values())[held.target > 0.5]
     return replace(model, threshold=min(0.0, float(np.quantile(good, 1 - how.spared))))
 
 
@@ -227,49 +236,89 @@ def _documents(docs: DataFrame) -> DataFrame:
     return docs.select(*[F.col(c).cast(kinds.get(c, "string")) for c in COLUMNS])
 
 
-def _training_rows(docs: DataFrame, labels: DataFrame, how: CoTraining):
-    """Features and targets of the bounded samples, made on the executors."""
-    order = F.xxhash64("doc_id", F.lit(1))
+def _known_labels(labels: DataFrame) -> DataFrame:
+    """``doc_id`` and ``target`` of labelled documents; of several labels the worst counts."""
     target = F.when((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0), 1.0).when(
         F.col("quality").isNotNull(), 0.0
     )
-    known = (
+    return (
         labels.select(F.col("doc_id").cast("long"), target.alias("target"))
         .where("doc_id is not null and target is not null")
         .groupBy("doc_id").agg(F.min("target").alias("target"))
     )
-    ids = docs.select(F.col("doc_id").cast("long")).where("doc_id is not null").distinct()
-    labelled = known.join(ids, "doc_id", "left_semi").orderBy(order, "doc_id").limit(how.labelled_rows)
-    pool = ids.join(known, "doc_id", "left_anti").orderBy(order, "doc_id").limit(how.pool_rows)
-    chosen = labelled.unionByName(pool, allowMissingColumns=True)  # at most labelled_rows + pool_rows ids
-    bits = how.feature_bits
+
+
+def _all_features(docs: DataFrame, bits: int) -> DataFrame:
+    """``doc_id`` and both views of every document, written once for all rounds."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
                 lists = [pa.ListArray.from_arrays(pa.array(v.bounds, pa.int32()), pa.array(v.ids)) for v in features(part, bits)]
-                yield pa.record_batch([part.column("doc_id"), part.column("target"), *lists], names=["doc_id", "target", "text", "meta"])
+                yield pa.record_batch([part.column("doc_id"), *lists], names=["doc_id", *VIEWS])
 
-    rows = (
-        _documents(docs).join(F.broadcast(chosen), "doc_id").select(*COLUMNS, "target")
-        .mapInArrow(run, "doc_id long, target double, text array<int>, meta array<int>")
-        .toArrow().sort_by("doc_id").combine_chunks()
-    )
-    views = []
-    for name in ("text", "meta"):
-        lists = rows.column(name)
-        sizes = pc.list_value_length(lists).to_numpy()
-        views.append(Features(pc.list_flatten(lists).to_numpy(), np.concatenate(([0], np.cumsum(sizes))).astype(np.int64)))
-    return views[0], views[1], rows.column("target").to_numpy()
+    return checkpointed(_documents(docs).where("doc_id is not null").mapInArrow(run, "doc_id long, text array<int>, meta array<int>"))
+
+
+def _of_lists(lists: pa.Array) -> Features:
+    sizes = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
+    return Features(pc.list_flatten(lists).to_numpy(), np.concatenate(([0], np.cumsum(sizes))).astype(np.int64))
+
+
+def _gathered(rows: DataFrame, chosen: DataFrame) -> tuple[_Rows, pa.Table]:
+    """The features of ``chosen`` documents (``doc_id``, ``target`` and more), a bounded number."""
+    table = rows.join(F.broadcast(chosen), "doc_id").toArrow().sort_by("doc_id").combine_chunks()
+    lists = {name: _of_lists(table.column(name).combine_chunks()) for name in VIEWS}
+    return _Rows(lists, table.column("target").to_numpy()), table
+
+
+def _sure_labels(rows: DataFrame, views: dict[str, View], known: DataFrame, how: CoTraining) -> DataFrame:
+    """Pseudo-labels (``doc_id``, ``target``) of each view ``by``, out of all unlabelled documents."""
+    shared = rows.sparkSession.sparkContext.broadcast(views)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, view in shared.value.items():
+                p = _odds_to_share(view.score(_of_lists(batch.column(name))))
+                sure = np.flatnonzero(np.maximum(p, 1 - p) >= how.sure)
+                columns = [batch.column("doc_id").take(pa.array(sure)), pa.array(np.round(p[sure])), pa.array([name] * len(sure), pa.string())]
+                yield pa.record_batch(columns, names=["doc_id", "target", "by"])
+
+    order = Window.partitionBy("by", "target").orderBy(F.xxhash64("doc_id"), "doc_id")
+    found = rows.mapInArrow(run, "doc_id long, target double, by string").join(known, "doc_id", "left_anti")
+    return found.withColumn("place", F.row_number().over(order)).where(F.col("place") <= how.exchanged_rows).drop("place")
 
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame, how: CoTraining = CoTraining()) -> QualityModel | None:
     """The co-trained model, or None when the labels don't hold both kinds of documents."""
-    text, meta, target = _training_rows(docs, labels, how)
-    counts = [(target == kind).sum() for kind in (0, 1)]
-    if min(counts) < 8:
+    known = checkpointed(_known_labels(labels))
+    ids = docs.select(F.col("doc_id").cast("long")).where("doc_id is not null").distinct()
+    drawn = known.join(ids, "doc_id", "left_semi").orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id").limit(how.labelled_rows)
+    rows = _all_features(docs, how.feature_bits)
+    labelled, _ = _gathered(rows, drawn)
+    kinds = [np.flatnonzero(labelled.target == kind) for kind in (0, 1)]
+    if min(map(len, kinds)) < 8:
         return None
-    return co_train(text, meta, target, how)
+    # A quarter of either kind is held out, whatever the order of the ids.
+    out = np.sort(np.concatenate([kind[::4] for kind in kinds]))
+    held, taught = labelled.take(out), labelled.take(np.setdiff1d(np.arange(len(labelled.target)), out))
+    lessons = {name: (taught.views[name], taught.target) for name in VIEWS}
+
+    def fitted(steps: int) -> dict[str, View]:
+        views = {name: fit_logistic(*lesson, 1 << how.feature_bits, steps) for name, lesson in lessons.items()}
+        return {name: calibrated(view, held.views[name], held.target) for name, view in views.items()}
+
+    views, seen = fitted(how.round_steps), {name: np.empty(0, np.int64) for name in VIEWS}
+    for number in range(how.rounds):
+        new, table = _gathered(rows, _sure_labels(rows, views, known, how))
+        by, doc = np.array(table.column("by").to_pylist()), table.column("doc_id").to_numpy()
+        for name, other in (("text", "meta"), ("meta", "text")):
+            fresh = np.flatnonzero((by == name) & ~np.isin(doc, seen[other]))
+            more, (view, target) = new.take(fresh), lessons[other]
+            lessons[other] = _joined(view, more.views[other]), np.concatenate([target, more.target])
+            seen[other] = np.concatenate([seen[other], doc[fresh]])
+        views = fitted(how.round_steps if number + 1 < how.rounds else how.last_steps)
+    return _model(views, held, how)
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
@@ -289,7 +338,7 @@ def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
         for batch in batches:
             for part in text_slices(batch):
                 odds = model.score(*features(part, model.bits))
-                score = pa.array(1 / (1 + np.exp(-np.clip(odds, -30, 30))))
+                score = pa.array(_odds_to_share(odds))
                 columns = {c: part.column(c) for c in names} | {"quality_score": score, "accepted": pa.array(odds >= model.threshold)}
                 yield pa.record_batch(list(columns.values()), names=list(columns))
 
