@@ -1,10 +1,10 @@
 """Mines phrases of two to four words that stand together more often than their parts explain.
 
-Every run of words gets a Rabin-Karp fingerprint from prefix sums, and tasks count
-fingerprints instead of texts.  Runs of three and four words are counted only where all their
-pairs are frequent.  A last pass looks at the runs with a frequent fingerprint.  It keeps a
-pointer to the first occurrence of each, compares the others with it word by word and writes
-the phrase once, so counts are those of texts and a shared fingerprint does no harm.
+Every run of words gets a Rabin-Karp fingerprint from prefix sums.  What is shuffled and added
+up are fingerprints, each with a pointer to a document that holds the run.  Runs of three and
+four words count only where all their pairs are frequent.  A last pass over the texts writes
+out the frequent phrases, and only where their pointers lead.  Beside the fingerprint stands a
+check of the run's letters and lengths, which tells runs apart that share a fingerprint.
 """
 
 from __future__ import annotations
@@ -28,14 +28,13 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 LONGEST = 4
+CHECK_BASE = 0xC2B2AE3D27D4EB4F
 UNKNOWN_LANGUAGE = "und"
 # Words whose runs a task counts together before they are shuffled.
 CHUNK_WORDS = 1_500_000
 # Size of the filter of frequent fingerprints, which every task gets: 2**27 bits are 16 MB.
 # When many are frequent it lets more rare runs through, which costs time and changes nothing.
 FILTER_BITS = 27
-# Counted phrases that a task holds to combine equal ones.
-HELD_ROWS = 1_000_000
 # Parts in which each language's best phrases are found before they are ranked together.
 RANK_PARTS = 64
 
@@ -54,17 +53,19 @@ class Chunk(NamedTuple):
     """Words of many texts in a row."""
 
     hashes: np.ndarray  # of a word and its language
+    marks: np.ndarray  # a word's length, first, middle and last byte
+    document: np.ndarray  # doc_id, or -1
     joined: np.ndarray  # whether the next word belongs to the same piece
     language: np.ndarray  # number of the language
     words: pa.Array | None
 
 
-def _split(part: pa.RecordBatch, languages: dict[str, int], with_words: bool) -> Chunk:
+def _split(part: pa.RecordBatch, languages: dict[str, int], with_words: bool) -> Chunk | None:
     data, bounds = text_bytes(part.column("text"))
     data = LOWER[data]
-    if not len(data):
-        return Chunk(np.empty(0, np.uint64), np.empty(0, bool), np.empty(0, np.int64), pa.array([], pa.large_binary()))
-    starts, ends, first = split_runs(IN_WORD[data], bounds)
+    starts, ends, first = split_runs(IN_WORD[data], bounds) if len(data) else (bounds[:0],) * 3
+    if not len(starts):
+        return None
     text = np.repeat(np.arange(part.num_rows), np.diff(first))
     piece = np.cumsum(PIECE_ENDS[data])[starts] + text  # both only rise, so the sum changes with either
     named = pc.fill_null(part.column("lang"), UNKNOWN_LANGUAGE).dictionary_encode()
@@ -72,14 +73,22 @@ def _split(part: pa.RecordBatch, languages: dict[str, int], with_words: bool) ->
     salt = run_hashes(letters, edges[:-1], edges[1:])
     numbers = np.array([languages.setdefault(name, len(languages)) for name in named.dictionary.to_pylist()])
     of_text = named.indices.to_numpy()
+    sizes = (ends - starts).astype(np.uint64)
+    seen = [data[at].astype(np.uint64) << np.uint64(shift) for at, shift in ((starts, 0), ((starts + ends) // 2, 8), (ends - 1, 16))]
     words = None
-    if with_words and len(starts):
+    if with_words:
         # Words and the gaps between them take turns.
         edges = np.stack([starts, ends], axis=1).reshape(-1)
         buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
         words = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers).take(pa.array(np.arange(0, len(edges) - 1, 2)))
-    hashes = mixed(run_hashes(data, starts, ends) + salt[of_text][text])
-    return Chunk(hashes, np.append(piece[1:] == piece[:-1], False)[: len(starts)], numbers[of_text][text], words)
+    return Chunk(
+        mixed(run_hashes(data, starts, ends) + salt[of_text][text]),
+        sum(seen, sizes << np.uint64(24)),
+        pc.fill_null(part.column("doc_id"), -1).to_numpy()[text],
+        np.append(piece[1:] == piece[:-1], False),
+        numbers[of_text][text],
+        words,
+    )
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], languages: dict[str, int], with_words: bool = False) -> Iterator[Chunk]:
@@ -87,12 +96,11 @@ def _chunks(batches: Iterator[pa.RecordBatch], languages: dict[str, int], with_w
 
     def together() -> Chunk:
         words = pa.concat_arrays([c.words for c in held]) if with_words else None
-        return Chunk(*[np.concatenate([c[i] for c in held]) for i in range(3)], words)
+        return Chunk(*[np.concatenate(arrays) for arrays in zip(*[c[:-1] for c in held])], words)
 
     for batch in batches:
         for part in text_slices(batch):
-            chunk = _split(part, languages, with_words)
-            if len(chunk.hashes):
+            if chunk := _split(part, languages, with_words):
                 held, n = [*held, chunk], n + len(chunk.hashes)
             if n >= CHUNK_WORDS:
                 yield together()
@@ -110,10 +118,19 @@ def _runs(hashes: np.ndarray, joined: np.ndarray, size: int) -> tuple[np.ndarray
     return at, mixed(range_hashes(hashes, at, at + size, WORD_BASE) + np.uint64(size))
 
 
-def _passes(bits: np.ndarray, prints: np.ndarray) -> np.ndarray:
-    """Which fingerprints the filter lets through: all frequent ones and few others."""
-    slot = prints & np.uint64(64 * len(bits) - 1)
-    return (bits[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) != 0
+def _checks(chunk: Chunk, at: np.ndarray, size: int) -> np.ndarray:
+    return range_hashes(chunk.marks, at, at + size, CHECK_BASE).astype(np.uint32).view(np.int32)
+
+
+def _slots(value: np.ndarray, filter_bits: int) -> list[np.ndarray]:
+    """The two bits that stand for a value, from its lower and its upper half."""
+    return [(value >> np.uint64(shift)) & np.uint64((1 << filter_bits) - 1) for shift in (0, 32)]
+
+
+def _passes(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Which values the filter lets through: all that it was made from and few others."""
+    found = [(bits[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) for slot in _slots(values, len(bits).bit_length() + 5)]
+    return (found[0] & found[1]) != 0
 
 
 def _joined_by_frequent_pairs(chunk: Chunk, bits: np.ndarray) -> np.ndarray:
@@ -123,111 +140,104 @@ def _joined_by_frequent_pairs(chunk: Chunk, bits: np.ndarray) -> np.ndarray:
     return joined
 
 
-def _frequent_prints(texts: DataFrame, prints_of: Callable[[Chunk], list[np.ndarray]], min_count: int) -> DataFrame:
-    """The fingerprints that occur ``min_count`` times or more."""
+def _different(prints: np.ndarray, checks: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The first place of each different run and how often it occurs."""
+    at = np.arange(len(prints))
+    while len(at):
+        _, first, group = np.unique(prints[at], return_index=True, return_inverse=True)
+        first = at[first]
+        same = checks[at] == checks[first][group]
+        yield first, np.bincount(group[same], minlength=len(first))
+        at = at[~same]
+
+
+def _frequent_runs(texts: DataFrame, runs_of: Callable[[Chunk], Iterator[tuple[int, np.ndarray, np.ndarray]]], min_count: int) -> DataFrame:
+    """``print`` and ``check`` of the runs that occur ``min_count`` times, with ``n`` and the first ``document``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches, {}):
-            prints, n = np.unique(np.concatenate(prints_of(chunk)), return_counts=True)
-            yield pa.record_batch([pa.array(prints.view(np.int64)), pa.array(n.astype(np.int64))], names=["print", "n"])
+            for size, at, prints in runs_of(chunk):
+                checks = _checks(chunk, at, size)
+                for first, n in _different(prints, checks):
+                    columns = [prints[first].view(np.int64), checks[first], n.astype(np.int32), chunk.document[at[first]]]
+                    yield pa.record_batch([pa.array(c) for c in columns], names=["print", "check", "n", "document"])
 
     # The tasks have combined what they can, so rows go straight to their sums.
-    counted = texts.mapInArrow(run, "print long, n long").repartition("print").groupBy("print").agg(F.sum("n").alias("n"))
-    return checkpointed(counted.where(F.col("n") >= min_count).select("print"))
+    counted = texts.mapInArrow(run, "print long, check int, n int, document long").repartition("print").groupBy("print", "check")
+    sums = counted.agg(F.sum("n").alias("n"), F.min("document").alias("document"))
+    return checkpointed(sums.where(F.col("n") >= min_count))
 
 
-def _filter(prints: DataFrame, filter_bits: int) -> np.ndarray:
-    """A bit for each slot that a frequent fingerprint falls into; its size doesn't depend on the data."""
-    slot = F.col("print").bitwiseAND(F.lit((1 << filter_bits) - 1))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(F.lit(63)).cast("int"))
-    rows = prints.groupBy(F.shiftright(slot, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+def _filter(values: DataFrame, filter_bits: int) -> np.ndarray:
+    """Bits for each ``value``; their number doesn't depend on the data."""
+    low = lambda value: value.bitwiseAND(F.lit((1 << filter_bits) - 1))
+    slot = values.select(F.explode(F.array(low(F.col("value")), low(F.shiftrightunsigned("value", 32)))).alias("slot"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("slot").bitwiseAND(F.lit(63)).cast("int"))
+    rows = slot.groupBy(F.shiftright("slot", 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
     bits = np.zeros(1 << filter_bits - 6, np.uint64)
     bits[rows.column("word").to_numpy()] = rows.column("bits").to_numpy().view(np.uint64)
     return bits
 
 
-def _equal_runs(at: np.ndarray, prints: np.ndarray, same_word: list[np.ndarray], size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The first occurrence of each different run and how often it occurs.
+def _phrases(pairs, places):
+    """Writes out frequent phrases in the documents their pointers name, and counts all words.
 
-    Runs that share a fingerprint by chance differ from the first one and are grouped anew.
+    Rows of ``size`` 0 hold the number of words of a language in ``words``.
     """
-    while len(at):
-        _, first, group = np.unique(prints, return_index=True, return_inverse=True)
-        example = at[first][group]
-        same = np.ones(len(at), bool)
-        for i in range(size):
-            for numbers in same_word:
-                same &= numbers[at + i] == numbers[example + i]
-        yield at[first], np.bincount(group[same], minlength=len(first))
-        at, prints = at[~same], prints[~same]
-
-
-def _combined(counts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The counts with equal phrases added up, as far as a task can hold them."""
-    held, rows = [], 0
-
-    def together() -> pa.Table:
-        sums = pa.Table.from_batches(held).group_by(["lang", "phrase", "size"]).aggregate([("n", "sum")])
-        return sums.rename_columns({"n_sum": "n"}).select(["lang", "phrase", "size", "n"]).combine_chunks()
-
-    for batch in counts:
-        held, rows = [*held, batch], rows + batch.num_rows
-        if rows > HELD_ROWS:
-            held = together().to_batches()
-            rows = sum(b.num_rows for b in held)
-            if rows > HELD_ROWS // 2:
-                yield from held
-                held, rows = [], 0
-    if held:
-        yield from together().to_batches(max_chunksize=100_000)
-
-
-def _phrases(frequent):
-    """Counts runs with a frequent fingerprint by their text; size 0 stands for all words of a language."""
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, languages = frequent.value, {}
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        languages: dict[str, int] = {}
         for chunk in _chunks(batches, languages, with_words=True):
             names = pa.array(list(languages), pa.string())
-            rows = lambda language, phrase, size, n: pa.record_batch(
-                [names.take(pa.array(language)), phrase, pa.array(np.full(len(n), size, np.int32)), pa.array(n.astype(np.int64))],
-                names=["lang", "phrase", "size", "n"],
-            )
+
+            def rows(prints, checks, language, phrase, size, words) -> pa.RecordBatch:
+                n = len(language)
+                columns = [pa.array(prints), pa.array(checks), names.take(pa.array(language)), phrase, pa.array(np.full(n, size, np.int32)), pa.array(words)]
+                return pa.record_batch(columns, names=["print", "check", "lang", "phrase", "size", "words"])
+
             language, n = np.unique(chunk.language, return_counts=True)
-            yield rows(language, pa.array([""] * len(n)), 0, n)
-            same_word = [chunk.words.dictionary_encode().indices.to_numpy(), chunk.language]
-            pairs = _joined_by_frequent_pairs(chunk, bits)
+            none = np.zeros(len(n), np.int64)
+            yield rows(none, none.astype(np.int32), language, pa.array([""] * len(n), pa.string()), 0, n.astype(np.int64))
+            joined = _joined_by_frequent_pairs(chunk, pairs.value)
+            spot = (chunk.document ^ (chunk.document << 32)).view(np.uint64)
             for size in range(1, LONGEST + 1):
-                at, prints = _runs(chunk.hashes, pairs, size)
-                passed = _passes(bits, prints)
-                for first, n in _equal_runs(at[passed], prints[passed], same_word, size):
-                    words = [chunk.words.take(pa.array(first + i)) for i in range(size)]
-                    phrase = pc.binary_join_element_wise(*words, pa.scalar(b" ", pa.large_binary()))
-                    yield rows(chunk.language[first], phrase.cast(pa.large_string()).cast(pa.string()), size, n)
+                at, prints = _runs(chunk.hashes, joined, size)
+                here = _passes(places.value, prints ^ spot[at])
+                at, prints = at[here], prints[here]
+                checks = _checks(chunk, at, size)
+                for first, _ in _different(prints, checks):
+                    words = [chunk.words.take(pa.array(at[first] + i)) for i in range(size)]
+                    phrase = pc.binary_join_element_wise(*words, pa.scalar(b" ", pa.large_binary())).cast(pa.large_string()).cast(pa.string())
+                    yield rows(prints[first].view(np.int64), checks[first], chunk.language[at[first]], phrase, size, np.zeros(len(first), np.int64))
 
-    return lambda batches: _combined(counted(batches))
+    return run
 
 
 def phrase_counts(docs: DataFrame, min_count: int, filter_bits: int = FILTER_BITS) -> DataFrame:
-    """``lang``, ``phrase``, ``size`` and ``n`` of all runs of two to four words that occur ``min_count`` times.
+    """``lang``, ``phrase``, ``size`` and ``n`` of all runs of one to four words that occur ``min_count`` times.
 
-    Their single words are there too, and a row of ``size`` 0 counts all words of a language.
+    A row of ``size`` 0 counts all words of a language.
     """
     share = docs.sparkSession.sparkContext.broadcast
-    texts = docs.select(F.col("text").cast("string"), F.col("lang").cast("string"))
-    pairs = _frequent_prints(texts, lambda chunk: [_runs(chunk.hashes, chunk.joined, 2)[1]], min_count)
-    known = share(_filter(pairs, filter_bits))
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col("lang").cast("string"))
+    pairs = _frequent_runs(texts, lambda chunk: [(2, *_runs(chunk.hashes, chunk.joined, 2))], min_count)
+    known = share(_filter(pairs.select(F.col("print").alias("value")), filter_bits))
 
-    def others(chunk: Chunk) -> list[np.ndarray]:
+    def others(chunk: Chunk) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         joined = _joined_by_frequent_pairs(chunk, known.value)
-        # A word of a frequent pair is as frequent as the pair.
-        words = np.flatnonzero(joined | np.append(False, joined[:-1]))
-        return [_runs(chunk.hashes, joined, 1)[1][words], *[_runs(chunk.hashes, joined, k)[1] for k in range(3, LONGEST + 1)]]
-
-    frequent = pairs.union(_frequent_prints(texts, others, min_count))
-    found = texts.mapInArrow(_phrases(share(_filter(frequent, filter_bits))), "lang string, phrase string, size int, n long")
-    counts = found.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
-    return checkpointed(counts.where((F.col("n") >= min_count) | (F.col("size") == 0)))
+        for size in (1, *range(3, LONGEST + 1)):
+            yield size, *_runs(chunk.hashes, joined, size)
+
+    frequent = pairs.union(_frequent_runs(texts, others, min_count))
+    # A bit for each pair of a run and the document that its pointer names.
+    spot = F.col("document").bitwiseXOR(F.call_function("shiftleft", F.col("document"), F.lit(32)))
+    places = share(_filter(frequent.select(F.col("print").bitwiseXOR(spot).alias("value")), filter_bits))
+    found = checkpointed(
+        texts.mapInArrow(_phrases(known, places), "print long, check int, lang string, phrase string, size int, words long")
+    )
+    written = found.where("size > 0").groupBy("print", "check").agg(F.min(F.struct("lang", "phrase", "size")).alias("run"))
+    totals = found.where("size = 0").groupBy("lang", "phrase", "size").agg(F.sum("words").alias("n"))
+    return checkpointed(written.join(frequent, ["print", "check"]).select("run.*", "n").union(totals))
 
 
 def _words_between(start, end):

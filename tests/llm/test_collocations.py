@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 
 from cohortflow.llm import collocations
-from cohortflow.llm.collocations import PhraseLimits, _equal_runs, mine_phrases
+from cohortflow.llm.collocations import PhraseLimits, _different, mine_phrases
 
 CAPITALS = {c: c + 32 for c in range(65, 91)}
 
@@ -39,7 +39,7 @@ def test_phrases_match_a_plain_count(spark, monkeypatch):
     text = lambda: " ".join(rng.choice(phrases if rng.random() < 0.4 else words) + rng.choice(["", "", "", ",", "\n"]) for _ in range(40))
     docs = [(text(), rng.choice(["en", "en", "fr", None, "und", ""])) for _ in range(150)]
     docs += [(None, "en"), ("", None), (" ,.", "de"), ("long text " * 20_000, "en"), docs[0], docs[0]]
-    table = spark.createDataFrame([(t, lang, 1, "x") for t, lang in docs], "text string, lang string, n int, phrase string")
+    table = spark.createDataFrame([(i % 100 if i % 7 else None, t, lang, 1, "x") for i, (t, lang) in enumerate(docs)], "doc_id long, text string, lang string, n int, phrase string")
     monkeypatch.setattr(collocations, "CHUNK_WORDS", 500)
     expected = plain_phrases(docs, 5, 40)
     assert len({r[0] for r in expected}) == 4
@@ -52,7 +52,5 @@ def test_phrases_match_a_plain_count(spark, monkeypatch):
 
 
 def test_runs_with_one_fingerprint_are_told_apart():
-    words = np.array([1, 2, 1, 2, 3, 4, 1, 2, 3, 4, 9])
-    at = np.array([0, 2, 4, 6, 8])
-    groups = [dict(zip(first.tolist(), n.tolist())) for first, n in _equal_runs(at, np.zeros(5, np.uint64), [words], 2)]
-    assert groups == [{0: 3}, {4: 2}]
+    groups = [dict(zip(first.tolist(), n.tolist())) for first, n in _different(np.zeros(5, np.uint64), np.array([12, 12, 34, 12, 34]))]
+    assert groups == [{0: 3}, {2: 2}]
