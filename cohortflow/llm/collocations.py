@@ -31,7 +31,7 @@ LONGEST = 4
 CHECK_BASE = 0xC2B2AE3D27D4EB4F
 UNKNOWN_LANGUAGE = "und"
 # Words whose runs a task counts together before they are shuffled.
-CHUNK_WORDS = 1_500_000
+CHUNK_WORDS = 1_000_000
 # Size of the filter of frequent fingerprints, which every task gets: 2**27 bits are 16 MB.
 # When many are frequent it lets more rare runs through, which costs time and changes nothing.
 FILTER_BITS = 27
