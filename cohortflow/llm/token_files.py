@@ -12,90 +12,123 @@ end position of each document; then for each plane its zeros, its counts and its
 from __future__ import annotations
 
 import os
-import re
 import uuid
 import zlib
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from cohortflow.llm.words import text_bytes, text_slices
 from cohortflow.session import checkpointed, new_run_dir
 
 MAGIC = b"TOKWAVE1"
 END_ID = 0
-# Ids in one file at most, unless a single document has more.
+# Ids in one file at most, unless a single slice of texts has more.
 FILE_IDS = 4_000_000
 BLOCK_BITS = 512
 # Tasks that read files back, at most; each reads its files one after another.
 READ_TASKS = 10_000
 FILES_SCHEMA = "partition long, part long, path string, n_ids long"
 
-SPACE = "\t-\r \x85\xa0  -     　"
-LATIN = "A-Za-z0-9\xc0-\xd6\xd8-\xf6\xf8-\xff"
-MARKS = r"!-/:-@\[-`{-~"
-# Units that a byte-level tokenizer with word splitting never joins: white space goes with
-# what follows it, and a plain word ends where a punctuation mark begins.
-UNITS = re.compile(f"[{SPACE}]*(?:[{LATIN}]+(?![^{SPACE}{MARKS}])|[^{SPACE}]+)|[{SPACE}]+")
-
-
-# A word that the tokenizer's splitter leaves whole goes straight to the merges.
-WHOLE = re.compile(" ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+")
-
-
-def _byte_letters() -> dict[int, str]:
-    """The printable character by which byte-level vocabularies write each byte."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in plain]
-    return {b: chr(b) for b in plain} | {b: chr(256 + k) for k, b in enumerate(others)}
+# Kinds of bytes: the space and the line feed; ASCII letters and marks; bytes that begin another
+# character which is not white space; and, as 0, all the rest.
+SPACE, LINE, LETTER, MARK, OTHER = range(1, 6)
+KINDS = np.zeros(256, np.uint8)
+KINDS[33:127], KINDS[32], KINDS[10], KINDS[0xC3:0xE0], KINDS[0xE4:0xF5] = MARK, SPACE, LINE, OTHER, OTHER
+KINDS[48:58] = OTHER
+KINDS[65:91] = KINDS[97:123] = LETTER
+# Kinds between which a byte-level tokenizer with word splitting never joins anything.  A space
+# before a word belongs to the word.
+CUTS = np.zeros((6, 6), bool)
+CUTS[LETTER, [MARK, SPACE, LINE]] = CUTS[[MARK, OTHER], LINE] = CUTS[LINE, [LETTER, MARK, OTHER]] = True
+# How byte-level vocabularies write a space.
+SPACE_LETTER = "\u0120"
 
 
 class UnitEncoder:
-    """Encodes texts with a tokenizers file, and remembers the ids of the units it met."""
+    """Encodes texts with a tokenizers file, and remembers the ids of the units it met.
+
+    Units are mostly words with the space before them, and the marks that follow.
+    """
 
-    CACHE_UNITS = 800_000
-    BATCH_UNITS = 4_000
+    CACHE_UNITS = 1_000_000
+    JOINED_UNITS = 1_000
 
     def __init__(self, tokenizer_json: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark fills the cores with tasks
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.merges = self.tokenizer.model.tokenize
-        self.letters = _byte_letters()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
-
-    def _word_ids(self, word: str) -> bytes:
-        if word.isascii():
-            letters = word.replace(" ", self.letters[32])
-        else:
-            letters = word.encode().decode("latin-1").translate(self.letters)
-        return array("I", [token.id for token in self.merges(letters)]).tobytes()
-
-    def _learn(self, units: list[str]) -> None:
-        for at in range(0, len(units), self.BATCH_UNITS):
-            some = units[at : at + self.BATCH_UNITS]
-            found = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            self.known.update(zip(some, [array("I", x.ids).tobytes() for x in found]))
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text, as the library gives them for the whole text."""
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.after_space = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.after_space[[i for token, i in vocabulary.items() if token.startswith(SPACE_LETTER)]] = True
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[bytes, int] = {}
+        self.ids = [np.empty(0, np.uint32)]  # of all known units, one after another
+        self.sizes = [np.empty(0, np.int64)]
+
+    def _encoded(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, units: list[bytes]) -> None:
+        """Adds new units.  Those with one space, at their start, are encoded many in a text:
+        each of them begins where an id stands for something after a space."""
+        alone = lambda u: len(u) > 1 and u[0] == 32 and KINDS[u[1]] >= LETTER and u.count(b" ") == 1
+        single, others = [u for u in units if alone(u)], [u for u in units if not alone(u)]
+        for at in range(0, len(single), self.JOINED_UNITS):
+            some = single[at : at + self.JOINED_UNITS]
+            ids = self._encoded([b"".join(some).decode()])[0]
+            starts = np.flatnonzero(self.after_space[ids])
+            self._keep(some, ids, np.diff(np.append(starts, len(ids))))
+        if others:
+            found = self._encoded([u.decode() for u in others])
+            self._keep(others, np.concatenate(found), np.array([len(x) for x in found]))
+
+    def _keep(self, units: list[bytes], ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.known.update(zip(units, range(len(self.known), len(self.known) + len(units))))
+        self.ids.append(ids)
+        self.sizes.append(sizes)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, as the library gives them for each whole text, and their numbers."""
         if len(self.known) > self.CACHE_UNITS:
-            self.known.clear()
+            self._forget()
+        data, bounds = text_bytes(texts)
+        if not len(data):
+            return np.empty(0, np.uint32), np.zeros(len(texts), np.int64)
+        kinds = KINDS[data]
+        cut = np.zeros(len(data) + 1, bool)
+        cut[1:-1] = CUTS.reshape(-1)[kinds[:-1] * np.uint8(6) + kinds[1:]]
+        # Before the last space of several, and before one after any other character.
+        cut[: len(data) - 1] |= (data[:-1] == 32) & (kinds[1:] >= LETTER)
         # A text that spells out a special token is encoded in one piece.
-        units = [[t] if any(s in t for s in self.special) else UNITS.findall(t) for t in texts]
-        new = {u for text in units for u in text} - self.known.keys()
-        words = {u: self._word_ids(u) for u in new if WHOLE.fullmatch(u)}
-        self.known.update(words)
-        self._learn([u for u in new if u not in words])
-        get = self.known.__getitem__
-        return [np.frombuffer(b"".join(map(get, text)), "<u4") for text in units]
+        for token in self.special:
+            for row in np.flatnonzero(pc.fill_null(pc.match_substring(texts, token), False).to_numpy(zero_copy_only=False)):
+                cut[bounds[row] : bounds[row + 1]] = False
+        cut[bounds] = True
+        edges = np.flatnonzero(cut)
+        units = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)]).dictionary_encode()
+        different = units.dictionary.to_pylist()
+        numbers = [self.known.get(u, -1) for u in different]
+        self._learn([u for u, number in zip(different, numbers) if number < 0])
+        self.ids, self.sizes = [np.concatenate(self.ids)], [np.concatenate(self.sizes)]
+        known, sizes = self.ids[0], self.sizes[0]
+        numbers = [self.known[u] if number < 0 else number for u, number in zip(different, numbers)]
+        number = np.array(numbers)[units.indices.to_numpy()]
+        first = (np.cumsum(sizes) - sizes)[number]
+        size = sizes[number]
+        ends = np.cumsum(size)
+        ids = known[np.repeat(first - ends + size, size) + np.arange(ends[-1])]
+        return ids, np.diff(np.append(0, ends)[np.searchsorted(edges, bounds)])
 
 
 @lru_cache(maxsize=1)
@@ -231,31 +264,30 @@ def _writer(tokenizer, folder: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = unit_encoder(tokenizer.value)
         partition, part = TaskContext.get().partitionId(), 0
-        docs: list[int] = []
+        docs: list[np.ndarray] = []
         held: list[np.ndarray] = []
+        sizes: list[np.ndarray] = []
 
         def flush() -> pa.RecordBatch:
             nonlocal part
             ids = np.concatenate(held)
             name = f"tokens-{partition:06d}-{part:06d}.wave"
-            path = save(folder, name, wavelet_file(np.array(docs, np.int64), np.cumsum([len(x) for x in held]), ids))
+            path = save(folder, name, wavelet_file(np.concatenate(docs), np.cumsum(np.concatenate(sizes)), ids))
             row = pa.RecordBatch.from_pylist([{"partition": partition, "part": part, "path": path, "n_ids": len(ids)}])
             part += 1
-            docs.clear()
-            held.clear()
+            for kept in (docs, held, sizes):
+                kept.clear()
             return row
 
-        size = 0
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                rows = batch.slice(at, 256)
-                for doc, ids in zip(rows.column(0).to_pylist(), encoder.encode([t or "" for t in rows.column(1).to_pylist()])):
-                    if held and size + len(ids) + 1 > FILE_IDS:
-                        yield flush()
-                        size = 0
-                    docs.append(doc)
-                    held.append(np.append(ids, np.uint32(END_ID)))
-                    size += len(ids) + 1
+            for rows in text_slices(batch):
+                ids, n = encoder.encode(rows.column("text"))
+                ids = np.insert(ids, np.cumsum(n), END_ID)
+                if held and sum(map(len, held)) + len(ids) > FILE_IDS:
+                    yield flush()
+                docs.append(rows.column("doc_id").to_numpy())
+                held.append(ids)
+                sizes.append(n + 1)
         if held:
             yield flush()
 

@@ -3,6 +3,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -35,7 +36,11 @@ def test_units_give_the_ids_of_the_whole_text(tokenizer_json):
     signs = "aébZ1²_.'!%-s \n\t \u2003\xa0\u2028\x1c…ñ日é<|"
     texts = TEXTS + ["".join(rng.choices(signs, k=rng.randrange(1, 40))) for _ in range(3000)]
     whole = Tokenizer.from_str(tokenizer_json)
-    for text, ids in zip(texts, UnitEncoder(tokenizer_json).encode(texts)):
+    encoder = UnitEncoder(tokenizer_json)
+    found, sizes = encoder.encode(pa.array(texts))
+    for again in (found, encoder.encode(pa.array(texts))[0]):  # new units, then known ones
+        assert len(again) == sum(sizes)
+    for text, ids in zip(texts, np.split(found, np.cumsum(sizes)[:-1])):
         assert ids.tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
 
 
