@@ -108,8 +108,10 @@ class UnitEncoder:
         kinds = KINDS[data]
         cut = np.zeros(len(data) + 1, bool)
         cut[1:-1] = CUTS.reshape(-1)[kinds[:-1] * np.uint8(6) + kinds[1:]]
-        # Before the last space of several, and before one after any other character.
-        cut[: len(data) - 1] |= (data[:-1] == 32) & (kinds[1:] >= LETTER)
+        # The last white space before a word, not at a text's end, stands apart from that before it.
+        before_word = np.append(kinds[1:] >= LETTER, False)
+        before_word[np.maximum(bounds[1:], 1) - 1] = False
+        cut[:-1] |= ((data == 32) | (data == 10)) & before_word
         # A text that spells out a special token is encoded in one piece.
         for token in self.special:
             for row in np.flatnonzero(pc.fill_null(pc.match_substring(texts, token), False).to_numpy(zero_copy_only=False)):
