@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortflow.llm.filters import FILTER_BITS, filter_of, passes
 from cohortflow.llm.words import WORD_BASE, mixed, range_hashes, run_hashes, split_runs, text_bytes, text_slices
 from cohortflow.session import checkpointed
 
@@ -32,9 +33,6 @@ CHECK_BASE = 0xC2B2AE3D27D4EB4F
 UNKNOWN_LANGUAGE = "und"
 # Words whose runs a task counts together before they are shuffled.
 CHUNK_WORDS = 1_000_000
-# Size of the filter of frequent fingerprints, which every task gets: 2**27 bits are 16 MB.
-# When many are frequent it lets more rare runs through, which costs time and changes nothing.
-FILTER_BITS = 27
 # Parts in which each language's best phrases are found before they are ranked together.
 RANK_PARTS = 64
 
@@ -122,21 +120,10 @@ def _checks(chunk: Chunk, at: np.ndarray, size: int) -> np.ndarray:
     return range_hashes(chunk.marks, at, at + size, CHECK_BASE).astype(np.uint32).view(np.int32)
 
 
-def _slots(value: np.ndarray, filter_bits: int) -> list[np.ndarray]:
-    """The two bits that stand for a value, from its lower and its upper half."""
-    return [(value >> np.uint64(shift)) & np.uint64((1 << filter_bits) - 1) for shift in (0, 32)]
-
-
-def _passes(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Which values the filter lets through: all that it was made from and few others."""
-    found = [(bits[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) for slot in _slots(values, len(bits).bit_length() + 5)]
-    return (found[0] & found[1]) != 0
-
-
 def _joined_by_frequent_pairs(chunk: Chunk, bits: np.ndarray) -> np.ndarray:
     at, prints = _runs(chunk.hashes, chunk.joined, 2)
     joined = np.zeros(len(chunk.hashes), bool)
-    joined[at[_passes(bits, prints)]] = True
+    joined[at[passes(bits, prints)]] = True
     return joined
 
 
@@ -168,17 +155,6 @@ def _frequent_runs(texts: DataFrame, runs_of: Callable[[Chunk], Iterator[tuple[i
     return checkpointed(sums.where(F.col("n") >= min_count))
 
 
-def _filter(values: DataFrame, filter_bits: int) -> np.ndarray:
-    """Bits for each ``value``; their number doesn't depend on the data."""
-    low = lambda value: value.bitwiseAND(F.lit((1 << filter_bits) - 1))
-    slot = values.select(F.explode(F.array(low(F.col("value")), low(F.shiftrightunsigned("value", 32)))).alias("slot"))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("slot").bitwiseAND(F.lit(63)).cast("int"))
-    rows = slot.groupBy(F.shiftright("slot", 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    bits = np.zeros(1 << filter_bits - 6, np.uint64)
-    bits[rows.column("word").to_numpy()] = rows.column("bits").to_numpy().view(np.uint64)
-    return bits
-
-
 def _phrases(pairs, places):
     """Writes out frequent phrases in the documents their pointers name, and counts all words.
 
@@ -202,7 +178,7 @@ def _phrases(pairs, places):
             spot = (chunk.document ^ (chunk.document << 32)).view(np.uint64)
             for size in range(1, LONGEST + 1):
                 at, prints = _runs(chunk.hashes, joined, size)
-                here = _passes(places.value, prints ^ spot[at])
+                here = passes(places.value, prints ^ spot[at])
                 at, prints = at[here], prints[here]
                 checks = _checks(chunk, at, size)
                 for first, _ in _different(prints, checks):
@@ -221,7 +197,7 @@ def phrase_counts(docs: DataFrame, min_count: int, filter_bits: int = FILTER_BIT
     share = docs.sparkSession.sparkContext.broadcast
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col("lang").cast("string"))
     pairs = _frequent_runs(texts, lambda chunk: [(2, *_runs(chunk.hashes, chunk.joined, 2))], min_count)
-    known = share(_filter(pairs.select(F.col("print").alias("value")), filter_bits))
+    known = share(filter_of(pairs.select(F.col("print").alias("value")), filter_bits))
 
     def others(chunk: Chunk) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         joined = _joined_by_frequent_pairs(chunk, known.value)
@@ -231,7 +207,7 @@ def phrase_counts(docs: DataFrame, min_count: int, filter_bits: int = FILTER_BIT
     frequent = pairs.union(_frequent_runs(texts, others, min_count))
     # A bit for each pair of a run and the document that its pointer names.
     spot = F.col("document").bitwiseXOR(F.call_function("shiftleft", F.col("document"), F.lit(32)))
-    places = share(_filter(frequent.select(F.col("print").bitwiseXOR(spot).alias("value")), filter_bits))
+    places = share(filter_of(frequent.select(F.col("print").bitwiseXOR(spot).alias("value")), filter_bits))
     found = checkpointed(
         texts.mapInArrow(_phrases(known, places), "print long, check int, lang string, phrase string, size int, words long")
     )

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortflow.llm.filters import filter_of, passes
 from cohortflow.llm.words import IS_SPACE, WORD_BASE, mixed, range_hashes, run_hashes, split_runs, text_bytes, text_slices
 from cohortflow.session import checkpointed
 
@@ -121,7 +122,7 @@ def allowed_edits(n: int) -> int:
     return max(1, n // WORDS_PER_EDIT)
 
 
-def within_edits(a: list[bytes], b: list[bytes], most: int) -> bool:
+def within_edits(a: list, b: list, most: int) -> bool:
     """Whether at most ``most`` words inserted, deleted or replaced turn ``a`` into ``b``.
 
     For each shift between the two, keeps how far in ``a`` so many edits lead.
@@ -142,24 +143,52 @@ def within_edits(a: list[bytes], b: list[bytes], most: int) -> bool:
     return False
 
 
+def _spots(content: np.ndarray, doc_ids: np.ndarray, lines: np.ndarray) -> np.ndarray:
+    """One value for a line's content and the place where it stands."""
+    return content ^ (doc_ids ^ (doc_ids << 32) ^ (lines << 16)).view(np.uint64)
+
+
+def _words_at(places):
+    """``content`` and word hashes of the lines that stand at the given places."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch):
+                words, starts, text, line = _words_by_line(part.column("text"))
+                if not len(starts):
+                    continue
+                ends = np.append(starts[1:], len(words))
+                content = _line_hashes(words, starts, ends)
+                here = np.flatnonzero(passes(places.value, _spots(content, part.column("doc_id").to_numpy()[text], line.astype(np.int64))))
+                sizes = (ends - starts)[here]
+                upto = np.cumsum(sizes)
+                at = np.repeat(starts[here] - upto + sizes, sizes) + np.arange(upto[-1] if len(upto) else 0)
+                lists = pa.ListArray.from_arrays(pa.array(np.append(0, upto).astype(np.int32)), pa.array(words[at].view(np.int64)))
+                yield pa.record_batch([pa.array(content[here].view(np.int64)), lists], names=["content", "words"])
+
+    return run
+
+
 def _checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        near = []
-        for pair in zip(batch.column("words").to_pylist(), batch.column("earlier_words").to_pylist()):
-            a, b = (x.encode().split() for x in pair)
-            near.append(within_edits(a, b, allowed_edits(max(len(a), len(b)))))
+        pairs = zip(batch.column("words").to_pylist(), batch.column("earlier_words").to_pylist())
+        near = [within_edits(a, b, allowed_edits(max(len(a), len(b)))) for a, b in pairs]
         yield batch.select(["content"]).filter(pa.array(near, pa.bool_()))
 
 
 def _near(pairs: DataFrame, texts: DataFrame, distinct: DataFrame) -> DataFrame:
-    """``content`` of the lines in ``pairs`` that are near their ``earlier`` line."""
+    """``content`` of the lines in ``pairs`` that are near their ``earlier`` line.
+
+    Their words are read where each line stands first; no text is shuffled.
+    """
     pairs = checkpointed(pairs.distinct())
     ids = pairs.select("content").union(pairs.select("earlier")).distinct()
-    place = F.struct("content", "line")
-    wanted = distinct.join(ids, "content", "left_semi").groupBy("doc_id").agg(F.collect_list(place).alias("wanted"))
-    line = F.explode(F.transform("wanted", lambda i: F.struct(i.content.alias("content"), F.get("lines", i.line.cast("int")).alias("words"))))
-    rows = texts.join(wanted, "doc_id").select("wanted", F.explode(F.array(F.struct(F.split("text", "\n").alias("lines")))).alias("made"))
-    words = checkpointed(rows.select("wanted", "made.lines").select(line.alias("found")).select("found.*").where("words is not null"))
+    shifted = lambda column, by: F.call_function("shiftleft", F.col(column), F.lit(by))
+    place = F.col("doc_id").bitwiseXOR(shifted("doc_id", 32)).bitwiseXOR(shifted("line", 16))
+    spots = distinct.join(ids, "content", "left_semi").select(F.col("content").bitwiseXOR(place).alias("value"))
+    places = texts.sparkSession.sparkContext.broadcast(filter_of(spots))
+    words = texts.mapInArrow(_words_at(places), "content long, words array<long>")
+    words = checkpointed(words.join(ids, "content", "left_semi").dropDuplicates(["content"]))
     both = pairs.join(words, "content").join(words.toDF("earlier", "earlier_words"), "earlier")
     return checkpointed(both.select("content", "words", "earlier_words").mapInArrow(_checked, "content long").distinct())
 
