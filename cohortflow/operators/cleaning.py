@@ -247,32 +247,41 @@ def _sentinels_for(column: str, cfg: ModelConfig) -> tuple[str, ...]:
     return ()
 
 
+def with_bad_dates(
+    records: DataFrame, columns: Sequence[str] = QUARANTINE_COLUMNS, cfg: ModelConfig = DEFAULT
+) -> DataFrame:
+    """The records with bad date fields blanked and listed in ``bad_dates``.
+
+    A field is bad if its text is neither blank, a date nor an allowed sentinel.  The list
+    comes out of a generator, so each field is checked once however often it is used.
+    """
+    entries = [
+        F.when(
+            is_bad_date_text(F.col(c), _sentinels_for(c, cfg)),
+            F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")),
+        )
+        for c in columns
+    ]
+    listed = records.select("*", F.explode(F.array(F.array_compact(F.array(*entries)))).alias("bad_dates"))
+
+    def kept(column: str) -> Column:
+        return F.when(F.exists("bad_dates", lambda bad: bad["column_name"] == column), F.lit("")).otherwise(F.col(column))
+
+    return listed.withColumns({c: kept(c) for c in columns})
+
+
 def quarantine_bad_dates(
     records: DataFrame, columns: Sequence[str] = QUARANTINE_COLUMNS, cfg: ModelConfig = DEFAULT
 ) -> DataFrame:
-    """One row per record and date field whose text is neither blank, a date nor an
-    allowed sentinel.  A generator over the row's fields: no shuffle."""
-    entries = F.array(
-        *[
-            F.when(
-                is_bad_date_text(F.col(c), _sentinels_for(c, cfg)),
-                F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")),
-            )
-            for c in columns
-        ]
-    )
-    return (
-        records.select("record_id", "source_year", F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("bad"))
-        .select("record_id", "source_year", "bad.column_name", "bad.value")
-    )
+    """One row per record and bad date field, with its text; no shuffle."""
+    return with_bad_dates(records, columns, cfg).select("record_id", "source_year", F.inline("bad_dates"))
 
 
 def mask_bad_dates(
     records: DataFrame, columns: Sequence[str] = QUARANTINE_COLUMNS, cfg: ModelConfig = DEFAULT
 ) -> DataFrame:
     """The records with every quarantined field blanked, so they continue as missing."""
-    masked = {c: F.when(is_bad_date_text(F.col(c), _sentinels_for(c, cfg)), F.lit("")).otherwise(F.col(c)) for c in columns}
-    return records.withColumns(masked)
+    return with_bad_dates(records, columns, cfg).drop("bad_dates")
 
 
 def reentry_rates(records: DataFrame) -> DataFrame:
@@ -299,12 +308,14 @@ def reentry_rates(records: DataFrame) -> DataFrame:
 def duplicate_records(records: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
     """Record labels found in two or more rows, with their row, file and version counts.
 
-    Two aggregations, both combined per task before they shuffle: first whole rows
-    (exact copies collapse into one version with a copy count, null equal to null),
-    then versions per label.  A label or a group of copies holding a large share of
-    all rows is therefore reduced inside each task and never lands whole on one.
+    Rows are compared by a SHA-256 of their texts, each with its length, and null kept apart
+    from ``''``.  Copies are counted first, then versions per label, both combined per task
+    before they shuffle, so neither a hot label nor a large group of copies lands on one task.
     """
-    versions = records.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    texts = [F.coalesce(F.concat(F.length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in columns if c not in ("record_id", "source_year")]
+    versions = records.groupBy("record_id", "source_year", F.unhex(F.sha2(F.concat(*texts), 256)).alias("version")).agg(
+        F.count(F.lit(1)).alias("copies")
+    )
     return (
         versions.groupBy("record_id")
         .agg(

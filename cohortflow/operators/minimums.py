@@ -81,15 +81,18 @@ def custody_against_minimums(stays: DataFrame, minimums: DataFrame, cfg: ModelCo
     """
     served_days = F.greatest(F.datediff(date_literal(cfg.snapshot_date), F.col("start_date")), F.lit(0))
     inside = stays.where(F.col("custody_status") == cfg.in_custody_status).select(
-        "crime_type", served_days.alias("served_days"), stay_months(served_days).alias("served_months")
+        "crime_type", served_days.alias("served_days")
     )
+    # People who have served equally long are counted before the join.
+    counts = inside.groupBy("crime_type", "served_days").agg(F.count("*").alias("n"))
+    past = F.when(F.col("served_days") >= F.col("mm") * 365, F.col("n")).otherwise(0)
     return (
-        inside.join(_lookup(minimums), "crime_type", "left")
+        counts.join(_lookup(minimums), "crime_type", "left")
         .groupBy("crime_type", "mm")
         .agg(
-            F.count(F.lit(1)).cast("bigint").alias("people"),
-            F.count_if(F.col("served_days") >= F.col("mm") * 365).cast("bigint").alias("past_minimum"),
-            F.avg("served_months").alias("mean_months_served"),
+            F.sum("n").alias("people"),
+            F.sum(past).alias("past_minimum"),
+            (F.sum(F.col("n") * stay_months(F.col("served_days"))) / F.sum("n")).alias("mean_months_served"),
         )
     )
 

@@ -248,7 +248,8 @@ YEAR_DAILY_HAZARDS_SQL = daily_hazards_sql(f"source_year = {YEAR}")
 
 def write_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2018 daily hazards written to a fixed CSV path and read back."""
-    return year_daily_hazards(spark, data_dir)
+    run_dir = new_run_dir(spark, "write_csv")
+    return year_daily_hazards_to(spark, data_dir, f"{output_root(spark)}/write_csv/daily_hazards.csv", run_dir)
 
 
 WRITE_CSV_SQL = YEAR_DAILY_HAZARDS_SQL

@@ -253,16 +253,13 @@ FROM v GROUP BY record_id HAVING sum(copies) >= 2
 def quarantine_bad_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date fields that are neither blank, a date nor an allowed sentinel.
 
-    The bad values go to a quarantine table of this run, and the records go on to
-    a validated copy (partitioned by file year) with those fields blanked, so
-    later jobs can read it and every loss stays visible in the quarantine.
-    Returns the quarantine table as written.
+    The records are written once, partitioned by file year, with those fields blanked and
+    listed beside them: later jobs can read the rest, and every loss stays visible.
     """
-    records = tables.records(spark, data_dir)
-    run_dir = new_run_dir(spark, "quarantine_bad_dates")
-    cleaning.quarantine_bad_dates(records).write.mode("errorifexists").parquet(f"{run_dir}/quarantine")
-    stores.write_records_by_year(cleaning.mask_bad_dates(records), f"{run_dir}/validated_records")
-    return spark.read.parquet(f"{run_dir}/quarantine")
+    path = f"{new_run_dir(spark, 'quarantine_bad_dates')}/validated_records"
+    checked = cleaning.with_bad_dates(tables.records(spark, data_dir))
+    checked.write.partitionBy("source_year").parquet(path)
+    return spark.read.schema(checked.schema).parquet(path).select("record_id", "source_year", F.inline("bad_dates"))
 
 
 QUARANTINE_BAD_DATES_SQL = " UNION ALL ".join(

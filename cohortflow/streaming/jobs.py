@@ -131,8 +131,10 @@ def maintain_summary(
 
     ``years`` limits the rows to those file years (all rows when None).
     ``on_update(snapshot, batch_id)`` runs after each batch's snapshot is written,
-    e.g. to publish refreshed model tables.
+    e.g. to publish refreshed model tables.  Of the snapshots made here the last two stay,
+    which is what a replayed batch needs.
     """
+    made: list[str] = []
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         rows = batch if years is None else batch.where(F.col("source_year").isin(years))
@@ -143,6 +145,10 @@ def maintain_summary(
         merged.write.mode("overwrite").parquet(path)
         if on_update is not None:
             on_update(spark.read.parquet(path), batch_id)
+        made.append(path)
+        if len(made) > 2:
+            fs, old = _fs(spark, made.pop(0))
+            fs.delete(old, True)
 
     query = (
         record_stream(spark, landing, files_per_batch)

@@ -31,7 +31,8 @@ def test_clean_stays_reads_only_working_columns(spark, small_dir):
 
 def test_year_filter_is_pushed_to_the_scan(spark, small_dir):
     plan = _plan(tables.records(spark, small_dir, [2018]))
-    assert "PushedFilters: [IsNotNull(source_year), In(source_year" in plan or "source_year" in plan.split("PushedFilters")[1]
+    pushed = plan.split("PushedFilters: [")[1].split("]")[0]
+    assert "EqualTo(source_year,2018)" in pushed or "In(source_year, [2018" in pushed
 
 
 def test_window_runs_over_the_histogram(spark, small_dir):
@@ -57,3 +58,9 @@ def test_expand_per_key_has_no_join(spark, small_dir):
 
 def test_model_inputs_checks_pass(spark, small_dir):
     assert {r.violations for r in model_jobs.check_model_inputs(spark, small_dir).collect()} == {0}
+
+
+def test_copies_are_found_by_digests(spark, small_dir):
+    plan = _plan(cleaning.duplicate_records(tables.records(spark, small_dir)))
+    keys = plan.split("HashAggregate(keys=[")[-1].split("]")[0]  # the first aggregate stands last
+    assert "record_id" in keys and "crime1" not in keys

@@ -48,15 +48,23 @@ def test_replayed_batch_rebuilds_the_same_snapshot(spark, small_dir, tmp_path):
     ids = jobs.snapshot_ids(spark, f"{root}/summary")
     assert len(ids) == 2
     last = jobs.latest_summary(spark, f"{root}/summary")
-    # A replay of the last batch starts from the snapshot before it, so adding
-    # that batch's file again gives the same snapshot, not a double count.
-    before = jobs.latest_summary(spark, f"{root}/summary", before=ids[-1])
-    rows = tables.records(spark, small_dir, [2004, 2008])
-    options = [
-        sorted(summary.merge_summaries(before, summary.cohort_summary(rows.where(F.col("source_year") == y))).collect())
-        for y in (2004, 2008)
-    ]
-    assert sorted(last.collect()) in options
+    expected = sorted(last.collect())
+    assert expected == sorted(summary.cohort_summary(tables.records(spark, small_dir, [2004, 2008])).collect())
+    # Without its commit the last batch counts as unfinished, and the next run repeats it.
+    commits = tmp_path / "run" / "checkpoint" / "commits"
+    for name in ("1", ".1.crc"):
+        (commits / name).unlink()
+    again = jobs.maintain_summary(spark, f"{landing}/*", f"{root}/summary", f"{root}/checkpoint", files_per_batch=1)
+    assert (commits / "1").exists()
+    assert jobs.snapshot_ids(spark, f"{root}/summary") == ids
+    assert sorted(again.collect()) == expected
+
+
+def test_old_snapshots_of_a_run_go(spark, small_dir, tmp_path):
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "run")
+    _land(spark, small_dir, landing, FIRST + LATER)
+    jobs.maintain_summary(spark, f"{landing}/*", f"{root}/summary", f"{root}/checkpoint", files_per_batch=2)
+    assert jobs.snapshot_ids(spark, f"{root}/summary") == [1, 2]
 
 
 def test_model_stream_publishes_batch_tables(spark, small_dir, tmp_path):
