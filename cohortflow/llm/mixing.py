@@ -82,7 +82,8 @@ def with_letters(docs: DataFrame, letters: Sequence[str]) -> DataFrame:
     size = F.length("lowered")
     counts = [size - F.length(F.replace("lowered", F.lit(c))) for c in letters]
     return (
-        docs.withColumn("lowered", text)
+        # Behind a generator the text is lowered once, not again for every letter.
+        docs.select("*", F.explode(F.array(text)).alias("lowered"))
         .withColumns({"tokens": F.regexp_count("lowered", F.lit(r"[^\x20\x09-\x0D]+")).cast("long"), "size": size, "letters": F.array(*counts).cast("array<int>")})
         .withColumn("letters", F.concat("letters", F.array(F.col("size") - F.aggregate("letters", F.lit(0), lambda a, b: a + b))))
         .drop("lowered", "size")
