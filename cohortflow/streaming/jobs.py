@@ -1,7 +1,7 @@
 """Incremental jobs over yearly record files as they land in a folder.
 
 Records arrive as files in any order, late rows included; nothing is dropped as
-too late, so there is no watermark.  Two shapes are offered:
+too late, so there is no watermark.  Three shapes are offered:
 
 * :func:`ingest_stays` cleans each new file into an append-only stays table.
   The file sink and its checkpoint make the output exactly-once: after a stop,
@@ -14,6 +14,9 @@ too late, so there is no watermark.  Two shapes are offered:
   work is the new rows plus the summary, which is bounded by months x keys +
   keys x cap; the state never grows with the number of records.
 
+* :func:`maintain_current_records` keeps each person's current row.  The rows are the
+  keyed state of a streaming aggregate, so a file changes only the people in it.
+
 Admission counts, population and the three model tables are all read off the
 newest snapshot (:func:`latest_summary`).
 """
@@ -28,6 +31,7 @@ from pyspark.sql import functions as F
 from cohortflow.config import DEFAULT, ModelConfig
 from cohortflow.operators import summary
 from cohortflow.operators.cleaning import clean_stays
+from cohortflow.operators.merging import current_records
 from cohortflow.schemas import RECORDS_SCHEMA
 
 SNAPSHOT_PREFIX = "batch="
@@ -76,6 +80,35 @@ def ingest_stays(
     return spark.read.parquet(stays_path)
 
 
+def maintain_current_records(
+    spark: SparkSession,
+    landing: str,
+    changes_path: str,
+    checkpoint: str,
+    files_per_batch: int = BACKLOG_FILES_PER_BATCH,
+) -> DataFrame:
+    """Take in every landed file and return one current row per person.
+
+    Each batch writes the rows of the people it touched to a folder of its own, which a
+    replayed batch replaces.  A person's current row is the greatest ever written, so the log
+    of changes gives the table at any time.
+    """
+
+    def write(changed: DataFrame, batch_id: int) -> None:
+        changed.write.mode("overwrite").parquet(_snapshot_path(changes_path, batch_id))
+
+    query = (
+        current_records(record_stream(spark, landing, files_per_batch))
+        .writeStream.foreachBatch(write)
+        .outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return current_records(spark.read.schema(RECORDS_SCHEMA).parquet(f"{changes_path}/{SNAPSHOT_PREFIX}*"))
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

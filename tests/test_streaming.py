@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from cohortflow.operators import cleaning, flows, stock, summary
+from cohortflow.operators import cleaning, flows, merging, stock, summary
 from cohortflow.plans import model_jobs, tables
 from cohortflow.streaming import jobs, model
 
@@ -27,6 +27,20 @@ def test_ingest_survives_a_restart(spark, small_dir, tmp_path):
     assert sorted(again.collect()) == sorted(expected.collect())
 
 
+def test_current_rows_follow_files_in_any_order(spark, small_dir, tmp_path):
+    landing, log, ck = (str(tmp_path / name) for name in ("landing", "changes", "ck"))
+    _land(spark, small_dir, landing, FIRST)
+    jobs.maintain_current_records(spark, f"{landing}/*", log, ck, files_per_batch=1)
+    _land(spark, small_dir, landing, [2007])
+    found = jobs.maintain_current_records(spark, f"{landing}/*", log, ck)
+    records = tables.records(spark, small_dir)
+    expected = merging.current_records(records.where(F.col("source_year").isin(FIRST + [2007])))
+    assert sorted(found.collect()) == sorted(expected.collect())
+    # The late file wrote rows of its own people only.
+    last = spark.read.parquet(f"{log}/batch={len(FIRST):012d}")
+    assert last.count() == records.where("source_year = 2007").select("record_id").distinct().count()
+
+
 def test_summary_stream_equals_batch_after_restart(spark, small_dir, tmp_path):
     landing, root = str(tmp_path / "landing"), str(tmp_path / "run")
     _land(spark, small_dir, landing, FIRST)
