@@ -78,16 +78,14 @@ def telling_letters(docs: DataFrame, labels: DataFrame, how: Mixing) -> tuple[st
 
 def with_letters(docs: DataFrame, letters: Sequence[str]) -> DataFrame:
     """Adds ``tokens`` (words) and ``letters``, counts of the given ones and of all the rest."""
-    text = F.lower(F.coalesce(F.col("text").cast("string"), F.lit("")))
     size = F.length("lowered")
-    counts = [size - F.length(F.replace("lowered", F.lit(c))) for c in letters]
-    return (
-        # Behind a generator the text is lowered once, not again for every letter.
-        docs.select("*", F.explode(F.array(text)).alias("lowered"))
-        .withColumns({"tokens": F.regexp_count("lowered", F.lit(r"[^\x20\x09-\x0D]+")).cast("long"), "size": size, "letters": F.array(*counts).cast("array<int>")})
-        .withColumn("letters", F.concat("letters", F.array(F.col("size") - F.aggregate("letters", F.lit(0), lambda a, b: a + b))))
-        .drop("lowered", "size")
-    )
+    counts = F.array(*[size - F.length(F.replace("lowered", F.lit(c))) for c in letters]).cast("array<int>")
+    made = F.struct(F.regexp_count("lowered", F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("tokens"), size.alias("size"), counts.alias("counts"))
+    # What generators make is computed once, not again for every letter or use.
+    lowered = docs.select("*", F.explode(F.array(F.lower(F.coalesce(F.col("text").cast("string"), F.lit(""))))).alias("lowered"))
+    counted = lowered.select(*docs.columns, F.explode(F.array(made)).alias("made"))
+    rest = F.col("made.size") - F.aggregate("made.counts", F.lit(0), lambda a, b: a + b)
+    return counted.select(*docs.columns, "made.tokens", F.concat("made.counts", F.array(rest)).alias("letters"))
 
 
 def _with_memberships(counted: DataFrame, mixture: Mixture) -> DataFrame:
