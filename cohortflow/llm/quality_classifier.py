@@ -266,8 +266,9 @@ def _of_lists(lists: pa.Array) -> Features:
 
 
 def _gathered(rows: DataFrame, chosen: DataFrame) -> tuple[_Rows, pa.Table]:
-    """The features of ``chosen`` documents (``doc_id``, ``target`` and more), a bounded number."""
-    table = rows.join(F.broadcast(chosen), "doc_id").toArrow().sort_by("doc_id").combine_chunks()
+    """The features of ``chosen`` documents (``doc_id``, ``target`` and more), a bounded number; repeated rows once."""
+    once = [c for c in chosen.columns if c != "target"]
+    table = rows.join(F.broadcast(chosen), "doc_id").dropDuplicates(once).toArrow().sort_by("doc_id").combine_chunks()
     lists = {name: _of_lists(table.column(name).combine_chunks()) for name in VIEWS}
     return _Rows(lists, table.column("target").to_numpy()), table
 
@@ -311,7 +312,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, how: CoTraining = CoTr
     views, seen = fitted(how.round_steps), {name: np.empty(0, np.int64) for name in VIEWS}
     for number in range(how.rounds):
         new, table = _gathered(rows, _sure_labels(rows, views, known, how))
-        by, doc = np.array(table.column("by").to_pylist()), table.column("doc_id").to_numpy()
+        by, doc = np.array(table.column("by").to_pylist(), object), table.column("doc_id").to_numpy()
         for name, other in (("text", "meta"), ("meta", "text")):
             fresh = np.flatnonzero((by == name) & ~np.isin(doc, seen[other]))
             more, (view, target) = new.take(fresh), lessons[other]
