@@ -25,6 +25,8 @@ MIN_WORDS = 8
 # From twice this length on, a line may differ in one word of so many.
 WORDS_PER_EDIT = 10
 KEY_WORDS = 4
+# Pairs of lines whose words are unpacked at a time.
+PAIRS_AT_ONCE = 1000
 
 
 def _words_by_line(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -169,11 +171,34 @@ def _words_at(places):
     return run
 
 
+def words_apart(a: pa.ListArray, b: pa.ListArray) -> np.ndarray:
+    """For each pair of lines, how many words one has beyond the other's, in any order.
+
+    No fewer edits turn one into the other, and this is much faster to count.
+    """
+    sides = [(x.flatten().to_numpy().view(np.uint64), np.repeat(np.arange(len(x)), x.value_lengths().to_numpy())) for x in (a, b)]
+    words, pair = (np.concatenate(parts) for parts in zip(*sides))
+    if not len(words):
+        return np.zeros(len(a), np.int64)
+    keys = mixed(words + pair.astype(np.uint64) * np.uint64(WORD_BASE))
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+    more = np.add.reduceat(np.where(order < len(sides[0][0]), 1, -1), first)
+    beyond = [np.bincount(pair[order[first]], np.maximum(x, 0), len(a)) for x in (more, -more)]
+    return np.maximum(*beyond).astype(np.int64)
+
+
 def _checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        pairs = zip(batch.column("words").to_pylist(), batch.column("earlier_words").to_pylist())
-        near = [within_edits(a, b, allowed_edits(max(len(a), len(b)))) for a, b in pairs]
-        yield batch.select(["content"]).filter(pa.array(near, pa.bool_()))
+        for at in range(0, len(batch), PAIRS_AT_ONCE):
+            part = batch.slice(at, PAIRS_AT_ONCE)
+            a, b = part.column("words"), part.column("earlier_words")
+            longer = np.maximum(a.value_lengths().to_numpy(), b.value_lengths().to_numpy())
+            part = part.filter(pa.array(words_apart(a, b) <= np.maximum(1, longer // WORDS_PER_EDIT)))
+            pairs = ((a.as_py(), b.as_py()) for a, b in zip(part.column("words"), part.column("earlier_words")))
+            near = [within_edits(a, b, allowed_edits(max(len(a), len(b)))) for a, b in pairs]
+            yield part.select(["content"]).filter(pa.array(near, pa.bool_()))
 
 
 def _near(pairs: DataFrame, texts: DataFrame, distinct: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 import random
 
-from cohortflow.llm.line_dedup import repeated_lines, within_edits
+import pyarrow as pa
+
+from cohortflow.llm.line_dedup import repeated_lines, within_edits, words_apart
 
 
 def plain_distance(a, b):
@@ -32,6 +34,14 @@ def test_within_edits():
         assert [within_edits(a, b, k) for k in range(9)] == [plain_distance(a, b) <= k for k in range(9)]
 
 
+def test_words_apart_is_never_above_the_distance():
+    rng = random.Random(3)
+    a, b = ([rng.choices(range(4), k=rng.randrange(9)) for _ in range(500)] for _ in range(2))
+    apart = words_apart(*(pa.array(x, pa.list_(pa.int64())) for x in (a, b)))
+    assert apart.tolist() == [max(sum(max(x.count(w) - y.count(w), 0) for w in range(4)) for x, y in ((p, q), (q, p))) for p, q in zip(a, b)]
+    assert all(n <= plain_distance(x, y) for n, x, y in zip(apart, a, b))
+
+
 def test_matches_all_pairs_of_lines(spark):
     rng = random.Random(2)
     bases = [rng.choices(["a", "b", "c", *(f"w{k}" for k in range(20))], k=n) for n in (7, 8, 9, 12, 20, 30, 33, 66)]
