@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortflow.llm.filters import FILTER_BITS, filter_of, passes
+from cohortflow.filters import FILTER_BITS, filter_of, passes
 from cohortflow.llm.words import WORD_BASE, mixed, range_hashes, run_hashes, split_runs, text_bytes, text_slices
 from cohortflow.session import checkpointed
 

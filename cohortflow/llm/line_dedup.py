@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.llm.filters import filter_of, passes
+from cohortflow.filters import filter_of, passes
 from cohortflow.llm.words import IS_SPACE, WORD_BASE, mixed, range_hashes, run_hashes, split_runs, text_bytes, text_slices
 from cohortflow.session import checkpointed
 

@@ -6,30 +6,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.config import DEFAULT, ModelConfig
+from cohortflow.filters import may_repeat
 from cohortflow.functions.dates import date_literal, parse_date
 from cohortflow.functions.text import blank
 from cohortflow.operators.cleaning import clean_stays
-from cohortflow.schemas import RECORD_TEXT_COLUMNS
+from cohortflow.schemas import RECORD_COLUMNS
 
 
 def _release_date() -> Column:
     return parse_date(F.col("latestReleaseDate"))
 
 
-def current_records(records: DataFrame) -> DataFrame:
-    """One whole row per ``record_id``: the latest file year's, then the latest release date's,
-    then the greatest by the text of its columns.
+def greatest_rows(records: DataFrame, *keys: str) -> DataFrame:
+    """One whole row for each value of ``keys``: the latest file year's, then the latest release
+    date's, then the greatest by the text of its columns.
 
-    Rows are compared as structs, so values of different rows never mix, and tasks
-    combine copies before anything is shuffled.  Merging merged rows again changes nothing.
+    Rows are compared as structs, so values of different rows never mix.  Only rows that may
+    share their keys are compared and shuffled, and tasks combine copies before that.
     """
-    texts = [blank(F.col(c)).alias(c) for c in RECORD_TEXT_COLUMNS]
-    row = F.struct("source_year", _release_date().alias("released"), *texts)
-    return (
-        records.groupBy(blank(F.col("record_id")).alias("record_id"))
-        .agg(F.max(row).alias("row"))
-        .select("record_id", "row.source_year", *[f"row.{c}" for c in RECORD_TEXT_COLUMNS])
-    )
+    rows = records.select(*[c if c == "source_year" else blank(F.col(c)).alias(c) for c in RECORD_COLUMNS])
+    several = may_repeat(rows, *keys)
+    row = F.struct("source_year", _release_date().alias("released"), *[c for c in RECORD_COLUMNS if c != "source_year"])
+    compared = rows.where(several).groupBy(*[F.col(k).alias(f"key{i}") for i, k in enumerate(keys)]).agg(F.max(row).alias("row"))
+    return rows.where(~several).unionByName(compared.select(*[f"row.{c}" for c in RECORD_COLUMNS]))
+
+
+def current_records(records: DataFrame) -> DataFrame:
+    """The current row of each ``record_id``.  Merging merged rows again changes nothing."""
+    return greatest_rows(records, "record_id")
 
 
 def projected_release_error(records: DataFrame, cfg: ModelConfig = DEFAULT) -> DataFrame:
