@@ -6,22 +6,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.config import DEFAULT, ModelConfig
+from cohortflow.filters import may_repeat
 from cohortflow.functions.charges import most_serious
 from cohortflow.functions.dates import date_literal, parse_date, stay_days, stay_months
 from cohortflow.functions.text import blank
 from cohortflow.operators.cleaning import has_crime_record
-from cohortflow.operators.merging import current_records
+from cohortflow.operators.merging import current_records, greatest_rows
 from cohortflow.schemas import RECORD_TEXT_COLUMNS
 
 
 def yearly_rows(records: DataFrame) -> DataFrame:
     """One row per record and file year, chosen as :func:`current_records` chooses among a year's rows."""
-    texts = [blank(F.col(c)).alias(c) for c in RECORD_TEXT_COLUMNS]
-    row = F.struct(parse_date(F.col("latestReleaseDate")).alias("left_on"), *texts)
-    return (
-        records.groupBy(blank(F.col("record_id")).alias("record_id"), "source_year").agg(F.max(row).alias("row"))
-        .select("record_id", "source_year", *[f"row.{c}" for c in RECORD_TEXT_COLUMNS])
-    )
+    return greatest_rows(records, "record_id", "source_year")
 
 
 def _same(a: Column, b: Column) -> Column:
@@ -33,19 +29,26 @@ def record_versions(rows: DataFrame) -> DataFrame:
     """A row for each version of a record: ``valid_from``, ``valid_to``, ``changed`` and the texts.
 
     ``rows`` has one row per record and year.  A version lasts while nothing changes;
-    ``changed`` names the columns in which it differs from the one before.
+    ``changed`` names the columns in which it differs from the one before.  The only row of
+    a record is its only version and isn't shuffled.
     """
+    several = may_repeat(rows, "record_id")
+    single = rows.where(~several).select(
+        "record_id", F.col("source_year").alias("valid_from"), F.lit(None).cast("int").alias("valid_to"), F.lit("").alias("changed"),
+        *RECORD_TEXT_COLUMNS,
+    )
     years = Window.partitionBy("record_id").orderBy("source_year")
     before = F.lag(F.struct(*RECORD_TEXT_COLUMNS)).over(years)
     changed = F.concat_ws(",", *[F.when(~_same(F.col(c), F.col(f"before.{c}")), F.lit(c)) for c in RECORD_TEXT_COLUMNS])
-    starts = rows.withColumn("before", before).withColumn("changed", changed).where("before is null or changed != ''")
-    return starts.select(
+    starts = rows.where(several).withColumn("before", before).withColumn("changed", changed).where("before is null or changed != ''")
+    versions = starts.select(
         "record_id",
         F.col("source_year").alias("valid_from"),
         F.lead("source_year").over(years).alias("valid_to"),
         "changed",
         *RECORD_TEXT_COLUMNS,
     )
+    return single.unionByName(versions)
 
 
 def _stays_of_row() -> Column:

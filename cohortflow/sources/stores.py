@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortflow.filters import may_be_in
 from cohortflow.operators.checks import check_schemas
 from cohortflow.operators.history import record_versions, yearly_rows
 from cohortflow.operators.merging import current_records
@@ -24,7 +25,7 @@ from cohortflow.schemas import (
     RECORDS_SCHEMA,
     TRANSITIONS_SCHEMA,
 )
-from cohortflow.session import checkpointed
+from cohortflow.session import checkpointed, unsorted_writes
 
 STORE_SCHEMAS = {
     "outflows": OUTFLOWS_SCHEMA,
@@ -34,12 +35,13 @@ STORE_SCHEMAS = {
 
 
 def _replace_partitions(df: DataFrame, path: str, column: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
-        .parquet(path)
-    )
+    with unsorted_writes(df.sparkSession):
+        (
+            df.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(column)
+            .parquet(path)
+        )
 
 
 # Characters that Spark writes as a percent code in partition folder names.
@@ -93,9 +95,8 @@ def write_records_by_year(records: DataFrame, path: str, year: int | None = None
 
     Only the years present in ``records`` are replaced, so rewriting one year's
     file leaves all other years unchanged.  Name the ``year`` to replace exactly
-    that one, even by nothing.  No shuffle: each task writes its own
-    rows, sorted locally by year by the file writer, so a task keeps one open
-    file at a time and a large year is spread over many tasks.
+    that one, even by nothing.  No shuffle and no sort: each task writes its own
+    rows with one open file for each year, so a large year is spread over many tasks.
     """
     rows = records.select(*RECORDS_SCHEMA.fieldNames())
     if year is None:
@@ -145,5 +146,9 @@ def add_to_history(records: DataFrame, year: int, rows_path: str, versions: Data
     year_rows = checkpointed(yearly_rows(known.unionByName(records.select(*known.columns))))
     write_records_by_year(year_rows, rows_path, year)
     touched = year_rows.select("record_id")
-    renewed = record_versions(read_records_by_year(spark, rows_path).join(touched, "record_id", "left_semi"))
-    return _written(versions.join(touched, "record_id", "left_anti").unionByName(renewed), path)
+    # Rows that the filter rules out are copied without a join.
+    may_be_touched = may_be_in(touched.select(F.xxhash64("record_id").alias("value")))(F.xxhash64("record_id"))
+    rows = read_records_by_year(spark, rows_path).where(may_be_touched)
+    renewed = record_versions(rows.join(touched, "record_id", "left_semi"))
+    kept = versions.where(~may_be_touched).unionByName(versions.where(may_be_touched).join(touched, "record_id", "left_anti"))
+    return _written(kept.unionByName(renewed), path)
