@@ -19,7 +19,7 @@ from cohortflow.functions.charges import most_serious as most_serious_charge
 from cohortflow.plans import tables
 from cohortflow.plans.duckdb_sql import RECORDS_CTE, STAYS_CTE, date_sql
 from cohortflow.schemas import CRIME_SLOTS, DATE_COLUMNS, RECORD_TEXT_COLUMNS, STAY_COLUMNS
-from cohortflow.session import new_run_dir
+from cohortflow.session import new_run_dir, unsorted_writes
 from cohortflow.sources import stores
 
 
@@ -258,7 +258,8 @@ def quarantine_bad_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     path = f"{new_run_dir(spark, 'quarantine_bad_dates')}/validated_records"
     checked = cleaning.with_bad_dates(tables.records(spark, data_dir))
-    checked.write.partitionBy("source_year").parquet(path)
+    with unsorted_writes(spark):
+        checked.write.partitionBy("source_year").parquet(path)
     return spark.read.schema(checked.schema).parquet(path).select("record_id", "source_year", F.inline("bad_dates"))
 
 
