@@ -11,6 +11,7 @@ from cohortflow.operators import cleaning
 from cohortflow.operators.checks import InvalidModelInputs
 from cohortflow.plans import model_jobs, tables
 from cohortflow.schemas import DAILY_HAZARDS_SCHEMA, RECORD_TEXT_COLUMNS
+from cohortflow.session import WRITERS_CONF, unsorted_writes
 from cohortflow.sources import files, records, stores
 
 
@@ -126,3 +127,10 @@ def test_quarantine_keeps_good_rows_with_bad_fields_blanked(spark, small_dir):
     assert cleaning.quarantine_bad_dates(masked).count() == 0
     assert bad.count() > 0
     assert sorted(cleaning.clean_stays(masked).collect()) == sorted(cleaning.clean_stays(recs).collect())
+
+
+def test_partitions_are_written_without_a_sort(spark):
+    before = spark.conf.get(WRITERS_CONF)
+    with unsorted_writes(spark):
+        assert int(spark.conf.get(WRITERS_CONF)) > 21
+    assert spark.conf.get(WRITERS_CONF) == before
