@@ -14,8 +14,8 @@ too late, so there is no watermark.  Three shapes are offered:
   work is the new rows plus the summary, which is bounded by months x keys +
   keys x cap; the state never grows with the number of records.
 
-* :func:`maintain_current_records` keeps each person's current row.  The rows are the
-  keyed state of a streaming aggregate, so a file changes only the people in it.
+* :func:`maintain_current_records` keeps each person's current row.  A batch adds one row
+  for each of its people to a log, so a file costs the same however many are known.
 
 Admission counts, population and the three model tables are all read off the
 newest snapshot (:func:`latest_summary`).
@@ -89,18 +89,17 @@ def maintain_current_records(
 ) -> DataFrame:
     """Take in every landed file and return one current row per person.
 
-    Each batch writes the rows of the people it touched to a folder of its own, which a
+    Each batch writes one row for each of its people to a folder of its own, which a
     replayed batch replaces.  A person's current row is the greatest ever written, so the log
-    of changes gives the table at any time.
+    of changes gives the table at any time, and no person has to be held in memory.
     """
 
-    def write(changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(_snapshot_path(changes_path, batch_id))
+    def write(batch: DataFrame, batch_id: int) -> None:
+        current_records(batch).write.mode("overwrite").parquet(_snapshot_path(changes_path, batch_id))
 
     query = (
-        current_records(record_stream(spark, landing, files_per_batch))
+        record_stream(spark, landing, files_per_batch)
         .writeStream.foreachBatch(write)
-        .outputMode("update")
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
