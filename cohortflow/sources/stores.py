@@ -10,7 +10,9 @@ from __future__ import annotations
 import datetime as _dt
 import re
 from collections.abc import Mapping
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -73,14 +75,22 @@ def publish_model_inputs(
     The schemas are checked and all three tables are computed before anything is
     replaced, so a run that fails halfway leaves the old tables.  Every new row gets
     the same ``published_at``.  Republishing a run gives the same store apart from
-    that time.
+    that time.  The tables are small, so their jobs run side by side.
     """
     check_schemas(tables["outflows"], tables["transitions"], tables["total_population"])
     when = published_at or _dt.datetime.now(_dt.timezone.utc).replace(microsecond=0)
-    ready = {name: checkpointed(tables[name].select(*schema.fieldNames())) for name, schema in STORE_SCHEMAS.items()}
-    for name, df in ready.items():
+    spark = tables["outflows"].sparkSession
+
+    def compute(name: str) -> DataFrame:
+        return checkpointed(tables[name].select(*STORE_SCHEMAS[name].fieldNames()))
+
+    def replace(name: str, df: DataFrame) -> None:
         df = df.withColumn("published_at", F.lit(when).cast("timestamp"))
         _replace_partition(df, f"{store_root}/{name}", "simulation_tag", tag)
+
+    with ThreadPool(len(STORE_SCHEMAS)) as pool:
+        ready = pool.map(inheritable_thread_target(spark)(compute), STORE_SCHEMAS)
+        pool.starmap(inheritable_thread_target(spark)(replace), zip(STORE_SCHEMAS, ready))
     return when
 
 

@@ -35,7 +35,10 @@ from cohortflow.operators.merging import current_records
 from cohortflow.schemas import RECORDS_SCHEMA
 
 SNAPSHOT_PREFIX = "batch="
-
+SNAPSHOT_SCHEMA = (
+    "grain string, time_step bigint, crime_type string, duration bigint, n bigint, n_custody bigint, "
+    "funnel1 bigint, funnel2 bigint, funnel3 bigint, funnel4 bigint"
+)
 
 # Files folded into one micro-batch when a backlog is caught up.
 BACKLOG_FILES_PER_BATCH = 8
@@ -133,20 +136,16 @@ def _snapshot_path(root: str, batch_id: int) -> str:
     return f"{root}/{SNAPSHOT_PREFIX}{batch_id:012d}"
 
 
-def _empty_summary(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(
-        [],
-        "grain string, time_step bigint, crime_type string, duration bigint, n bigint, n_custody bigint, "
-        "funnel1 bigint, funnel2 bigint, funnel3 bigint, funnel4 bigint",
-    )
+def _snapshot(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(path)
 
 
 def latest_summary(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
     """The newest complete summary snapshot (older than batch ``before`` when given)."""
     ids = [i for i in snapshot_ids(spark, root) if before is None or i < before]
     if not ids:
-        return _empty_summary(spark)
-    return spark.read.parquet(_snapshot_path(root, ids[-1]))
+        return spark.createDataFrame([], SNAPSHOT_SCHEMA)
+    return _snapshot(spark, _snapshot_path(root, ids[-1]))
 
 
 def maintain_summary(
@@ -176,7 +175,7 @@ def maintain_summary(
         path = _snapshot_path(summary_root, batch_id)
         merged.write.mode("overwrite").parquet(path)
         if on_update is not None:
-            on_update(spark.read.parquet(path), batch_id)
+            on_update(_snapshot(spark, path), batch_id)
         made.append(path)
         if len(made) > 2:
             fs, old = _fs(spark, made.pop(0))

@@ -89,3 +89,12 @@ def test_model_stream_publishes_batch_tables(spark, small_dir, tmp_path):
     assert sorted(streamed.collect()) == sorted(batch.collect())
     published = spark.read.parquet(f"{store}/total_population").where(F.col("simulation_tag") == "NY_CTC")
     assert published.count() == batch.where(F.col("table_name") == "total_population").count()
+
+
+def test_model_stream_computes_each_table_once(spark, small_dir, tmp_path, monkeypatch):
+    landing, published = str(tmp_path / "landing"), []
+    _land(spark, small_dir, landing, FIRST[:1])
+    # The store keeps the tables itself; a cache before it would compute and hold them twice.
+    monkeypatch.setattr(model.stores, "publish_model_inputs", lambda tables, *_: published.extend(df.is_cached for df in tables.values()))
+    model.stream_model_inputs(spark, f"{landing}/*", str(tmp_path / "run"), str(tmp_path / "store"))
+    assert published == [False] * 3
