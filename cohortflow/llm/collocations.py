@@ -33,6 +33,8 @@ CHECK_BASE = 0xC2B2AE3D27D4EB4F
 UNKNOWN_LANGUAGE = "und"
 # Words whose runs a task counts together before they are shuffled.
 CHUNK_WORDS = 1_000_000
+# Bytes of text split at a time; the arrays made for it take some fifty times as much.
+SPLIT_BYTES = 500_000
 # Parts in which each language's best phrases are found before they are ranked together.
 RANK_PARTS = 64
 
@@ -97,12 +99,13 @@ def _chunks(batches: Iterator[pa.RecordBatch], languages: dict[str, int], with_w
         return Chunk(*[np.concatenate(arrays) for arrays in zip(*[c[:-1] for c in held])], words)
 
     for batch in batches:
-        for part in text_slices(batch):
+        for part in text_slices(batch, most=SPLIT_BYTES):
             if chunk := _split(part, languages, with_words):
                 held, n = [*held, chunk], n + len(chunk.hashes)
             if n >= CHUNK_WORDS:
-                yield together()
-                held, n = [], 0
+                whole, held, n = together(), [], 0
+                yield whole
+                del whole
     if held:
         yield together()
 

@@ -33,12 +33,12 @@ class Words(NamedTuple):
     first: np.ndarray  # one entry more than texts
 
 
-def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The batch in runs of rows holding at most ``SLICE_BYTES`` of text, or one longer row."""
+def text_slices(batch: pa.RecordBatch, column: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of rows holding at most ``most`` bytes of text, or one longer row."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     start, held = 0, 0
     for row, size in enumerate(sizes.tolist()):
-        if held and held + size > SLICE_BYTES:
+        if held and held + size > most:
             yield batch.slice(start, row - start)
             start, held = row, 0
         held += size
@@ -80,7 +80,7 @@ def powers(base: int, n: int) -> np.ndarray:
     """``base**0 .. base**(n-1)`` modulo 2**64."""
     out = np.full(n, base, np.uint64)
     out[:1] = 1
-    return np.multiply.accumulate(out)
+    return np.multiply.accumulate(out, out=out)
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
@@ -96,10 +96,16 @@ def mixed(h: np.ndarray) -> np.ndarray:
 def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
     """Polynomial (Rabin-Karp) hashes of ``values[start:end]`` for every range, from prefix sums."""
     n = len(values)
+    # Worked out in place, as these arrays take many times the memory of the text.
     sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(values * powers(base, n), out=sums[1:])
-    back = powers(pow(base, -1, 2**64), n + 1)
-    return (sums[ends] - sums[starts]) * back[starts]
+    sums[1:] = powers(base, n)
+    sums[1:] *= values
+    np.cumsum(sums, out=sums)
+    hashes = sums[ends]
+    hashes -= sums[starts]
+    del sums
+    hashes *= powers(pow(base, -1, 2**64), n + 1)[starts]
+    return hashes
 
 
 def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

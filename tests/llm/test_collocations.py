@@ -1,8 +1,10 @@
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 
 from cohortflow.llm import collocations
 from cohortflow.llm.collocations import PhraseLimits, _different, mine_phrases
@@ -54,3 +56,14 @@ def test_phrases_match_a_plain_count(spark, monkeypatch):
 def test_runs_with_one_fingerprint_are_told_apart():
     groups = [dict(zip(first.tolist(), n.tolist())) for first, n in _different(np.zeros(5, np.uint64), np.array([12, 12, 34, 12, 34]))]
     assert groups == [{0: 3}, {2: 2}]
+
+
+def test_splitting_takes_little_memory():
+    # Made up for this test: four megabytes of text, as a task gets them.
+    texts = pa.array([" ".join(f"word{i % 700}" for i in range(k, k + 1000)) for k in range(500)])
+    batch = pa.record_batch([pa.array(range(500)), texts, pa.array(["en"] * 500)], names=["doc_id", "text", "lang"])
+    tracemalloc.start()
+    n = sum(len(chunk.hashes) for chunk in collocations._chunks(iter([batch]), {}))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n == 500_000 and peak < 80_000_000
