@@ -27,6 +27,10 @@ WORDS_PER_EDIT = 10
 KEY_WORDS = 4
 # Pairs of lines whose words are unpacked at a time.
 PAIRS_AT_ONCE = 1000
+# The lower bits of a key hold its line's length, so that sorted keys bring lines of like length together.
+LENGTH_BITS = 16
+# Bytes of text hashed at a time; the arrays for so few stay in a processor's cache.
+HASHED_BYTES = 300_000
 
 
 def _words_by_line(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -53,7 +57,7 @@ def _picked_keys(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tup
     """Keys and the line of each: the smallest hash of every few neighbouring runs of words.
 
     With e edits, n words keep a run of (n - e) / (e + 1) words, rounded up: 4 from 8 words
-    on, 6 from 12 and 8 from 32.  Such a run holds 1, 3 or 5 runs of ``KEY_WORDS``.  A smaller
+    on, 6 from 12, 8 from 32 and 9 from 81.  Such a run holds 1, 3, 5 or 6 runs of ``KEY_WORDS``.  A smaller
     choice is part of the larger one, so lines of different lengths meet too.
     """
     sizes = ends - starts
@@ -62,12 +66,14 @@ def _picked_keys(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tup
     at = np.flatnonzero((left >= KEY_WORDS) & (sizes[line] >= MIN_WORDS))
     hashes = np.full(len(words) + KEY_WORDS, np.iinfo(np.uint64).max, np.uint64)
     hashes[at] = mixed(range_hashes(words, at, at + KEY_WORDS, WORD_BASE))
-    picked = []
-    for window, low, high in ((1, MIN_WORDS, 12), (3, 12, 32), (5, 32, np.inf)):
+    picked = np.zeros(len(words), bool)
+    for window, low, high in ((1, MIN_WORDS, 12), (3, 12, 32), (5, 32, 81), (6, 81, np.inf)):
         first = at[(sizes[line[at]] >= low) & (sizes[line[at]] < high) & (left[at] >= KEY_WORDS + window - 1)]
-        picked.append(first + np.argmin(np.stack([hashes[first + k] for k in range(window)]), axis=0))
-    places = np.unique(np.concatenate(picked))
-    return hashes[places], line[places]
+        picked[first + np.argmin(np.stack([hashes[first + k] for k in range(window)]), axis=0)] = True
+    places = np.flatnonzero(picked)
+    most = (1 << LENGTH_BITS) - 1
+    lengths = np.minimum(sizes[line[places]], most).astype(np.uint64)
+    return hashes[places] & np.uint64(~most & 0xFFFFFFFFFFFFFFFF) | lengths, line[places]
 
 
 def _sketches(words: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
@@ -79,7 +85,7 @@ def _sketches(words: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in text_slices(batch):
+        for part in text_slices(batch, most=HASHED_BYTES):
             words, starts, text, line = _words_by_line(part.column("text"))
             if len(starts):
                 ends = np.append(starts[1:], len(words))
@@ -90,7 +96,7 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in text_slices(batch):
+        for part in text_slices(batch, most=HASHED_BYTES):
             words, starts, _, _ = _words_by_line(part.column("text"))
             if len(starts):
                 ends = np.append(starts[1:], len(words))
@@ -102,21 +108,37 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch([pa.array(c[rows].view(np.int64)) for c in (keys, content[line])], names=["key", "content"])
 
 
+def _may_meet(keys: np.ndarray) -> np.ndarray:
+    """For each of the sorted keys but the last, whether it and the next have one hash and lengths near enough."""
+    lengths = keys & ((1 << LENGTH_BITS) - 1)
+    near = lengths[1:] - lengths[:-1] <= np.maximum(1, lengths[1:] // WORDS_PER_EDIT)
+    return near & (keys[1:] >> LENGTH_BITS == keys[:-1] >> LENGTH_BITS)
+
+
 def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by key and content, one for each pair whose key has several contents."""
+    """Of rows sorted by key, those that share its hash with another content of like length.
+
+    Most copies of a row are left out.  ``many`` is false only where a hash has no more than two contents.
+    """
     rows, met = np.empty((2, 0), np.int64), False
     for batch in batches:
         rows = np.concatenate((rows, np.stack([c.to_numpy() for c in batch.columns])), axis=1)
         if not rows.shape[1]:
             continue
+        # Most keys stand alone.  The last row may meet its like in the next batch.
+        same = rows[0, 1:] >> LENGTH_BITS == rows[0, :-1] >> LENGTH_BITS
+        rows = rows[:, np.concatenate(([met], same)) | np.concatenate((same, [True]))]
+        rows = rows[:, np.lexsort((rows[1], rows[0]))]
         rows = rows[:, np.concatenate(([True], (rows[:, 1:] != rows[:, :-1]).any(axis=0)))]
-        same = rows[0, 1:] == rows[0, :-1]
-        kept = np.concatenate(([met], same)) | np.concatenate((same, [False]))
-        yield pa.record_batch([pa.array(c[:-1][kept[:-1]]) for c in rows], names=["key", "content"])
-        # The last row may meet its like in the next batch.
+        meets = _may_meet(rows[0])
+        kept = np.concatenate(([met], meets)) | np.concatenate((meets, [False]))
+        keys = rows[0] >> LENGTH_BITS
+        sizes = np.searchsorted(keys, keys, side="right") - np.searchsorted(keys, keys)
+        many = (sizes > 2) | (keys == keys[0]) | (keys == keys[-1])
+        yield pa.record_batch([pa.array(c[:-1][kept[:-1]]) for c in (keys, rows[1], many)], names=["key", "content", "many"])
         rows, met = rows[:, -1:], bool(kept[-1])
     if met:
-        yield pa.record_batch([pa.array(c) for c in rows], names=["key", "content"])
+        yield pa.record_batch([pa.array(c) for c in (rows[0] >> LENGTH_BITS, rows[1], np.ones(1, bool))], names=["key", "content", "many"])
 
 
 def allowed_edits(n: int) -> int:
@@ -150,12 +172,13 @@ def _spots(content: np.ndarray, doc_ids: np.ndarray, lines: np.ndarray) -> np.nd
     return content ^ (doc_ids ^ (doc_ids << 32) ^ (lines << 16)).view(np.uint64)
 
 
-def _words_at(places):
-    """``content`` and word hashes of the lines that stand at the given places."""
+def _words_at(documents, places):
+    """``content`` and word hashes of the lines that stand at the given places of some documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch):
+            held = passes(documents.value, batch.column("doc_id").to_numpy().view(np.uint64))
+            for part in text_slices(batch.filter(pa.array(held)), most=HASHED_BYTES):
                 words, starts, text, line = _words_by_line(part.column("text"))
                 if not len(starts):
                     continue
@@ -210,9 +233,9 @@ def _near(pairs: DataFrame, texts: DataFrame, distinct: DataFrame) -> DataFrame:
     ids = pairs.select("content").union(pairs.select("earlier")).distinct()
     shifted = lambda column, by: F.call_function("shiftleft", F.col(column), F.lit(by))
     place = F.col("doc_id").bitwiseXOR(shifted("doc_id", 32)).bitwiseXOR(shifted("line", 16))
-    spots = distinct.join(ids, "content", "left_semi").select(F.col("content").bitwiseXOR(place).alias("value"))
-    places = texts.sparkSession.sparkContext.broadcast(filter_of(spots))
-    words = texts.mapInArrow(_words_at(places), "content long, words array<long>")
+    spots = checkpointed(distinct.join(ids, "content", "left_semi").select("doc_id", F.col("content").bitwiseXOR(place).alias("place")))
+    filters = [texts.sparkSession.sparkContext.broadcast(filter_of(spots.select(F.col(c).alias("value")))) for c in ("doc_id", "place")]
+    words = texts.mapInArrow(_words_at(*filters), "content long, words array<long>")
     words = checkpointed(words.join(ids, "content", "left_semi").dropDuplicates(["content"]))
     both = pairs.join(words, "content").join(words.toDF("earlier", "earlier_words"), "earlier")
     return checkpointed(both.select("content", "words", "earlier_words").mapInArrow(_checked, "content long").distinct())
@@ -232,13 +255,15 @@ def _near_repeats(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     Most lines of a large group are near its first line.  Only the others meet all earlier ones.
     """
     keys = texts.mapInArrow(_keys, "key long, content long")
-    shared = keys.repartition("key").sortWithinPartitions("key", "content").mapInArrow(_shared_keys, "key long, content long")
+    shared = keys.repartition(F.shiftright("key", LENGTH_BITS)).sortWithinPartitions("key").mapInArrow(_shared_keys, "key long, content long, many boolean")
     members = checkpointed(shared.join(distinct, "content"))
     whole = F.struct("doc_id", "line", "n", "upper", "lower", "content")
     firsts = members.groupBy("key").agg(F.min(whole).alias("first")).select("key", "first.*")
     pair = [F.col("line.content").alias("content"), F.col("other.content").alias("earlier")]
     same_key = F.col("line.key") == F.col("other.key")
     near_first = _near(members.alias("line").join(firsts.alias("other"), same_key & _may_be_near()).select(*pair), texts, distinct)
+    # Where a key has two lines, they have met.
+    members = members.where("many")
     others = members.join(near_first, "content", "left_anti")
     return near_first.union(_near(others.alias("line").join(members.alias("other"), same_key & _may_be_near()).select(*pair), texts, distinct))
 
@@ -262,7 +287,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     )
     gone = F.col("near") | (F.struct("doc_id", "line") != F.col("first"))
     found = (
-        lines.select("content", "doc_id", "line").distinct().join(judged, "content").groupBy("doc_id")
+        lines.select("content", "doc_id", "line").repartition("content").distinct().join(judged, "content").groupBy("doc_id")
         .agg(F.count("*").alias("n_lines"), F.sort_array(F.collect_list(F.when(gone, F.col("line")))).alias("removed_lines"))
     )
     none = F.array().cast("array<bigint>")

@@ -7,6 +7,7 @@ arrays below agree with ``bytes.split()`` on the UTF-8 form of a text.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -76,8 +77,21 @@ def split_words(texts: pa.Array) -> Words:
     return Words(data, starts, ends, first)
 
 
+# As many powers of each base are kept, 4 MB.
+KEPT_POWERS = 1 << 19
+
+
 def powers(base: int, n: int) -> np.ndarray:
-    """``base**0 .. base**(n-1)`` modulo 2**64."""
+    """``base**0 .. base**(n-1)`` modulo 2**64, not to be written to."""
+    return _kept_powers(base)[:n] if n <= KEPT_POWERS else _new_powers(base, n)
+
+
+@cache
+def _kept_powers(base: int) -> np.ndarray:
+    return _new_powers(base, KEPT_POWERS)
+
+
+def _new_powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
     out[:1] = 1
     return np.multiply.accumulate(out, out=out)

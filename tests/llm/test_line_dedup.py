@@ -2,7 +2,7 @@ import random
 
 import pyarrow as pa
 
-from cohortflow.llm.line_dedup import repeated_lines, within_edits, words_apart
+from cohortflow.llm.line_dedup import LENGTH_BITS, _shared_keys, allowed_edits, repeated_lines, within_edits, words_apart
 
 
 def plain_distance(a, b):
@@ -69,3 +69,32 @@ def test_a_long_line_may_differ_in_several_words(spark):
     assert [r.removed_lines for r in repeated_lines(docs).orderBy("doc_id").collect()] == [[], [0]]
     docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(seven))], "doc_id long, text string")
     assert [r.removed_lines for r in repeated_lines(docs).orderBy("doc_id").collect()] == [[], []]
+
+
+def test_keys_are_shared_by_lines_of_like_length_only():
+    rng = random.Random(4)
+    rows = set()
+    for content in range(400):
+        length = rng.choice([8, 9, 10, 30, 33, 34, 100, 111, 112])
+        rows |= {(rng.randrange(-60, 60), length, content) for _ in range(3)}
+    near = lambda a, b: a[0] == b[0] and a[2] != b[2] and abs(a[1] - b[1]) <= allowed_edits(max(a[1], b[1]))
+    expected = {(a[0], a[2]) for a in rows if any(near(a, b) for b in rows)}
+    assert len(expected) < len(rows)
+    # Copies, and contents in no order within a key.
+    listed = sorted([*rows, *rng.sample(sorted(rows), 200)], key=lambda r: (r[0], r[1], rng.random()))
+    keys, contents = pa.array([(k << LENGTH_BITS) + n for k, n, _ in listed]), pa.array([c for _, _, c in listed])
+    for size in (1, 2, 7, 5000):
+        batches = pa.table({"key": keys, "content": contents}).to_batches(max_chunksize=size)
+        found = [tuple(r.values()) for b in _shared_keys(iter(batches)) for r in b.to_pylist()]
+        assert {(k, c) for k, c, _ in found} == expected
+        assert all(many or len({c for j, _, c in rows if j == k}) == 2 for k, _, many in found)
+
+
+def test_long_lines_with_evenly_spread_changes_meet(spark):
+    # From 81 words on, the longest run that so many changes must leave has nine words.
+    for n in (80, 81, 99, 100):
+        words = [f"w{k}" for k in range(n)]
+        step = -(-n // (n // 10 + 1))
+        changed = ["x" if k % step == step - 1 and k // step < n // 10 else w for k, w in enumerate(words)]
+        docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed))], "doc_id long, text string")
+        assert [r.removed_lines for r in repeated_lines(docs).orderBy("doc_id").collect()] == [[], [0]]
