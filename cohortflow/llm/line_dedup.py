@@ -172,12 +172,12 @@ def _spots(content: np.ndarray, doc_ids: np.ndarray, lines: np.ndarray) -> np.nd
     return content ^ (doc_ids ^ (doc_ids << 32) ^ (lines << 16)).view(np.uint64)
 
 
-def _words_at(documents, places):
-    """``content`` and word hashes of the lines that stand at the given places of some documents."""
+def _words_at(places):
+    """``content`` and word hashes of the lines that stand at the given places."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            held = passes(documents.value, batch.column("doc_id").to_numpy().view(np.uint64))
+            held = passes(places.value, batch.column("doc_id").to_numpy().view(np.uint64))
             for part in text_slices(batch.filter(pa.array(held)), most=HASHED_BYTES):
                 words, starts, text, line = _words_by_line(part.column("text"))
                 if not len(starts):
@@ -233,9 +233,10 @@ def _near(pairs: DataFrame, texts: DataFrame, distinct: DataFrame) -> DataFrame:
     ids = pairs.select("content").union(pairs.select("earlier")).distinct()
     shifted = lambda column, by: F.call_function("shiftleft", F.col(column), F.lit(by))
     place = F.col("doc_id").bitwiseXOR(shifted("doc_id", 32)).bitwiseXOR(shifted("line", 16))
-    spots = checkpointed(distinct.join(ids, "content", "left_semi").select("doc_id", F.col("content").bitwiseXOR(place).alias("place")))
-    filters = [texts.sparkSession.sparkContext.broadcast(filter_of(spots.select(F.col(c).alias("value")))) for c in ("doc_id", "place")]
-    words = texts.mapInArrow(_words_at(*filters), "content long, words array<long>")
+    # One filter tells both the documents and the places in them.
+    values = F.explode(F.array("doc_id", F.col("content").bitwiseXOR(place))).alias("value")
+    places = texts.sparkSession.sparkContext.broadcast(filter_of(distinct.join(ids, "content", "left_semi").select(values)))
+    words = texts.mapInArrow(_words_at(places), "content long, words array<long>")
     words = checkpointed(words.join(ids, "content", "left_semi").dropDuplicates(["content"]))
     both = pairs.join(words, "content").join(words.toDF("earlier", "earlier_words"), "earlier")
     return checkpointed(both.select("content", "words", "earlier_words").mapInArrow(_checked, "content long").distinct())
