@@ -29,6 +29,8 @@ KEY_WORDS = 4
 PAIRS_AT_ONCE = 1000
 # The lower bits of a key hold its line's length, so that sorted keys bring lines of like length together.
 LENGTH_BITS = 16
+# Longs in a wide sketch, which tells lines of up to about 10,000 words apart.
+WIDE_SKETCH = 64
 # Bytes of text hashed at a time; the arrays for so few stay in a processor's cache.
 HASHED_BYTES = 300_000
 
@@ -83,6 +85,19 @@ def _sketches(words: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
     return [np.bitwise_xor.reduceat(np.where(part, bits, np.uint64(0)), starts).view(np.int64) for part in (upper, ~upper)]
 
 
+def _wide_sketches(words: np.ndarray, line: np.ndarray, n_lines: int) -> np.ndarray:
+    """Like ``_sketches``, but so many bits that few words share one, and a word's repeats have bits of their own."""
+    keys = mixed(words + line.astype(np.uint64) * np.uint64(WORD_BASE))
+    order = np.argsort(keys)
+    keys = keys[order]
+    repeat = np.arange(len(keys)) - np.searchsorted(keys, keys)
+    words, line = words[order], line[order]
+    bit = mixed(words + repeat.astype(np.uint64)) % np.uint64(64 * WIDE_SKETCH)
+    sketches = np.zeros((n_lines, WIDE_SKETCH), np.uint64)
+    np.bitwise_xor.at(sketches, (line, (bit >> np.uint64(6)).astype(np.int64)), np.uint64(1) << (bit & np.uint64(63)))
+    return sketches.view(np.int64)
+
+
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch, most=HASHED_BYTES):
@@ -173,7 +188,7 @@ def _spots(content: np.ndarray, doc_ids: np.ndarray, lines: np.ndarray) -> np.nd
 
 
 def _words_at(places):
-    """``content`` and word hashes of the lines that stand at the given places."""
+    """``content``, word hashes and wide sketch of the lines that stand at the given places."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -189,7 +204,9 @@ def _words_at(places):
                 upto = np.cumsum(sizes)
                 at = np.repeat(starts[here] - upto + sizes, sizes) + np.arange(upto[-1] if len(upto) else 0)
                 lists = pa.ListArray.from_arrays(pa.array(np.append(0, upto).astype(np.int32)), pa.array(words[at].view(np.int64)))
-                yield pa.record_batch([pa.array(content[here].view(np.int64)), lists], names=["content", "words"])
+                wide = _wide_sketches(words[at], np.repeat(np.arange(len(here)), sizes), len(here))
+                sketches = pa.ListArray.from_arrays(pa.array(np.arange(len(here) + 1, dtype=np.int32) * WIDE_SKETCH), pa.array(wide.ravel()))
+                yield pa.record_batch([pa.array(content[here].view(np.int64)), lists, sketches], names=["content", "words", "wide"])
 
     return run
 
@@ -224,49 +241,79 @@ def _checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield part.select(["content"]).filter(pa.array(near, pa.bool_()))
 
 
-def _near(pairs: DataFrame, texts: DataFrame, distinct: DataFrame) -> DataFrame:
-    """``content`` of the lines in ``pairs`` that are near their ``earlier`` line.
+def _with_words(ids: DataFrame, texts: DataFrame, distinct: DataFrame) -> DataFrame:
+    """``content``, ``words`` and ``wide`` sketch of the lines in ``ids``.
 
     Their words are read where each line stands first; no text is shuffled.
     """
-    pairs = checkpointed(pairs.distinct())
-    ids = pairs.select("content").union(pairs.select("earlier")).distinct()
+    ids = checkpointed(ids.distinct())
     shifted = lambda column, by: F.call_function("shiftleft", F.col(column), F.lit(by))
     place = F.col("doc_id").bitwiseXOR(shifted("doc_id", 32)).bitwiseXOR(shifted("line", 16))
     # One filter tells both the documents and the places in them.
     values = F.explode(F.array("doc_id", F.col("content").bitwiseXOR(place))).alias("value")
     places = texts.sparkSession.sparkContext.broadcast(filter_of(distinct.join(ids, "content", "left_semi").select(values)))
-    words = texts.mapInArrow(_words_at(places), "content long, words array<long>")
-    words = checkpointed(words.join(ids, "content", "left_semi").dropDuplicates(["content"]))
-    both = pairs.join(words, "content").join(words.toDF("earlier", "earlier_words"), "earlier")
+    words = texts.mapInArrow(_words_at(places), "content long, words array<long>, wide array<long>")
+    return checkpointed(words.join(ids, "content", "left_semi").dropDuplicates(["content"]))
+
+
+def _near(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """``content`` of the lines in ``pairs`` that are near their ``earlier`` line."""
+    words = words.select("content", "words")
+    both = pairs.distinct().join(words, "content").join(words.toDF("earlier", "earlier_words"), "earlier")
     return checkpointed(both.select("content", "words", "earlier_words").mapInArrow(_checked, "content long").distinct())
 
 
+def _most_edits() -> Column:
+    return F.greatest(F.lit(1), F.floor(F.greatest("line.n", "other.n") / WORDS_PER_EDIT))
+
+
+def _most_changed() -> Column:
+    """How many words ``line`` and ``other`` may hold that the other one lacks, both taken together.
+
+    An edit changes two at most, but only one where it also changes the length.
+    """
+    return 2 * _most_edits() - F.abs(F.col("line.n") - F.col("other.n"))
+
+
 def _may_be_near() -> Column:
-    """Whether lengths and sketches of ``line`` and ``other``, an earlier one, allow so few edits."""
-    most = F.greatest(F.lit(1), F.floor(F.greatest("line.n", "other.n") / WORDS_PER_EDIT))
+    """Whether ``other`` is an earlier line with the key of ``line``, and lengths and sketches allow so few edits."""
     changed = sum(F.bit_count(F.col(f"line.{c}").bitwiseXOR(F.col(f"other.{c}"))) for c in ("upper", "lower"))
     earlier = F.struct("other.doc_id", "other.line") < F.struct("line.doc_id", "line.line")
-    return earlier & (F.abs(F.col("line.n") - F.col("other.n")) <= most) & (changed <= 2 * most)
+    near = (F.abs(F.col("line.n") - F.col("other.n")) <= _most_edits()) & (changed <= _most_changed())
+    return (F.col("line.key") == F.col("other.key")) & earlier & near
+
+
+def _wide_sketches_allow() -> Column:
+    changed = F.zip_with("line.wide", "other.wide", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    return F.aggregate(changed, F.lit(0), lambda total, bits: total + bits) <= _most_changed()
 
 
 def _near_repeats(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     """``content`` of lines that are near an earlier one.
 
-    Most lines of a large group are near its first line.  Only the others meet all earlier ones.
+    Most lines of a large group are near its first line.  Only the others meet all earlier ones.  Before
+    they are paired, those that no short sketch allows to be near another are left out, and the rest get wide
+    sketches.  So the pairs are few even where a group's lines differ in slightly too many words.
     """
     keys = texts.mapInArrow(_keys, "key long, content long")
     shared = keys.repartition(F.shiftright("key", LENGTH_BITS)).sortWithinPartitions("key").mapInArrow(_shared_keys, "key long, content long, many boolean")
-    members = checkpointed(shared.join(distinct, "content"))
+    # Dealt by key once, for all joins by key below.
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    members = checkpointed(shared.join(distinct, "content").repartition(partitions, "key"))
     whole = F.struct("doc_id", "line", "n", "upper", "lower", "content")
     firsts = members.groupBy("key").agg(F.min(whole).alias("first")).select("key", "first.*")
     pair = [F.col("line.content").alias("content"), F.col("other.content").alias("earlier")]
-    same_key = F.col("line.key") == F.col("other.key")
-    near_first = _near(members.alias("line").join(firsts.alias("other"), same_key & _may_be_near()).select(*pair), texts, distinct)
+    pairs = checkpointed(members.alias("line").join(firsts.alias("other"), _may_be_near()).select(*pair).distinct())
+    near_first = _near(pairs, _with_words(pairs.select("content").union(pairs.select("earlier")), texts, distinct))
     # Where a key has two lines, they have met.
     members = members.where("many")
     others = members.join(near_first, "content", "left_anti")
-    return near_first.union(_near(others.alias("line").join(members.alias("other"), same_key & _may_be_near()).select(*pair), texts, distinct))
+    later = checkpointed(others.alias("line").join(members.alias("other"), _may_be_near(), "left_semi"))
+    earlier = checkpointed(members.alias("other").join(later.alias("line"), _may_be_near(), "left_semi"))
+    words = _with_words(later.select("content").union(earlier.select("content")), texts, distinct)
+    later, earlier = (side.join(words.select("content", "wide"), "content") for side in (later, earlier))
+    pairs = later.alias("line").join(earlier.alias("other"), _may_be_near() & _wide_sketches_allow()).select(*pair)
+    return near_first.union(_near(pairs, words))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:

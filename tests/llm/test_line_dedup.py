@@ -2,6 +2,7 @@ import random
 
 import pyarrow as pa
 
+from cohortflow.llm import line_dedup
 from cohortflow.llm.line_dedup import LENGTH_BITS, _shared_keys, allowed_edits, repeated_lines, within_edits, words_apart
 
 
@@ -98,3 +99,18 @@ def test_long_lines_with_evenly_spread_changes_meet(spark):
         changed = ["x" if k % step == step - 1 and k // step < n // 10 else w for k, w in enumerate(words)]
         docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed))], "doc_id long, text string")
         assert [r.removed_lines for r in repeated_lines(docs).orderBy("doc_id").collect()] == [[], [0]]
+
+
+def test_few_lines_of_a_large_group_are_paired(spark, monkeypatch):
+    # All lines share a passage of 50 words; the other 450 differ, and short sketches can't tell such long lines apart.
+    rng = random.Random(5)
+    passage = [f"p{k}" for k in range(50)]
+    texts = [" ".join(passage + [f"w{rng.randrange(10**6)}" for _ in range(450)]) for _ in range(60)]
+    # One line near the last, which isn't near the group's first.
+    texts.append(texts[-1].replace("p7 ", "new "))
+    paired = []
+    near = line_dedup._near
+    monkeypatch.setattr(line_dedup, "_near", lambda pairs, *rest: paired.append(pairs.distinct().count()) or near(pairs, *rest))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.doc_id for r in repeated_lines(docs).where("n_removed > 0").collect()] == [60]
+    assert sum(paired) <= 2 * len(texts)
